@@ -1,0 +1,50 @@
+"""Backward as-of labelling of a time series from a sparse event table.
+
+Spark has no as-of join. Instead of an inequality join (every sample against every
+event of its series), the events are unioned into the sample stream and a running
+``last(..., ignorenulls)`` carries the latest event forward. That is one sort per
+series partition and no row blow-up; the same window pass can carry other per-series
+state, so the samples are shuffled once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+KIND_EVENT = 0
+KIND_ROW = 1
+
+
+def asof_union(rows: DataFrame, events: DataFrame, key: Sequence[str], row_time: str,
+               event_time: str, carried: Sequence[str]) -> DataFrame:
+    """Rows and events in one frame: ``_t`` is the ordering time, ``_kind`` 0 for an event
+    (so events sort before rows at an equal time) and 1 for a row. Event columns in
+    ``carried`` are NULL on rows; row columns are NULL on events."""
+    r = rows.withColumn("_t", F.col(row_time)).withColumn("_kind", F.lit(KIND_ROW))
+    for c in carried:
+        r = r.withColumn(f"_ev_{c}", F.lit(None).cast(events.schema[c].dataType))
+    e = events.select(*[F.col(k) for k in key], F.col(event_time).alias("_t"),
+                      F.lit(KIND_EVENT).alias("_kind"),
+                      *[F.col(c).alias(f"_ev_{c}") for c in carried])
+    return r.unionByName(e, allowMissingColumns=True)
+
+
+def latest_event(column: str, key: Sequence[str], tiebreak: Sequence[str] = ()) -> Column:
+    """Value of the event column carried to each row: the latest event at or before it."""
+    w = (Window.partitionBy(*key).orderBy("_t", "_kind", *tiebreak)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return F.last(F.col(f"_ev_{column}"), ignorenulls=True).over(w)
+
+
+def asof_label(rows: DataFrame, events: DataFrame, key: Sequence[str], row_time: str,
+               event_time: str, value: str, default=None, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Each row gets ``value`` of the latest event of its key at or before ``row_time``,
+    or ``default`` when there is none. Row count is unchanged."""
+    u = asof_union(rows, events, key, row_time, event_time, [value])
+    label = latest_event(value, key, tiebreak)
+    if default is not None:
+        label = F.coalesce(label, F.lit(default))
+    out = u.withColumn(value, label).where(F.col("_kind") == KIND_ROW)
+    return out.drop("_t", "_kind", f"_ev_{value}")
