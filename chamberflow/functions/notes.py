@@ -31,7 +31,7 @@ def parse_date_time(date_text: Column | str, time_text: Column | str) -> Column:
     ok = time.rlike(pattern)
 
     def part(i: int) -> Column:
-        return F.when(ok, F.regexp_extract(time, pattern, i).cast("int"))
+        return F.when(ok, F.regexp_extract(time, pattern, i).try_cast("int"))
 
     return at_clock_time(date, part(1), part(2), part(3))
 
@@ -71,15 +71,15 @@ def clock_reading_time(comment: Column, day: Column) -> Column:
         return F.when(ok, F.regexp_extract(comment, CLOCK_READING_PATTERN, i))
 
     seconds = F.when(ok, F.coalesce(F.nullif(part(4), F.lit("")), F.lit("0")))
-    return at_clock_time(day, part(1).cast("int"), part(2).cast("int"), seconds.cast("int"))
+    return at_clock_time(day, part(1).try_cast("int"), part(2).try_cast("int"), seconds.try_cast("int"))
 
 
 def event_time(comment: Column, ts: Column) -> Column:
     """Effective time of a note's event: the first inline ``H:MM`` on the note's date
     (seconds 0), else the note's own time stamp."""
     found = F.regexp_extract(comment, INLINE_TIME_PATTERN, 0) != ""
-    hours = F.regexp_extract(comment, INLINE_TIME_PATTERN, 1).cast("int")
-    minutes = F.regexp_extract(comment, INLINE_TIME_PATTERN, 2).cast("int")
+    hours = F.regexp_extract(comment, INLINE_TIME_PATTERN, 1).try_cast("int")
+    minutes = F.regexp_extract(comment, INLINE_TIME_PATTERN, 2).try_cast("int")
     inline = at_clock_time(ts, hours, minutes, F.lit(0))
     return F.when(found, inline).otherwise(ts)
 

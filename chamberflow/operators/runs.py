@@ -44,14 +44,14 @@ def run_table(df: DataFrame, value: str = "protocol", key: Sequence[str] = KEY,
         F.first(value).alias(value),
         F.min_by(F.col(time), F.col("_rn")).alias("start"),
         F.min_by(F.col(minutes), F.col("_rn")).alias("start_min"),
-        F.max(minutes).alias("last_min"),
+        F.max_by(F.col(minutes), F.col("_rn")).alias("last_min"),
         F.count(F.lit(1)).alias("n_rows"))
     w = Window.partitionBy(*key).orderBy("_run")
     whole = Window.partitionBy(*key)
     by_value = Window.partitionBy(*key, value).orderBy("_run")
     return (agg.withColumn("next_start", F.lead("start").over(w))
             .withColumn("next_start_min", F.lead("start_min").over(w))
-            .withColumn("series_last_min", F.max("last_min").over(whole))
+            .withColumn("series_last_min", F.max_by("last_min", "_run").over(whole))
             .withColumn("occurrence", F.row_number().over(by_value))
             .withColumnRenamed("_run", "run"))
 
@@ -94,10 +94,10 @@ def onset_windows(df: DataFrame, target: int, length: int = 60, value: str = "pr
     back = w.rowsBetween(-(length - 1), Window.currentRow)
     seen = F.collect_list(F.when(F.col("_onset"), F.struct(F.col("_onset_no").alias("n"),
                                                            F.col("_rn").alias("rn")))).over(back)
-    out = (marked.withColumn("_hit", F.explode(seen))
+    out = (marked.withColumn("_seen", seen).withColumn("_hit", F.explode("_seen"))
            .withColumn("window_no", F.col("_hit.n").cast("int"))
            .withColumn("offset", (F.col("_rn") - F.col("_hit.rn")).cast("int"))
-           .drop("_hit"))
+           .drop("_hit", "_seen"))
     if windows is not None:
         out = out.where(F.col("window_no").isin(list(windows)))
     return out
