@@ -83,8 +83,10 @@ def series_info(meta: DataFrame | None, notes: DataFrame | None, codes: DataFram
     """One row per series that has a header or notes: subject code, bounds, drift and
     whether the session has notes."""
     parts = []
-    if meta is not None:
-        parts.append(codes if codes is not None else subject_codes(meta, opts.code).select(*KEY, "subject_code"))
+    if codes is not None:
+        parts.append(codes.select(*KEY, "subject_code"))
+    elif meta is not None:
+        parts.append(subject_codes(meta, opts.code).select(*KEY, "subject_code"))
     if notes is not None:
         bounds = notes_plan.detect_occupancy(notes).withColumn("has_notes", F.lit(True))
         drift = notes_plan.clock_drift(notes).select("session_id", "drift_s")
