@@ -39,20 +39,25 @@ def build_session(master: str | None = None, app_name: str = "chamberflow",
     return spark
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session), a fresh folder under the system
-    temporary directory is created and recorded in the session, so later calls agree.
+    When the setting is absent (a local test session), one fresh folder under the system
+    temporary directory is made per application and used as the checkpoint folder, so
+    later calls agree.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
         return configured
-    local = tempfile.mkdtemp(prefix="chamberflow-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    app = sc.applicationId
+    if app not in _LOCAL_DIRS:
+        _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="chamberflow-ckpt-")
+        sc.setCheckpointDir(_LOCAL_DIRS[app])
+    return _LOCAL_DIRS[app]
 
 
 def table_path(data_dir: str, name: str) -> str:
