@@ -119,20 +119,20 @@ kept AS (
 cohort AS (
     SELECT k.session_id, k.room, k.line_no, k.subject_code, k.out_ts AS ts,
            (epoch_us(k.ts) - epoch_us(k.first_ts)) / 60000000.0 AS relative_time_min,
-           (nullif(k.s1.vo2, 'NaN'::DOUBLE) + nullif(k.s2.vo2, 'NaN'::DOUBLE)) / 2 AS vo2,
-           (nullif(k.s1.vco2, 'NaN'::DOUBLE) + nullif(k.s2.vco2, 'NaN'::DOUBLE)) / 2 AS vco2,
-           (nullif(k.s1.rer, 'NaN'::DOUBLE) + nullif(k.s2.rer, 'NaN'::DOUBLE)) / 2 AS rer,
-           (nullif(k.s1.fio2, 'NaN'::DOUBLE) + nullif(k.s2.fio2, 'NaN'::DOUBLE)) / 2 AS fio2,
-           (nullif(k.s1.feo2, 'NaN'::DOUBLE) + nullif(k.s2.feo2, 'NaN'::DOUBLE)) / 2 AS feo2,
-           (nullif(k.s1.fico2, 'NaN'::DOUBLE) + nullif(k.s2.fico2, 'NaN'::DOUBLE)) / 2 AS fico2,
-           (nullif(k.s1.feco2, 'NaN'::DOUBLE) + nullif(k.s2.feco2, 'NaN'::DOUBLE)) / 2 AS feco2,
-           (nullif(k.s1.flow, 'NaN'::DOUBLE) + nullif(k.s2.flow, 'NaN'::DOUBLE)) / 2 AS flow,
-           (nullif(k.s1.activity, 'NaN'::DOUBLE) + nullif(k.s2.activity, 'NaN'::DOUBLE)) / 2 AS activity,
-           (nullif(k.s1.ee_kcal_min, 'NaN'::DOUBLE) + nullif(k.s2.ee_kcal_min, 'NaN'::DOUBLE)) / 2 AS ee_kcal_min,
-           (nullif(k.s1.ee_kj_min, 'NaN'::DOUBLE) + nullif(k.s2.ee_kj_min, 'NaN'::DOUBLE)) / 2 AS ee_kj_min,
-           (nullif(k.s1.pressure, 'NaN'::DOUBLE) + nullif(k.s2.pressure, 'NaN'::DOUBLE)) / 2 AS pressure,
-           (nullif(k.s1.temperature, 'NaN'::DOUBLE) + nullif(k.s2.temperature, 'NaN'::DOUBLE)) / 2 AS temperature,
-           (nullif(k.s1.humidity, 'NaN'::DOUBLE) + nullif(k.s2.humidity, 'NaN'::DOUBLE)) / 2 AS humidity,
+           ((CASE WHEN isnan(k.s1.vo2) THEN NULL ELSE k.s1.vo2 END) + (CASE WHEN isnan(k.s2.vo2) THEN NULL ELSE k.s2.vo2 END)) / 2 AS vo2,
+           ((CASE WHEN isnan(k.s1.vco2) THEN NULL ELSE k.s1.vco2 END) + (CASE WHEN isnan(k.s2.vco2) THEN NULL ELSE k.s2.vco2 END)) / 2 AS vco2,
+           ((CASE WHEN isnan(k.s1.rer) THEN NULL ELSE k.s1.rer END) + (CASE WHEN isnan(k.s2.rer) THEN NULL ELSE k.s2.rer END)) / 2 AS rer,
+           ((CASE WHEN isnan(k.s1.fio2) THEN NULL ELSE k.s1.fio2 END) + (CASE WHEN isnan(k.s2.fio2) THEN NULL ELSE k.s2.fio2 END)) / 2 AS fio2,
+           ((CASE WHEN isnan(k.s1.feo2) THEN NULL ELSE k.s1.feo2 END) + (CASE WHEN isnan(k.s2.feo2) THEN NULL ELSE k.s2.feo2 END)) / 2 AS feo2,
+           ((CASE WHEN isnan(k.s1.fico2) THEN NULL ELSE k.s1.fico2 END) + (CASE WHEN isnan(k.s2.fico2) THEN NULL ELSE k.s2.fico2 END)) / 2 AS fico2,
+           ((CASE WHEN isnan(k.s1.feco2) THEN NULL ELSE k.s1.feco2 END) + (CASE WHEN isnan(k.s2.feco2) THEN NULL ELSE k.s2.feco2 END)) / 2 AS feco2,
+           ((CASE WHEN isnan(k.s1.flow) THEN NULL ELSE k.s1.flow END) + (CASE WHEN isnan(k.s2.flow) THEN NULL ELSE k.s2.flow END)) / 2 AS flow,
+           ((CASE WHEN isnan(k.s1.activity) THEN NULL ELSE k.s1.activity END) + (CASE WHEN isnan(k.s2.activity) THEN NULL ELSE k.s2.activity END)) / 2 AS activity,
+           ((CASE WHEN isnan(k.s1.ee_kcal_min) THEN NULL ELSE k.s1.ee_kcal_min END) + (CASE WHEN isnan(k.s2.ee_kcal_min) THEN NULL ELSE k.s2.ee_kcal_min END)) / 2 AS ee_kcal_min,
+           ((CASE WHEN isnan(k.s1.ee_kj_min) THEN NULL ELSE k.s1.ee_kj_min END) + (CASE WHEN isnan(k.s2.ee_kj_min) THEN NULL ELSE k.s2.ee_kj_min END)) / 2 AS ee_kj_min,
+           ((CASE WHEN isnan(k.s1.pressure) THEN NULL ELSE k.s1.pressure END) + (CASE WHEN isnan(k.s2.pressure) THEN NULL ELSE k.s2.pressure END)) / 2 AS pressure,
+           ((CASE WHEN isnan(k.s1.temperature) THEN NULL ELSE k.s1.temperature END) + (CASE WHEN isnan(k.s2.temperature) THEN NULL ELSE k.s2.temperature END)) / 2 AS temperature,
+           ((CASE WHEN isnan(k.s1.humidity) THEN NULL ELSE k.s1.humidity END) + (CASE WHEN isnan(k.s2.humidity) THEN NULL ELSE k.s2.humidity END)) / 2 AS humidity,
            CASE WHEN k.has_notes THEN coalesce(e.protocol, 0) END AS protocol
     FROM kept k
     ASOF LEFT JOIN events e
@@ -159,3 +159,169 @@ SELECT session_id, room, row_number() OVER w AS seq, event_ts, protocol, note_no
          AS out_of_order
 FROM events WINDOW w AS (PARTITION BY session_id, room ORDER BY event_ts)
 """
+
+SUBJECT_CODE_SQL = r"""
+SELECT session_id, room, regexp_replace(subject_id, '^\s+|\s+$', '', 'g') AS code_id,
+       regexp_replace(subject_id, '^\s+|\s+$', '', 'g') || '_' ||
+         coalesce(nullif(regexp_replace(comments, '^\s+|\s+$', '', 'g'), ''), 'NA') AS code_id_comment
+FROM session_meta
+"""
+
+EDGE_NOTES_SQL = r"""
+WITH c AS (
+    SELECT note_id, session_id, note_no,
+           row_number() OVER (PARTITION BY session_id ORDER BY note_no) AS position,
+           row_number() OVER (PARTITION BY session_id ORDER BY note_no DESC) AS from_end
+    FROM chamber_notes WHERE time_text IS NOT NULL AND comment IS NOT NULL
+)
+SELECT * FROM c WHERE position <= 3 OR from_end <= 2
+"""
+
+STAY_SUMMARY_SQL = NOTES_CTES + r""",
+samples AS (SELECT DISTINCT sample_id, session_id, room, ts FROM chamber_samples)
+SELECT s.session_id, s.room, any_value(b.start_ts) AS start_ts, any_value(b.end_ts) AS end_ts,
+       any_value(d.drift_s) AS drift_s,
+       count(DISTINCT s.sample_id) FILTER (WHERE (b.start_ts IS NULL OR s.ts >= b.start_ts)
+                                         AND (b.end_ts IS NULL OR s.ts <= b.end_ts)) AS n_samples,
+       any_value(epoch_us(b.end_ts) - epoch_us(b.start_ts)) / 60000000.0 AS minutes_inside,
+       coalesce(any_value((SELECT count(*) FROM events e WHERE e.session_id = s.session_id AND e.room = s.room)), 0)
+         AS n_events
+FROM samples s
+LEFT JOIN bounds b ON b.session_id = s.session_id AND b.room = s.room
+LEFT JOIN drift d ON d.session_id = s.session_id
+GROUP BY s.session_id, s.room
+"""
+
+DISTINCT_SAMPLES_CTE = "WITH u AS (SELECT DISTINCT ON (sample_id) * FROM chamber_samples ORDER BY sample_id)\n"
+
+SERIES_EXTENT_SQL = DISTINCT_SAMPLES_CTE + r""",
+stepped AS (
+    SELECT session_id, room, line_no - lag(line_no) OVER w > 1 AS gap, ts < lag(ts) OVER w AS back
+    FROM u WINDOW w AS (PARTITION BY session_id, room ORDER BY line_no, sample_id)
+),
+subj AS (
+    SELECT session_id, room, upper(trim(subject_id)) AS s, count(*) AS c
+    FROM u WHERE subject_id IS NOT NULL GROUP BY ALL
+),
+best AS (SELECT session_id, room, first(s ORDER BY c DESC, s) AS subject FROM subj GROUP BY ALL),
+agg AS (
+    SELECT session_id, room, count(*) AS n_rows, count(*) FILTER (WHERE gap) AS n_gaps,
+           count(*) FILTER (WHERE back) AS n_backsteps
+    FROM stepped GROUP BY ALL
+),
+delivered AS (
+    SELECT session_id, room, count(*) AS n_delivered, min(ts) AS first_ts, max(ts) AS last_ts
+    FROM chamber_samples GROUP BY ALL
+)
+SELECT d.session_id, d.room, d.n_delivered, a.n_rows, d.first_ts, d.last_ts, a.n_gaps, a.n_backsteps, b.subject
+FROM delivered d JOIN agg a USING (session_id, room) LEFT JOIN best b USING (session_id, room)
+"""
+
+SAMPLE_INTERVALS_SQL = DISTINCT_SAMPLES_CTE + r"""
+SELECT sample_id, session_id, room, ts, coalesce(lead(ts) OVER w, ts) AS next_ts,
+       CAST((epoch_us(coalesce(lead(ts) OVER w, ts)) - epoch_us(ts)) // 1000000 AS BIGINT) AS width_s
+FROM u WINDOW w AS (PARTITION BY session_id, room ORDER BY ts, line_no, sample_id)
+"""
+
+PLAUSIBLE_RANGE_SQL = DISTINCT_SAMPLES_CTE + r"""
+SELECT sample_id, rer, CASE WHEN rer IS NOT NULL THEN rer BETWEEN 0.5 AND 1.2 END AS plausible
+FROM (SELECT sample_id, ((CASE WHEN isnan(s1.rer) THEN NULL ELSE s1.rer END) + (CASE WHEN isnan(s2.rer) THEN NULL ELSE s2.rer END)) / 2 AS rer FROM u)
+"""
+
+
+def _delta_sql(m: str) -> str:
+    a, b = f"(CASE WHEN isnan(s1.{m}) THEN NULL ELSE s1.{m} END)", f"(CASE WHEN isnan(s2.{m}) THEN NULL ELSE s2.{m} END)"
+    return (f"SELECT session_id, room, '{m}' AS measure, ({a} - {b}) / nullif(({a} + {b}) / 2, 0) AS delta, "
+            f"({a} IS NOT NULL AND {b} IS NOT NULL AND ({a} + {b}) / 2 = 0) AS undefined FROM u")
+
+
+DISCREPANCY_SUMMARY_SQL = DISTINCT_SAMPLES_CTE + ", d AS (" + " UNION ALL ".join(
+    _delta_sql(m) for m in ("vo2", "vco2", "rer", "fio2", "feo2", "fico2", "feco2", "flow", "ee_kcal_min",
+                            "ee_kj_min")) + r""")
+SELECT session_id, room, measure, avg(delta) AS mean_delta, count(delta) AS n_rows,
+       count(*) FILTER (WHERE undefined) AS n_undefined, coalesce(abs(avg(delta)) > 0.0005, false) AS flagged
+FROM d GROUP BY ALL
+"""
+
+PROTOCOL_ENVELOPE_SQL = COHORT_CTES + r"""
+SELECT session_id, room, protocol, min(relative_time_min) AS first_min, max(relative_time_min) AS last_min
+FROM labelled WHERE protocol <> 0 GROUP BY ALL
+"""
+
+PROTOCOL_EPISODES_SQL = COHORT_CTES + r""",
+ordered AS (
+    SELECT *, row_number() OVER w AS rn,
+           CASE WHEN lag(protocol) OVER w IS DISTINCT FROM protocol THEN 1 ELSE 0 END AS opens
+    FROM labelled WINDOW w AS (PARTITION BY session_id, room ORDER BY ts, line_no)
+),
+numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY session_id, room ORDER BY rn) AS run FROM ordered
+),
+runs AS (
+    SELECT session_id, room, run, any_value(protocol) AS protocol, min(ts) AS start_ts, count(*) AS n_rows,
+           arg_min(ts, rn) AS first_ts
+    FROM numbered GROUP BY ALL
+)
+SELECT session_id, room, protocol,
+       CAST(row_number() OVER (PARTITION BY session_id, room, protocol ORDER BY run) AS INTEGER) AS occurrence,
+       first_ts AS start_ts, lead(first_ts) OVER (PARTITION BY session_id, room ORDER BY run) AS end_ts, n_rows
+FROM runs
+"""
+
+ENERGY_BY_ACTIVITY_SQL = COHORT_CTES + r"""
+SELECT session_id, room, protocol, any_value(subject_code) AS subject_code,
+       CASE protocol WHEN 0 THEN 'normal' WHEN 1 THEN 'sleep' WHEN 2 THEN 'eat' WHEN 3 THEN 'active'
+                     WHEN 4 THEN 'ree' END AS label,
+       count(*) AS minutes, avg(ee_kcal_min) AS mean_ee_kcal_min, avg(rer) AS mean_rer
+FROM labelled GROUP BY session_id, room, protocol
+"""
+
+GLUCOSE_STUDY_SQL = r"""
+WITH keyed AS (
+    SELECT reading_id, path, ts, glucose_text, regexp_extract(path, '([^/]*)$', 1) AS name
+    FROM glucose_readings WHERE ts IS NOT NULL
+),
+k AS (
+    SELECT *, substr(name, 1, 4) AS subject_id,
+           CAST(regexp_extract(name, '_v([0-9]+)_treat([0-9])\.csv$', 1) AS INTEGER) AS visit,
+           CAST(regexp_extract(name, '_v([0-9]+)_treat([0-9])\.csv$', 2) AS INTEGER) AS treat,
+           CAST(min(ts) OVER (PARTITION BY path) AS DATE) + INTERVAL 18 HOUR AS day_start
+    FROM keyed WHERE regexp_matches(name, '_v([0-9]+)_treat([0-9])\.csv$')
+),
+kept AS (SELECT *, min(ts) OVER (PARTITION BY path) AS first_kept FROM k WHERE ts >= day_start)
+SELECT reading_id, subject_id, visit, treat, subject_id || '_t' || CAST(treat AS VARCHAR) AS series_key, ts,
+       CASE WHEN regexp_full_match(glucose_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN CAST(glucose_text AS DOUBLE) END AS glucose,
+       (epoch_us(ts) - epoch_us(first_kept)) / 60000000.0 AS relative_time_min,
+       CAST(floor(((epoch_us(ts) - epoch_us(first_kept)) / 60000000.0 - 360) / 1440) + 2 AS INTEGER) AS study_day,
+       glucose_text
+FROM kept
+"""
+
+GLUCOSE_DAILY_PROFILE_SQL = "WITH s AS (" + GLUCOSE_STUDY_SQL + r""")
+SELECT series_key, study_day, count(*) AS n_readings, count(*) FILTER (WHERE glucose_text = 'Low') AS n_low,
+       avg(glucose) AS mean_glucose, min(glucose) AS min_glucose, max(glucose) AS max_glucose
+FROM s GROUP BY ALL
+"""
+
+TEMPERATURE_STUDY_SQL = r"""
+WITH p AS (
+    SELECT point_id, path, series,
+           CASE WHEN contains(lower(series), 'red') THEN 'placebo' ELSE 'treatment' END AS arm,
+           CASE WHEN regexp_full_match(replace(minutes_text, ',', '.'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                THEN CAST(replace(minutes_text, ',', '.') AS DOUBLE) END AS minutes,
+           CASE WHEN regexp_full_match(replace(temp_text, ',', '.'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                THEN CAST(replace(temp_text, ',', '.') AS DOUBLE) END AS temp_c
+    FROM temperature_points
+)
+SELECT *, CASE WHEN (minutes >= 0 AND minutes < 450) OR (minutes >= 1440 AND minutes < 1955) THEN 'sleep'
+               WHEN (minutes >= 480 AND minutes < 510) OR (minutes >= 1200 AND minutes < 1230) THEN 'ree'
+               WHEN (minutes >= 660 AND minutes < 680) OR (minutes >= 1380 AND minutes < 1400) THEN 'activity'
+          END AS phase
+FROM p WHERE minutes IS NOT NULL AND temp_c IS NOT NULL
+"""
+
+TEMPERATURE_BY_PHASE_ARM_SQL = "WITH t AS (" + TEMPERATURE_STUDY_SQL + r""")
+SELECT arm, phase, count(DISTINCT (path, series)) AS n_series, count(*) AS n_points, avg(temp_c) AS mean_temp_c
+FROM t WHERE phase IS NOT NULL GROUP BY ALL
+"""
