@@ -145,13 +145,14 @@ def visit_keys(meta: DataFrame) -> DataFrame:
 def subject_visit_summary(series: DataFrame, meta: DataFrame) -> DataFrame:
     """Per subject, visit, treatment and protocol. Series are first reduced to one row per
     series and protocol, so the subject-level shuffle carries one row per stay, not per
-    minute, and a subject holding a large share of the rows costs no more than others."""
+    minute, and a subject holding a large share of the rows costs no more than others.
+    Each stay has one row per protocol, so counting rows counts stays."""
     per_stay = labelled(series).groupBy(*KEY, "protocol").agg(
         F.count(F.lit(1)).alias("minutes"), F.sum("ee_kcal_min").alias("ee_sum"),
         F.count("ee_kcal_min").alias("ee_n"))
     keyed = per_stay.join(visit_keys(meta), KEY)
     return (keyed.groupBy("subject", "visit", "treat", "protocol")
-            .agg(F.count_distinct("session_id", "room").alias("n_stays"), F.sum("minutes").alias("minutes"),
+            .agg(F.count(F.lit(1)).alias("n_stays"), F.sum("minutes").alias("minutes"),
                  F.try_divide(F.sum("ee_sum"), F.sum("ee_n")).alias("mean_ee_kcal_min")))
 
 

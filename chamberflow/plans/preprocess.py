@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from chamberflow.functions import measures as M
 from chamberflow.functions.notes import KeywordRule
-from chamberflow.operators.asof import KIND_ROW, asof_union, latest_event
 from chamberflow.plans import notes as notes_plan
 from chamberflow.schema import MEASURES
 from chamberflow.sources.tables import read_table
@@ -112,6 +111,14 @@ def in_bounds(ts: Column, start: Column, end: Column) -> Column:
     return (start.isNull() | (ts >= start)) & (end.isNull() | (ts <= end))
 
 
+KIND_INFO = -1
+KIND_EVENT = 0
+KIND_ROW = 1
+
+# Per-series columns carried from the series' info row to each of its samples.
+INFO_COLUMNS = ("subject_code", "start_ts", "end_ts", "drift_s", "has_notes")
+
+
 def preprocess(samples: DataFrame, meta: DataFrame | None, notes: DataFrame | None,
                rules: Sequence[KeywordRule], opts: PreprocessOptions = PreprocessOptions(),
                codes: DataFrame | None = None) -> DataFrame:
@@ -119,41 +126,52 @@ def preprocess(samples: DataFrame, meta: DataFrame | None, notes: DataFrame | No
 
     Steps, in order: cut to occupancy on the instrument clock, relative time, combine,
     drift, label. Columns as in ``COMBINED_COLUMNS`` (or set-prefixed when not combining).
+
+    The samples are shuffled once. Samples, protocol events and one info row per series
+    (subject code, bounds, drift) are unioned and partitioned by ``(session_id, room)``;
+    within a series, windows spread the info row to every sample, drop delivered copies,
+    carry the latest event forward and find the first kept sample. Events are placed on
+    the instrument clock (event time minus the drift), which orders them against the
+    shifted sample time exactly as the shifted times would, since the drift is constant
+    within a session.
     """
     if opts.combine:
         M.combine(F.lit(1.0), F.lit(1.0), opts.method)
     info = series_info(meta, notes, codes, opts)
-    kept = (samples.select("sample_id", *KEY, "line_no", "ts", "s1", "s2")
-            .join(info, KEY, "left")
-            .where(in_bounds(F.col("ts"), F.col("start_ts"), F.col("end_ts")))
-            .withColumn("out_ts", F.timestamp_add("SECOND", F.coalesce("drift_s", F.lit(0)), F.col("ts"))))
+    rows = samples.select("sample_id", *KEY, "line_no", "ts", "s1", "s2",
+                          F.col("ts").alias("_t"), F.lit(KIND_ROW).alias("_kind"))
+    parts = [rows, info.select(*KEY, *INFO_COLUMNS, F.lit(KIND_INFO).alias("_kind"))]
     if notes is not None:
         events = notes_plan.protocol_events(notes, rules, opts.regex_rules)
-        if opts.shift_events:
+        event_t = F.col("event_ts")
+        if not opts.shift_events:
             drift = notes_plan.clock_drift(notes).select("session_id", "drift_s")
-            events = (events.join(drift, "session_id", "left")
-                      .withColumn("event_ts", F.timestamp_add("SECOND", F.coalesce("drift_s", F.lit(0)),
-                                                              F.col("event_ts"))))
-        stream = asof_union(kept, events, KEY, "out_ts", "event_ts", ["protocol"])
-        label = latest_event("protocol", KEY, ["line_no", "sample_id"])
-    else:
-        stream = (kept.withColumn("_t", F.col("out_ts")).withColumn("_kind", F.lit(KIND_ROW))
-                  .withColumn("_ev_protocol", F.lit(None).cast("int")))
-        label = F.lit(None).cast("int")
-    ordered = Window.partitionBy(*KEY).orderBy("_t", "_kind", "line_no", "sample_id")
+            events = events.join(drift, "session_id", "left")
+            event_t = F.timestamp_add("SECOND", -F.coalesce("drift_s", F.lit(0)), F.col("event_ts"))
+        parts.append(events.select(*KEY, event_t.alias("_t"), F.lit(KIND_EVENT).alias("_kind"),
+                                   F.col("protocol").alias("_ev_protocol")))
+    stream = parts[0]
+    for part in parts[1:]:
+        stream = stream.unionByName(part, allowMissingColumns=True)
+    if "_ev_protocol" not in stream.columns:
+        stream = stream.withColumn("_ev_protocol", F.lit(None).cast("int"))
+
     whole = Window.partitionBy(*KEY)
+    ordered = whole.orderBy("_t", "_kind", "line_no", "sample_id")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_row = F.col("_kind") == KIND_ROW
-    first_ts = F.min(F.when(is_row, F.col("ts"))).over(whole)
-    labelled = (stream
-                .withColumn("_label", label)
-                .withColumn("_copy", F.coalesce(F.lag("sample_id").over(ordered) == F.col("sample_id"),
-                                                F.lit(False)))
-                .withColumn("relative_time_min", M.minutes_between(first_ts, F.col("ts")))
-                .where(is_row & ~F.col("_copy")))
+    spread = [F.max(F.when(F.col("_kind") == KIND_INFO, F.col(c))).over(whole).alias(c) for c in INFO_COLUMNS]
+    carried = stream.select(
+        "sample_id", *KEY, "line_no", "ts", "s1", "s2", "_kind", *spread,
+        F.last("_ev_protocol", ignorenulls=True).over(running).alias("_label"),
+        F.coalesce(F.lag("sample_id").over(ordered) == F.col("sample_id"), F.lit(False)).alias("_copy"))
+    kept = carried.where(is_row & ~F.col("_copy") & in_bounds(F.col("ts"), F.col("start_ts"), F.col("end_ts")))
+    first_ts = F.min("ts").over(whole)
     protocol = F.when(F.col("has_notes"), F.coalesce(F.col("_label"), F.lit(0))).cast("int").alias("protocol")
     values = M.combined_measures(opts.method) if opts.combine else M.flat_sets()
-    return labelled.select("session_id", "room", "line_no", "subject_code", F.col("out_ts").alias("ts"),
-                           "relative_time_min", *values, protocol)
+    out_ts = F.timestamp_add("SECOND", F.coalesce("drift_s", F.lit(0)), F.col("ts"))
+    return kept.select("session_id", "room", "line_no", "subject_code", out_ts.alias("ts"),
+                       M.minutes_between(first_ts, F.col("ts")).alias("relative_time_min"), *values, protocol)
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
