@@ -276,7 +276,7 @@ SELECT session_id, room, protocol, any_value(subject_code) AS subject_code,
 FROM labelled GROUP BY session_id, room, protocol
 """
 
-GLUCOSE_STUDY_SQL = r"""
+GLUCOSE_ROWS_SQL = r"""
 WITH keyed AS (
     SELECT reading_id, path, ts, glucose_text, regexp_extract(path, '([^/]*)$', 1) AS name
     FROM glucose_readings WHERE ts IS NOT NULL
@@ -298,7 +298,9 @@ SELECT reading_id, subject_id, visit, treat, subject_id || '_t' || CAST(treat AS
 FROM kept
 """
 
-GLUCOSE_DAILY_PROFILE_SQL = "WITH s AS (" + GLUCOSE_STUDY_SQL + r""")
+GLUCOSE_STUDY_SQL = "SELECT * EXCLUDE (glucose_text) FROM (" + GLUCOSE_ROWS_SQL + ")"
+
+GLUCOSE_DAILY_PROFILE_SQL = "WITH s AS (" + GLUCOSE_ROWS_SQL + r""")
 SELECT series_key, study_day, count(*) AS n_readings, count(*) FILTER (WHERE glucose_text = 'Low') AS n_low,
        avg(glucose) AS mean_glucose, min(glucose) AS min_glucose, max(glucose) AS max_glucose
 FROM s GROUP BY ALL
