@@ -23,6 +23,9 @@ KEY = ["session_id", "room"]
 # Physiologically plausible band of the respiratory exchange ratio.
 RER_LOW = 0.5
 RER_HIGH = 1.2
+# Plausible bands of glucose (mmol/L) and core temperature (degrees C).
+GLUCOSE_BAND = (2.0, 16.0)
+TEMPERATURE_BAND = (34.0, 39.0)
 
 DEFAULT_THRESHOLD_PCT = 0.05
 
@@ -67,9 +70,13 @@ def combined_rer() -> Column:
     return M.combine(M.set_value(1, "rer"), M.set_value(2, "rer"), "mean")
 
 
+def in_band(value: Column, low: float, high: float) -> Column:
+    """True inside ``[low, high]``, false outside, NULL without a value. Nothing is dropped."""
+    return F.when(value.isNotNull(), (value >= low) & (value <= high))
+
+
 def plausible(rer: Column) -> Column:
-    """True inside the plausible band, false outside, NULL without a ratio."""
-    return F.when(rer.isNotNull(), (rer >= RER_LOW) & (rer <= RER_HIGH))
+    return in_band(rer, RER_LOW, RER_HIGH)
 
 
 def plausible_range(samples: DataFrame) -> DataFrame:
@@ -130,8 +137,8 @@ def discrepant_rows(samples: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD
 
 def sensor_quality_report(samples: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD_PCT) -> DataFrame:
     """Per series: distinct rows, NULL fields per set, NaN fields, wholly empty channels,
-    measures flagged by ``discrepancy_summary`` and implausible ratios. One aggregate pass
-    over the distinct samples; the flag count joins a table of one row per series."""
+    measures flagged by ``discrepancy_summary`` and implausible ratios, all from one
+    aggregate pass over the distinct samples."""
     uniq = distinct_samples(samples)
     fields = [(s, m) for s in (1, 2) for m in MEASURES]
 
