@@ -81,8 +81,22 @@ def extract_episodes(series: DataFrame, protocol: int = MEAL, nth: int = 1, add_
                          "protocol", "ee_kcal_min", "rer", other.alias("interference"))
 
 
+def episode_interference(series: DataFrame, protocol: int = MEAL, nth: int = 1, add_start: float = 0.0,
+                         add_end: float = 0.0) -> DataFrame:
+    """Per series holding the ``nth`` run of ``protocol``: the other activities inside its
+    padded slice. ``other_protocols`` lists the codes other than 0 and the target, in
+    order; ``interference`` is true when there are any, meaning the slice does not show
+    the target activity alone. Groups are one slice each, so they stay small."""
+    sliced = R.slice_run(labelled(series), protocol, nth, add_start, add_end)
+    other = F.when(~F.col("protocol").isin(0, protocol), F.col("protocol"))
+    return (sliced.groupBy(*KEY)
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.sort_array(F.collect_set(other)).alias("other_protocols"))
+            .select(*KEY, "n_rows", "other_protocols", (F.size("other_protocols") > 0).alias("interference")))
+
+
 def episode_status(series: DataFrame, protocol: int = MEAL, nth: int = 1) -> DataFrame:
-    """Per labelled series, whether it has the ``nth`` run of ``protocol``."""
+    """Per labelled series, whether it has the ``nth`` run of ``protocol``. A cohort-wide
+    extraction reports the series it cannot slice here instead of failing."""
     runs = R.run_table(labelled(series))
     hits = runs.where((F.col("protocol") == protocol) & (F.col("occurrence") == nth)).select(*KEY).distinct()
     return (labelled(series).select(*KEY).distinct()
@@ -197,3 +211,11 @@ def energy_by_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subject_visit_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return subject_visit_summary(preprocess_cohort(spark, data_dir), read_table(spark, data_dir, "session_meta"))
+
+
+def episode_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return episode_status(preprocess_cohort(spark, data_dir))
+
+
+def episode_interference_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return episode_interference(preprocess_cohort(spark, data_dir))

@@ -125,3 +125,36 @@ def test_blocks_split_at_missing_minutes(spark):
     df = _series(spark, range(5), protocol=protocol).where("line_no != 3")
     blocks = sorted((r.block, r.first_min, r.last_min) for r in episodes.protocol_blocks(df).collect())
     assert blocks == [(1, 0.0, 1.0), (2, 3.0, 4.0)]
+
+
+def _slice_brute(protocols, target, nth):
+    """Indices of the nth run of target up to and including the first row after it."""
+    starts = [i for i, p in enumerate(protocols) if p == target and (i == 0 or protocols[i - 1] != target)]
+    if len(starts) < nth:
+        return None
+    i = starts[nth - 1]
+    j = i
+    while j + 1 < len(protocols) and protocols[j + 1] == target:
+        j += 1
+    return list(range(i, min(j + 1, len(protocols) - 1) + 1))
+
+
+def test_episode_interference_and_status_match_brute_force(spark):
+    cases = {1: [0, 0, 2, 2, 1, 2, 0, 3, 3, 0], 2: [0, 2, 2, 2], 3: [0, 1, 1, 0], 4: [2, 4, 0, 2, 2, 3]}
+    df = None
+    for session, protocols in cases.items():
+        part = _series(spark, [0.8] * len(protocols), session=session, protocol=protocols)
+        df = part if df is None else df.unionByName(part)
+    for nth in (1, 2):
+        got = {r.session_id: r for r in episodes.episode_interference(df, protocol=2, nth=nth).collect()}
+        status = {r.session_id: r.has_occurrence for r in episodes.episode_status(df, protocol=2, nth=nth).collect()}
+        for session, protocols in cases.items():
+            idx = _slice_brute(protocols, 2, nth)
+            assert status[session] == (idx is not None)
+            if idx is None:
+                assert session not in got
+                continue
+            other = sorted({protocols[i] for i in idx} - {0, 2})
+            assert got[session].n_rows == len(idx)
+            assert list(got[session].other_protocols) == other
+            assert got[session].interference == bool(other)
