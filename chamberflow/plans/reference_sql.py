@@ -327,3 +327,84 @@ TEMPERATURE_BY_PHASE_ARM_SQL = "WITH t AS (" + TEMPERATURE_STUDY_SQL + r""")
 SELECT arm, phase, count(DISTINCT (path, series)) AS n_series, count(*) AS n_points, avg(temp_c) AS mean_temp_c
 FROM t WHERE phase IS NOT NULL GROUP BY ALL
 """
+
+# Labelled rows numbered in series order, with the previous row's protocol.
+SERIES_ROWS_CTES = COHORT_CTES + r""",
+r AS (
+    SELECT *, row_number() OVER w AS rn, lag(protocol) OVER w AS prev
+    FROM labelled WINDOW w AS (PARTITION BY session_id, room ORDER BY ts, line_no)
+),
+meal_onsets AS (
+    SELECT session_id, room, rn AS onset_rn, row_number() OVER (PARTITION BY session_id, room ORDER BY rn) AS k
+    FROM r WHERE protocol = 2 AND (prev IS NULL OR prev <> 2)
+)
+"""
+
+PROTOCOL_SEGMENTS_SQL = SERIES_ROWS_CTES + r""",
+numbered AS (
+    SELECT *, sum(CASE WHEN prev IS DISTINCT FROM protocol THEN 1 ELSE 0 END)
+              OVER (PARTITION BY session_id, room ORDER BY rn ROWS UNBOUNDED PRECEDING) AS seg
+    FROM r
+),
+segs AS (
+    SELECT session_id, room, seg, any_value(protocol) AS protocol, arg_min(relative_time_min, rn) AS start_min
+    FROM numbered GROUP BY ALL
+),
+last_row AS (
+    SELECT session_id, room, arg_max(relative_time_min, rn) AS last_min FROM r GROUP BY ALL
+)
+SELECT s.session_id, s.room, CAST(s.seg AS INTEGER) AS seg, s.protocol, s.start_min,
+       coalesce(lead(s.start_min) OVER (PARTITION BY s.session_id, s.room ORDER BY s.seg), l.last_min) AS end_min
+FROM segs s JOIN last_row l ON s.session_id = l.session_id AND s.room = l.room
+"""
+
+PROTOCOL_BLOCKS_SQL = COHORT_CTES + r""",
+active AS (
+    SELECT session_id, room, protocol, line_no, relative_time_min,
+           lag(relative_time_min) OVER w AS prev_min
+    FROM labelled WHERE protocol <> 0
+    WINDOW w AS (PARTITION BY session_id, room, protocol ORDER BY relative_time_min, line_no)
+),
+b AS (
+    SELECT *, sum(CASE WHEN prev_min IS NULL OR relative_time_min - prev_min > 1 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY session_id, room, protocol ORDER BY relative_time_min, line_no
+                    ROWS UNBOUNDED PRECEDING) AS block
+    FROM active
+)
+SELECT session_id, room, protocol, CAST(block AS INTEGER) AS block,
+       min(relative_time_min) AS first_min, max(relative_time_min) AS last_min
+FROM b GROUP BY ALL
+"""
+
+WINDOW_AFTER_ONSET_SQL = SERIES_ROWS_CTES + r"""
+SELECT r.session_id, r.room, CAST(r.rn - o.onset_rn AS INTEGER) AS "offset", r.line_no, r.ts, r.protocol,
+       r.ee_kcal_min
+FROM r JOIN meal_onsets o
+  ON r.session_id = o.session_id AND r.room = o.room AND o.k = 1
+ AND r.rn >= o.onset_rn AND r.rn < o.onset_rn + 60
+"""
+
+MEAL_RESPONSE_CURVE_SQL = SERIES_ROWS_CTES + r""",
+w AS (
+    SELECT r.rn - o.onset_rn AS off, r.ee_kcal_min
+    FROM r JOIN meal_onsets o
+      ON r.session_id = o.session_id AND r.room = o.room AND r.rn >= o.onset_rn AND r.rn < o.onset_rn + 60
+)
+SELECT CAST(off AS INTEGER) AS "offset", count(ee_kcal_min) AS n_windows, avg(ee_kcal_min) AS mean_ee_kcal_min
+FROM w GROUP BY off
+"""
+
+SUBJECT_VISIT_SUMMARY_SQL = COHORT_CTES + r""",
+keys AS (
+    SELECT session_id, room,
+           upper(trim(regexp_extract(source_file, '^(.+?)_v([0-9]+)_treat([0-9]+)_', 1))) AS subject,
+           TRY_CAST(regexp_extract(source_file, '^(.+?)_v([0-9]+)_treat([0-9]+)_', 2) AS INTEGER) AS visit,
+           TRY_CAST(regexp_extract(source_file, '^(.+?)_v([0-9]+)_treat([0-9]+)_', 3) AS INTEGER) AS treat
+    FROM session_meta WHERE regexp_matches(source_file, '^(.+?)_v([0-9]+)_treat([0-9]+)_')
+)
+SELECT k.subject, k.visit, k.treat, l.protocol,
+       count(DISTINCT CAST(l.session_id AS VARCHAR) || '/' || CAST(l.room AS VARCHAR)) AS n_stays,
+       count(*) AS minutes, avg(l.ee_kcal_min) AS mean_ee_kcal_min
+FROM labelled l JOIN keys k ON l.session_id = k.session_id AND l.room = k.room
+GROUP BY ALL
+"""
