@@ -408,3 +408,100 @@ SELECT k.subject, k.visit, k.treat, l.protocol,
 FROM labelled l JOIN keys k ON l.session_id = k.session_id AND l.room = k.room
 GROUP BY ALL
 """
+
+_COMPARED = ("vo2", "vco2", "rer", "fio2", "feo2", "fico2", "feco2", "flow", "ee_kcal_min", "ee_kj_min")
+_ALL_MEASURES = ("vo2", "vco2", "rer", "fio2", "feo2", "fico2", "feco2", "flow", "activity", "ee_kcal_min",
+                 "ee_kj_min", "pressure", "temperature", "humidity")
+
+
+def _sets_sql(m: str) -> tuple[str, str]:
+    """Set 1 and set 2 of measure ``m`` from struct columns ``x1``/``x2``, NaN as NULL."""
+    return (f"(CASE WHEN isnan(x1.{m}) THEN NULL ELSE x1.{m} END)",
+            f"(CASE WHEN isnan(x2.{m}) THEN NULL ELSE x2.{m} END)")
+
+
+def _discrepant_sql(m: str) -> str:
+    a, b = _sets_sql(m)
+    return (f"SELECT sample_id, session_id, room, row_no, '{m}' AS measure, {a} AS s1, {b} AS s2, "
+            f"({a} - {b}) / nullif(({a} + {b}) / 2, 0) AS delta FROM n")
+
+
+DISCREPANT_ROWS_SQL = DISTINCT_SAMPLES_CTE + r""",
+n AS (
+    SELECT sample_id, session_id, room, s1 AS x1, s2 AS x2,
+           row_number() OVER (PARTITION BY session_id, room ORDER BY ts, line_no, sample_id) AS row_no
+    FROM u
+),
+d AS (""" + " UNION ALL ".join(_discrepant_sql(m) for m in _COMPARED) + r""")
+SELECT * FROM d WHERE abs(delta) > 0.05 / 100
+"""
+
+
+def _combined_sql(m: str) -> str:
+    a, b = _sets_sql(m)
+    return (f"SELECT sample_id, '{m}' AS measure, ({a} + {b}) / 2 AS mean, "
+            f"CASE WHEN {a} IS NULL THEN {b} WHEN {b} IS NULL THEN {a} WHEN {a} < {b} THEN {a} ELSE {b} END AS min, "
+            f"CASE WHEN {a} IS NULL THEN {b} WHEN {b} IS NULL THEN {a} WHEN {a} > {b} THEN {a} ELSE {b} END AS max, "
+            f"{a} AS s1, {b} AS s2 FROM n")
+
+
+COMBINE_SETS_SQL = DISTINCT_SAMPLES_CTE + r""",
+n AS (SELECT sample_id, s1 AS x1, s2 AS x2 FROM u)
+""" + " UNION ALL ".join(_combined_sql(m) for m in _ALL_MEASURES)
+
+
+def _classify_sql() -> str:
+    """CASE over the default note rules, the last rule first so the last firing one wins."""
+    from chamberflow.functions.notes import DEFAULT_RULES
+
+    def group(words):
+        return "(" + " OR ".join(f"contains(lower(comment), lower('{w}'))" for w in words) + ")"
+
+    arms = []
+    for rule in sorted(DEFAULT_RULES, key=lambda r: r.rule_no, reverse=True):
+        cond = " AND ".join(group(g) for g in rule.groups)
+        arms.append(f"WHEN {cond} THEN {{'protocol': {rule.value}, 'rule_name': '{rule.name}'}}")
+    return "CASE " + " ".join(arms) + " END"
+
+
+CLASSIFY_NOTES_DEFAULT_SQL = r"""
+WITH routed AS (
+    SELECT note_id, comment,
+           unnest(CASE WHEN comment LIKE '1%' THEN [1] WHEN comment LIKE '2%' THEN [2] ELSE [1, 2] END) AS room
+    FROM chamber_notes WHERE time_text IS NOT NULL AND comment IS NOT NULL
+),
+hit AS (SELECT note_id, room, """ + _classify_sql() + r""" AS h FROM routed)
+SELECT note_id, room, h.protocol AS protocol, h.rule_name AS rule_name FROM hit
+"""
+
+GLUCOSE_METADATA_SQL = r"""
+WITH g AS (SELECT *, regexp_extract(path, '([^/]*)$', 1) AS name FROM glucose_readings),
+per_file AS (
+    SELECT path, any_value(name) AS name,
+           max(patient_info) FILTER (WHERE row_index = 1) AS subject_info,
+           arg_min(patient_info, row_index) FILTER (WHERE event_type = 'DateOfBirth') AS dob,
+           count(ts) AS n_readings
+    FROM g GROUP BY path
+)
+SELECT path, subject_info, CAST(try_strptime(dob, '%Y-%m-%d') AS DATE) AS birth_date,
+       CASE WHEN regexp_matches(name, '_v([0-9]+)_treat([0-9])\.csv$') THEN substr(name, 1, 4) END AS file_subject,
+       CASE WHEN regexp_matches(name, '_v([0-9]+)_treat([0-9])\.csv$')
+            THEN TRY_CAST(regexp_extract(name, '_v([0-9]+)_treat([0-9])\.csv$', 1) AS INTEGER) END AS visit,
+       CASE WHEN regexp_matches(name, '_v([0-9]+)_treat([0-9])\.csv$')
+            THEN TRY_CAST(regexp_extract(name, '_v([0-9]+)_treat([0-9])\.csv$', 2) AS INTEGER) END AS treat,
+       n_readings
+FROM per_file
+"""
+
+GLUCOSE_TEXT_EXCEPTIONS_SQL = r"""
+SELECT path, glucose_text, count(*) AS n
+FROM glucose_readings
+WHERE ts IS NOT NULL
+  AND (glucose_text IS NULL OR NOT regexp_full_match(glucose_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+GROUP BY ALL
+"""
+
+PARTICIPANT_SERIES_SQL = "WITH s AS (" + GLUCOSE_ROWS_SQL + r""")
+SELECT substr(series_key, 1, 4) AS participant, list_sort(list(DISTINCT series_key)) AS series_keys
+FROM s GROUP BY 1
+"""
