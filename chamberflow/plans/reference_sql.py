@@ -505,3 +505,144 @@ PARTICIPANT_SERIES_SQL = "WITH s AS (" + GLUCOSE_ROWS_SQL + r""")
 SELECT substr(series_key, 1, 4) AS participant, list_sort(list(DISTINCT series_key)) AS series_keys
 FROM s GROUP BY 1
 """
+
+
+def _uncombined_cohort_ctes() -> str:
+    """``COHORT_CTES`` with the merged measure columns replaced by ``s1_*``/``s2_*``."""
+    start = COHORT_CTES.index("AS relative_time_min,") + len("AS relative_time_min,")
+    end = COHORT_CTES.index("CASE WHEN k.has_notes")
+    cols = ",\n".join(f"           (CASE WHEN isnan(k.s{s}.{m}) THEN NULL ELSE k.s{s}.{m} END) AS s{s}_{m}"
+                      for s in (1, 2) for m in _ALL_MEASURES)
+    return COHORT_CTES[:start] + "\n" + cols + ",\n           " + COHORT_CTES[end:]
+
+
+PREPROCESS_UNCOMBINED_SQL = _uncombined_cohort_ctes() + "SELECT * FROM cohort"
+
+# Per series in spectral order: position t, row count, missing ratios and irregular steps.
+SPECTRAL_SERIES_CTES = COHORT_CTES + r""",
+o AS (
+    SELECT session_id, room, line_no, ts, rer,
+           CAST(row_number() OVER w - 1 AS INTEGER) AS t,
+           CASE WHEN lag(ts) OVER w IS NOT NULL AND epoch_us(ts) - epoch_us(lag(ts) OVER w) <> 60000000
+                THEN 1 ELSE 0 END AS bad
+    FROM cohort WINDOW w AS (PARTITION BY session_id, room ORDER BY ts, line_no)
+),
+per AS (
+    SELECT session_id, room, count(*) AS n_rows, count(*) FILTER (WHERE rer IS NULL) AS n_null_rer,
+           CAST(sum(bad) AS BIGINT) AS n_bad_steps, avg(rer) AS mean_rer
+    FROM o GROUP BY ALL
+)
+"""
+
+SPECTRAL_GAP_REPORT_SQL = SPECTRAL_SERIES_CTES + r"""
+SELECT session_id, room, n_rows, n_null_rer, n_bad_steps,
+       CASE WHEN n_rows < 4 THEN 'short' WHEN n_null_rer > 0 THEN 'null_rer' ELSE 'irregular' END AS reason
+FROM per WHERE n_rows < 4 OR n_null_rer > 0 OR n_bad_steps > 0
+"""
+
+DEMEAN_SQL = SPECTRAL_SERIES_CTES + r"""
+SELECT o.session_id, o.room, o.line_no, o.t, o.rer - p.mean_rer AS x
+FROM o JOIN per p ON o.session_id = p.session_id AND o.room = p.room
+WHERE p.n_rows >= 4 AND p.n_null_rer = 0 AND p.n_bad_steps = 0
+"""
+
+
+def _sensor_quality_sql() -> str:
+    fields = [(s, m) for s in (1, 2) for m in _ALL_MEASURES]
+    nulls = {s: " + ".join(f"CAST(x{s}.{m} IS NULL AS INTEGER)" for m in _ALL_MEASURES) for s in (1, 2)}
+    nans = " + ".join(f"CAST(coalesce(isnan(x{s}.{m}), false) AS INTEGER)" for s, m in fields)
+    counts = ",\n           ".join(
+        f"count(CASE WHEN isnan(x{s}.{m}) THEN NULL ELSE x{s}.{m} END) AS c_{s}_{m}" for s, m in fields)
+    deltas = []
+    for m in _COMPARED:
+        a, b = _sets_sql(m)
+        deltas.append(f"avg(({a} - {b}) / nullif(({a} + {b}) / 2, 0)) AS d_{m}")
+    ra, rb = _sets_sql("rer")
+    empty = ", ".join(f"CASE WHEN c_{s}_{m} = 0 THEN 's{s}.{m}' END" for s, m in fields)
+    flagged = " + ".join(f"CASE WHEN abs(d_{m}) > 0.05 / 100 THEN 1 ELSE 0 END" for m in _COMPARED)
+    return DISTINCT_SAMPLES_CTE + f""",
+n AS (SELECT session_id, room, s1 AS x1, s2 AS x2 FROM u),
+agg AS (
+    SELECT session_id, room, count(*) AS n_rows,
+           sum({nulls[1]}) AS n_null_s1, sum({nulls[2]}) AS n_null_s2, sum({nans}) AS n_nan,
+           {counts},
+           {", ".join(deltas)},
+           count(*) FILTER (WHERE ({ra} + {rb}) / 2 NOT BETWEEN 0.5 AND 1.2) AS n_implausible
+    FROM n GROUP BY ALL
+)
+SELECT session_id, room, n_rows, CAST(n_null_s1 AS BIGINT) AS n_null_s1, CAST(n_null_s2 AS BIGINT) AS n_null_s2,
+       CAST(n_nan AS BIGINT) AS n_nan, list_sort(list_filter([{empty}], lambda x: x IS NOT NULL)) AS empty_channels,
+       CAST({flagged} AS BIGINT) AS n_flagged, n_implausible
+FROM agg
+"""
+
+
+SENSOR_QUALITY_REPORT_SQL = _sensor_quality_sql()
+
+EXTRACT_EPISODES_SQL = SERIES_ROWS_CTES + r""",
+numbered AS (
+    SELECT *, sum(CASE WHEN prev IS DISTINCT FROM protocol THEN 1 ELSE 0 END)
+              OVER (PARTITION BY session_id, room ORDER BY rn ROWS UNBOUNDED PRECEDING) AS run
+    FROM r
+),
+runs AS (
+    SELECT session_id, room, run, any_value(protocol) AS protocol, min(rn) AS first_rn, max(rn) AS last_rn
+    FROM numbered GROUP BY ALL
+),
+target AS (
+    SELECT *, row_number() OVER (PARTITION BY session_id, room ORDER BY run) AS occurrence
+    FROM runs WHERE protocol = 2
+),
+slice_bounds AS (
+    SELECT t.session_id, t.room, s.ts AS start_ts,
+           coalesce(a.ts, (SELECT max(x.ts) FROM r x WHERE x.session_id = t.session_id AND x.room = t.room)) AS end_ts
+    FROM target t
+    JOIN r s ON s.session_id = t.session_id AND s.room = t.room AND s.rn = t.first_rn
+    LEFT JOIN r a ON a.session_id = t.session_id AND a.room = t.room AND a.rn = t.last_rn + 1
+    WHERE t.occurrence = 1
+),
+sliced AS (
+    SELECT r.* FROM r JOIN slice_bounds b ON r.session_id = b.session_id AND r.room = b.room
+    WHERE r.ts >= b.start_ts AND r.ts <= b.end_ts
+)
+SELECT session_id, room, line_no, ts,
+       relative_time_min - arg_min(relative_time_min, rn) OVER (PARTITION BY session_id, room) AS relative_time_min,
+       protocol, ee_kcal_min, rer,
+       bool_or(protocol NOT IN (0, 2)) OVER (PARTITION BY session_id, room) AS interference
+FROM sliced
+"""
+
+# Stays of keyed export files with their output time extent, and the cleaned glucose rows.
+STAYS_CTES = COHORT_CTES + r""",
+keys AS (
+    SELECT session_id, room,
+           upper(trim(regexp_extract(source_file, '^(.+?)_v([0-9]+)_treat([0-9]+)_', 1))) AS subject,
+           TRY_CAST(regexp_extract(source_file, '^(.+?)_v([0-9]+)_treat([0-9]+)_', 3) AS INTEGER) AS treat
+    FROM session_meta WHERE regexp_matches(source_file, '^(.+?)_v([0-9]+)_treat([0-9]+)_')
+),
+stays AS (
+    SELECT c.session_id, c.room, k.subject, k.treat, min(c.ts) AS first_ts, max(c.ts) AS last_ts
+    FROM cohort c JOIN keys k ON c.session_id = k.session_id AND c.room = k.room
+    GROUP BY ALL
+),
+g AS (""" + GLUCOSE_ROWS_SQL + r"""),
+during AS (
+    SELECT g.reading_id, s.session_id, s.room, g.subject_id, g.treat, g.ts, g.glucose, s.subject
+    FROM g JOIN stays s ON upper(g.subject_id) = s.subject AND g.treat = s.treat
+     AND g.ts >= s.first_ts AND g.ts <= s.last_ts
+)
+"""
+
+GLUCOSE_DURING_STAY_SQL = STAYS_CTES + """
+SELECT reading_id, session_id, room, subject_id, treat, ts, glucose FROM during
+"""
+
+SIGNAL_OVERLAY_SQL = STAYS_CTES + r"""
+SELECT s.subject, s.treat, c.session_id, c.room, 'ee_kcal_min' AS signal, c.ts, c.ee_kcal_min AS value,
+       c.line_no, CAST(NULL AS BIGINT) AS reading_id
+FROM cohort c JOIN stays s ON c.session_id = s.session_id AND c.room = s.room
+UNION ALL
+SELECT subject, treat, session_id, room, 'glucose' AS signal, ts, glucose AS value, CAST(NULL AS INTEGER) AS line_no,
+       reading_id
+FROM during
+"""
