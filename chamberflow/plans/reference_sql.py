@@ -646,3 +646,88 @@ SELECT subject, treat, session_id, room, 'glucose' AS signal, ts, glucose AS val
        reading_id
 FROM during
 """
+
+# Raw exports: lines, banner position, kept columns and the first line whose clocks disagree.
+EXPORT_CHECKS_CTES = r"""
+WITH f AS (
+    SELECT file_id, path, content,
+           CASE WHEN content = '' THEN []::VARCHAR[]
+                ELSE string_split_regex(regexp_replace(content, '\r?\n$', ''), '\r?\n') END AS lines
+    FROM export_files
+),
+b AS (
+    SELECT *, coalesce(list_position(list_transform(lines, lambda l: starts_with(l, 'Room 1 Set 1')), true), 0)
+              AS banner
+    FROM f
+),
+d AS (
+    SELECT *, CASE WHEN banner > 0 THEN list_filter(lines[banner + 2:], lambda l: NOT regexp_full_match(l, '\s*'))
+              END AS data
+    FROM b
+),
+dl AS (SELECT file_id, unnest(data) AS line, generate_subscripts(data, 1) AS line_idx FROM d WHERE len(data) > 0),
+dc AS (SELECT file_id, line_idx, string_split(line, chr(9)) AS c FROM dl),
+cp AS (SELECT file_id, unnest(c) AS v, generate_subscripts(c, 1) AS i FROM dc),
+keep AS (SELECT file_id, list_sort(list(DISTINCT i) FILTER (WHERE v <> '')) AS keep FROM cp GROUP BY file_id),
+kept_rows AS (
+    SELECT dc.file_id, dc.line_idx, list_transform(k.keep, lambda i: coalesce(dc.c[i], '')) AS r
+    FROM dc JOIN keep k ON dc.file_id = k.file_id WHERE len(k.keep) = 64
+),
+clocks AS (
+    SELECT file_id, min(line_idx) FILTER (
+               WHERE NOT (r[1] || ' ' || r[2] = r[17] || ' ' || r[18] AND r[1] || ' ' || r[2] = r[33] || ' ' || r[34]
+                          AND r[1] || ' ' || r[2] = r[49] || ' ' || r[50])) AS first_bad
+    FROM kept_rows GROUP BY file_id
+),
+checked AS (
+    SELECT d.file_id, d.path, d.lines,
+           CASE WHEN NOT lower(d.path) LIKE '%.txt' THEN 'extension'
+                WHEN d.content = '' THEN 'empty'
+                WHEN NOT coalesce(starts_with(d.lines[1], 'OmniCal software'), false) THEN 'signature'
+                WHEN d.banner = 0 THEN 'no_banner'
+                WHEN len(coalesce(k.keep, [])) <> 64 THEN 'columns'
+                WHEN c.first_bad IS NOT NULL THEN 'clock' END AS reason,
+           c.first_bad
+    FROM d LEFT JOIN keep k ON d.file_id = k.file_id LEFT JOIN clocks c ON d.file_id = c.file_id
+)
+"""
+
+EXPORT_REJECTS_SQL = EXPORT_CHECKS_CTES + r"""
+SELECT file_id, path, reason, CAST(CASE WHEN reason = 'clock' THEN first_bad END AS INTEGER) AS bad_line
+FROM checked WHERE reason IS NOT NULL
+"""
+
+
+def _header_room_sql(room: int, keys_line: int, values_line: int) -> str:
+    return f"""
+    SELECT file_id, {room} AS room, string_split(lines[{keys_line}], chr(9))[2:] AS keys,
+           string_split(regexp_replace(lines[{values_line}], '^\\s+|\\s+$', '', 'g'), chr(9)) AS vals
+    FROM checked WHERE reason IS NULL"""
+
+
+EXPORT_HEADERS_SQL = EXPORT_CHECKS_CTES + ", h AS (" + _header_room_sql(1, 4, 5) + "\n    UNION ALL" + \
+    _header_room_sql(2, 6, 7) + r"""
+)
+SELECT file_id, room, vals[list_position(keys, 'Subject ID')] AS subject_id,
+       nullif(vals[list_position(keys, 'Comments')], '') AS comments, CAST(len(keys) AS INTEGER) AS n_pairs
+FROM h
+"""
+
+FILE_CATALOG_SQL = r"""
+WITH n AS (
+    SELECT path, kind, regexp_extract(path, '([^/]*)$', 1) AS name
+    FROM (SELECT path, 'export' AS kind FROM export_files UNION ALL SELECT path, 'note' AS kind FROM note_files)
+)
+SELECT path, kind, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
+       regexp_extract(name, '([0-9]{12})\.[tT][xX][tT]$', 1) AS stamp
+FROM n WHERE regexp_matches(name, '^(Results_.*_[0-9]{12}|note_[0-9]{12})\.txt$', 'i')
+"""
+
+PAIR_BY_STAMP_SQL = "WITH c AS (" + FILE_CATALOG_SQL + r"""),
+e AS (SELECT folder, stamp, path AS export_path FROM c WHERE kind = 'export'),
+n AS (SELECT folder, stamp, path AS note_path FROM c WHERE kind = 'note')
+SELECT coalesce(e.folder, n.folder) AS folder, coalesce(e.stamp, n.stamp) AS stamp, e.export_path, n.note_path,
+       CASE WHEN e.export_path IS NOT NULL AND n.note_path IS NOT NULL THEN 'paired'
+            WHEN e.export_path IS NOT NULL THEN 'no_notes' ELSE 'no_export' END AS status
+FROM e FULL JOIN n ON e.folder = n.folder AND e.stamp = n.stamp
+"""
