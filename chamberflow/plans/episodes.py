@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from chamberflow.functions import stats
+from chamberflow.functions.protocols import protocol_code
 from chamberflow.operators import runs as R
 from chamberflow.plans.preprocess import preprocess_cohort
 from chamberflow.schema import PROTOCOL_LABELS
@@ -57,22 +58,25 @@ def protocol_envelope(series: DataFrame) -> DataFrame:
             .agg(F.min("relative_time_min").alias("first_min"), F.max("relative_time_min").alias("last_min")))
 
 
-def window_after_onset(series: DataFrame, protocol: int = MEAL, nth: int = 1, length: int = 60) -> DataFrame:
+def window_after_onset(series: DataFrame, protocol: int | str = MEAL, nth: int = 1, length: int = 60) -> DataFrame:
+    protocol = protocol_code(protocol)
     rows = R.rows_after_onset(labelled(series), protocol, nth, length)
     return rows.select(*KEY, "offset", "line_no", "ts", "protocol", "ee_kcal_min")
 
 
-def meal_response_curve(series: DataFrame, protocol: int = MEAL, length: int = 60,
+def meal_response_curve(series: DataFrame, protocol: int | str = MEAL, length: int = 60,
                         measure: str = "ee_kcal_min") -> DataFrame:
     """Mean of ``measure`` per offset over every onset's window, each onset weighted once."""
+    protocol = protocol_code(protocol)
     windows = R.onset_windows(labelled(series), protocol, length)
     return windows.groupBy("offset").agg(F.count(measure).alias("n_windows"),
                                          F.avg(measure).alias(f"mean_{measure}"))
 
 
-def extract_episodes(series: DataFrame, protocol: int = MEAL, nth: int = 1, add_start: float = 0.0,
+def extract_episodes(series: DataFrame, protocol: int | str = MEAL, nth: int = 1, add_start: float = 0.0,
                      add_end: float = 0.0) -> DataFrame:
     """The ``nth`` run of ``protocol`` per series, padded by minutes, time reset to 0."""
+    protocol = protocol_code(protocol)
     sliced = R.slice_run(labelled(series), protocol, nth, add_start, add_end)
     whole = Window.partitionBy(*KEY)
     first_min = F.min_by(F.col("relative_time_min"), F.struct(*ORDER)).over(whole)
@@ -81,12 +85,13 @@ def extract_episodes(series: DataFrame, protocol: int = MEAL, nth: int = 1, add_
                          "protocol", "ee_kcal_min", "rer", other.alias("interference"))
 
 
-def episode_interference(series: DataFrame, protocol: int = MEAL, nth: int = 1, add_start: float = 0.0,
+def episode_interference(series: DataFrame, protocol: int | str = MEAL, nth: int = 1, add_start: float = 0.0,
                          add_end: float = 0.0) -> DataFrame:
     """Per series holding the ``nth`` run of ``protocol``: the other activities inside its
     padded slice. ``other_protocols`` lists the codes other than 0 and the target, in
     order; ``interference`` is true when there are any, meaning the slice does not show
     the target activity alone. Groups are one slice each, so they stay small."""
+    protocol = protocol_code(protocol)
     sliced = R.slice_run(labelled(series), protocol, nth, add_start, add_end)
     other = F.when(~F.col("protocol").isin(0, protocol), F.col("protocol"))
     return (sliced.groupBy(*KEY)
@@ -94,9 +99,10 @@ def episode_interference(series: DataFrame, protocol: int = MEAL, nth: int = 1,
             .select(*KEY, "n_rows", "other_protocols", (F.size("other_protocols") > 0).alias("interference")))
 
 
-def episode_status(series: DataFrame, protocol: int = MEAL, nth: int = 1) -> DataFrame:
+def episode_status(series: DataFrame, protocol: int | str = MEAL, nth: int = 1) -> DataFrame:
     """Per labelled series, whether it has the ``nth`` run of ``protocol``. A cohort-wide
     extraction reports the series it cannot slice here instead of failing."""
+    protocol = protocol_code(protocol)
     runs = R.run_table(labelled(series))
     hits = runs.where((F.col("protocol") == protocol) & (F.col("occurrence") == nth)).select(*KEY).distinct()
     return (labelled(series).select(*KEY).distinct()
@@ -104,9 +110,10 @@ def episode_status(series: DataFrame, protocol: int = MEAL, nth: int = 1) -> Dat
             .select(*KEY, F.coalesce("has_occurrence", F.lit(False)).alias("has_occurrence")))
 
 
-def compare_meal_responses(series: DataFrame, measure: str = "ee_kcal_min", protocol: int = MEAL,
+def compare_meal_responses(series: DataFrame, measure: str = "ee_kcal_min", protocol: int | str = MEAL,
                            length: int = 60) -> DataFrame:
     """Paired t-test of ``measure`` at equal offsets after the first and second onset."""
+    protocol = protocol_code(protocol)
     windows = R.onset_windows(labelled(series), protocol, length, windows=(1, 2))
     paired = windows.groupBy(*KEY, "offset").agg(
         F.max(F.when(F.col("window_no") == 1, F.col(measure))).alias("a"),

@@ -158,3 +158,36 @@ def test_episode_interference_and_status_match_brute_force(spark):
             assert got[session].n_rows == len(idx)
             assert list(got[session].other_protocols) == other
             assert got[session].interference == bool(other)
+
+
+def test_relative_time_from_first_row_and_origin(spark):
+    from chamberflow.operators.timeline import relative_time
+
+    rows = [(1, 1, 1, T0 + dt.timedelta(seconds=90)), (1, 1, 2, T0 + dt.timedelta(seconds=30)),
+            (2, 1, 1, T0 + dt.timedelta(minutes=5))]
+    df = spark.createDataFrame(rows, "session_id long, room int, line_no int, ts timestamp_ntz")
+    got = {(r.session_id, r.line_no): r.relative_time_min for r in relative_time(df).collect()}
+    assert got == {(1, 1): 1.0, (1, 2): 0.0, (2, 1): 0.0}
+    origin = (T0 + dt.timedelta(minutes=1)).strftime("%Y-%m-%d %H:%M:%S")
+    got = {(r.session_id, r.line_no): r.relative_time_min for r in relative_time(df, origin).collect()}
+    assert got == {(1, 1): 0.5, (1, 2): -0.5, (2, 1): 4.0}
+
+
+def test_protocol_names_codes_and_labels(spark):
+    from pyspark.sql import functions as F
+
+    from chamberflow.functions.protocols import label_column, protocol_code
+
+    assert [protocol_code(n) for n in ("normal", "sleep", "eat", "active", "ree")] == [0, 1, 2, 3, 4]
+    assert protocol_code(7) == 7
+    with pytest.raises(ValueError):
+        protocol_code("lunch")
+    df = spark.createDataFrame([(0,), (2,), (9,), (None,)], "protocol int")
+    got = [r.l for r in df.select(label_column(F.col("protocol")).alias("l")).collect()]
+    assert got == ["Normal", "Eating", None, None]
+    got = [r.l for r in df.select(label_column(F.col("protocol"), {2: "Måltid"}).alias("l")).collect()]
+    assert got == [None, "Måltid", None, None]
+    s = _series(spark, [0.8] * 6, protocol=[0, 2, 2, 0, 2, 0])
+    by_name = sorted(tuple(r) for r in episodes.extract_episodes(s, protocol="eat", nth=2).collect())
+    by_code = sorted(tuple(r) for r in episodes.extract_episodes(s, protocol=2, nth=2).collect())
+    assert by_name == by_code and len(by_name) == 2
