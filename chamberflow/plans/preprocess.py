@@ -159,8 +159,11 @@ def preprocess(samples: DataFrame, meta: DataFrame | None, notes: DataFrame | No
     whole = Window.partitionBy(*KEY)
     ordered = whole.orderBy("_t", "_kind", "line_no", "sample_id")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The whole series, but under the same ordering as the running frame, so one sort
+    # serves every window function of this pass.
+    series = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_row = F.col("_kind") == KIND_ROW
-    spread = [F.max(F.when(F.col("_kind") == KIND_INFO, F.col(c))).over(whole).alias(c) for c in INFO_COLUMNS]
+    spread = [F.max(F.when(F.col("_kind") == KIND_INFO, F.col(c))).over(series).alias(c) for c in INFO_COLUMNS]
     carried = stream.select(
         "sample_id", *KEY, "line_no", "ts", "s1", "s2", "_kind", *spread,
         F.last("_ev_protocol", ignorenulls=True).over(running).alias("_label"),
