@@ -105,14 +105,13 @@ def classified_notes(notes: DataFrame, rules: Sequence[N.KeywordRule], regex: bo
             .drop("hit"))
 
 
-def protocol_events(notes: DataFrame, rules: Sequence[N.KeywordRule], regex: bool = False) -> DataFrame:
-    """Per session and room, the protocol changes announced by notes.
+def events_with_drift(notes: DataFrame, rules: Sequence[N.KeywordRule], regex: bool = False) -> DataFrame:
+    """``protocol_events`` with the session's ``drift_s`` (NULL without a drift note).
 
-    A first note that is a clock reading is skipped. The event time is the first inline
-    time of the comment on the note's date, else the note's time. At one room and time
-    the later note wins. No drift is applied.
+    The drift note has to be found anyway to skip it, so its drift comes along and a
+    plan that shifts events by it needs no second pass over the notes.
     """
-    drift_notes = clock_drift(notes).select("session_id", F.col("note_no").alias("drift_note_no"))
+    drift_notes = clock_drift(notes).select("session_id", F.col("note_no").alias("drift_note_no"), "drift_s")
     events = (classified_notes(notes, rules, regex)
               .join(drift_notes, "session_id", "left")
               .where(F.col("drift_note_no").isNull() | (F.col("note_no") != F.col("drift_note_no")))
@@ -120,9 +119,19 @@ def protocol_events(notes: DataFrame, rules: Sequence[N.KeywordRule], regex: boo
               .withColumn("event_ts", N.event_time(F.col("comment"), F.col("ts")))
               .where(F.col("event_ts").isNotNull()))
     latest = events.groupBy("session_id", "room", "event_ts").agg(
-        F.max_by(F.struct("protocol", "note_no"), "note_no").alias("e"))
+        F.max_by(F.struct("protocol", "note_no"), "note_no").alias("e"), F.max("drift_s").alias("drift_s"))
     return latest.select("session_id", "room", "event_ts",
-                         F.col("e.protocol").alias("protocol"), F.col("e.note_no").alias("note_no"))
+                         F.col("e.protocol").alias("protocol"), F.col("e.note_no").alias("note_no"), "drift_s")
+
+
+def protocol_events(notes: DataFrame, rules: Sequence[N.KeywordRule], regex: bool = False) -> DataFrame:
+    """Per session and room, the protocol changes announced by notes.
+
+    A first note that is a clock reading is skipped. The event time is the first inline
+    time of the comment on the note's date, else the note's time. At one room and time
+    the later note wins. No drift is applied.
+    """
+    return events_with_drift(notes, rules, regex).drop("drift_s")
 
 
 def event_timeline(events: DataFrame) -> DataFrame:

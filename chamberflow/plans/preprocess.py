@@ -142,11 +142,9 @@ def preprocess(samples: DataFrame, meta: DataFrame | None, notes: DataFrame | No
                           F.col("ts").alias("_t"), F.lit(KIND_ROW).alias("_kind"))
     parts = [rows, info.select(*KEY, *INFO_COLUMNS, F.lit(KIND_INFO).alias("_kind"))]
     if notes is not None:
-        events = notes_plan.protocol_events(notes, rules, opts.regex_rules)
+        events = notes_plan.events_with_drift(notes, rules, opts.regex_rules)
         event_t = F.col("event_ts")
         if not opts.shift_events:
-            drift = notes_plan.clock_drift(notes).select("session_id", "drift_s")
-            events = events.join(drift, "session_id", "left")
             event_t = F.timestamp_add("SECOND", -F.coalesce("drift_s", F.lit(0)), F.col("event_ts"))
         parts.append(events.select(*KEY, event_t.alias("_t"), F.lit(KIND_EVENT).alias("_kind"),
                                    F.col("protocol").alias("_ev_protocol")))
