@@ -58,15 +58,30 @@ def detect_occupancy(notes: DataFrame, head: int = 3, tail: int = 2,
     time equals that of one of the last ``tail`` notes. While entry is unset, a note with
     an entry word is never taken as the exit.
     """
+    return occupancy_with_drift(notes, head, tail, entry_words, exit_words).drop("drift_s")
+
+
+def occupancy_with_drift(notes: DataFrame, head: int = 3, tail: int = 2,
+                         entry_words: Sequence[str] = N.ENTRY_WORDS,
+                         exit_words: Sequence[str] = N.EXIT_WORDS) -> DataFrame:
+    """``detect_occupancy`` with the session's ``drift_s`` as ``clock_drift`` gives it
+    (NULL without a drift note), found in the same per-session pass over the notes."""
     cn = complete_notes(notes)
     by_session = Window.partitionBy("session_id")
     ordered = by_session.orderBy("note_no")
+    first = F.min_by(F.struct("comment", "ts"), "note_no").over(by_session)
+    reading = N.clock_reading_time(F.col("_first.comment"), F.col("_first.ts"))
+    drift = F.when(reading.isNotNull() & F.col("_first.ts").isNotNull(),
+                   F.timestamp_diff("SECOND", F.col("_first.ts"), reading))
     cn = (cn.withColumn("pos", F.row_number().over(ordered))
-          .withColumn("n_notes", F.count(F.lit(1)).over(by_session)))
+          .withColumn("n_notes", F.count(F.lit(1)).over(by_session))
+          .withColumn("_first", first)
+          .withColumn("drift_s", drift))
     edges = cn.groupBy("session_id").agg(
         F.collect_set(F.when(F.col("pos") <= head, F.col("ts"))).alias("head_ts"),
-        F.collect_set(F.when(F.col("pos") > F.col("n_notes") - tail, F.col("ts"))).alias("tail_ts"))
-    routed = (cn.join(edges, "session_id")
+        F.collect_set(F.when(F.col("pos") > F.col("n_notes") - tail, F.col("ts"))).alias("tail_ts"),
+        F.max("drift_s").alias("drift_s"))
+    routed = (cn.drop("drift_s").join(edges.drop("drift_s"), "session_id")
               .withColumn("room", F.explode(N.route_rooms("comment")))
               .withColumn("is_entry", N.contains_any(F.col("comment"), entry_words))
               .withColumn("is_exit", N.contains_any(F.col("comment"), exit_words))
@@ -80,10 +95,10 @@ def detect_occupancy(notes: DataFrame, head: int = 3, tail: int = 2,
     found = routed.groupBy("session_id", "room").agg(
         F.min_by(F.col("ts"), F.when(F.col("is_entry") & F.col("in_head"), F.col("note_no"))).alias("start_ts"),
         F.min_by(F.col("ts"), F.when(exit_ok, F.col("note_no"))).alias("end_ts"))
-    rooms = (cn.select("session_id").distinct()
+    rooms = (edges.select("session_id", "drift_s")
              .withColumn("room", F.explode(F.array(F.lit(1), F.lit(2)))))
     return rooms.join(found, ["session_id", "room"], "left").select(
-        "session_id", "room", "start_ts", "end_ts")
+        "session_id", "room", "start_ts", "end_ts", "drift_s")
 
 
 def load_rules(spark: SparkSession, rules: DataFrame | Sequence[N.KeywordRule] | None):

@@ -87,9 +87,7 @@ def series_info(meta: DataFrame | None, notes: DataFrame | None, codes: DataFram
     elif meta is not None:
         parts.append(subject_codes(meta, opts.code).select(*KEY, "subject_code"))
     if notes is not None:
-        bounds = notes_plan.detect_occupancy(notes).withColumn("has_notes", F.lit(True))
-        drift = notes_plan.clock_drift(notes).select("session_id", "drift_s")
-        parts.append(bounds.join(drift, "session_id", "left"))
+        parts.append(notes_plan.occupancy_with_drift(notes).withColumn("has_notes", F.lit(True)))
     if not parts:
         raise ValueError("need session headers or notes")
     info = parts[0]
