@@ -43,6 +43,21 @@ def clock_drift(notes: DataFrame) -> DataFrame:
                         (F.abs("drift_s") > LARGE_SHIFT_S).alias("large_shift"), "note_no")
 
 
+def with_session_drift(cn: DataFrame) -> DataFrame:
+    """Complete notes with their session's ``drift_s`` and ``drift_note_no`` (the first
+    note, when it is a clock reading), as ``clock_drift`` defines them, but from a window
+    over the session: no aggregate and no join back to the notes."""
+    series = Window.partitionBy("session_id").orderBy("note_no").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    first = F.first(F.struct("note_no", "comment", "ts")).over(series)
+    reading = N.clock_reading_time(F.col("_first.comment"), F.col("_first.ts"))
+    ok = reading.isNotNull() & F.col("_first.ts").isNotNull()
+    return (cn.withColumn("_first", first)
+            .withColumn("drift_s", F.when(ok, F.timestamp_diff("SECOND", F.col("_first.ts"), reading)))
+            .withColumn("drift_note_no", F.when(ok, F.col("_first.note_no")))
+            .drop("_first"))
+
+
 def routed_notes(notes: DataFrame) -> DataFrame:
     """Complete notes, one row per note and addressed room."""
     return complete_notes(notes).withColumn("room", F.explode(N.route_rooms("comment")))
@@ -66,22 +81,16 @@ def occupancy_with_drift(notes: DataFrame, head: int = 3, tail: int = 2,
                          exit_words: Sequence[str] = N.EXIT_WORDS) -> DataFrame:
     """``detect_occupancy`` with the session's ``drift_s`` as ``clock_drift`` gives it
     (NULL without a drift note), found in the same per-session pass over the notes."""
-    cn = complete_notes(notes)
-    by_session = Window.partitionBy("session_id")
-    ordered = by_session.orderBy("note_no")
-    first = F.min_by(F.struct("comment", "ts"), "note_no").over(by_session)
-    reading = N.clock_reading_time(F.col("_first.comment"), F.col("_first.ts"))
-    drift = F.when(reading.isNotNull() & F.col("_first.ts").isNotNull(),
-                   F.timestamp_diff("SECOND", F.col("_first.ts"), reading))
-    cn = (cn.withColumn("pos", F.row_number().over(ordered))
-          .withColumn("n_notes", F.count(F.lit(1)).over(by_session))
-          .withColumn("_first", first)
-          .withColumn("drift_s", drift))
+    ordered = Window.partitionBy("session_id").orderBy("note_no")
+    series = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cn = (with_session_drift(complete_notes(notes))
+          .withColumn("pos", F.row_number().over(ordered))
+          .withColumn("n_notes", F.count(F.lit(1)).over(series)))
     edges = cn.groupBy("session_id").agg(
         F.collect_set(F.when(F.col("pos") <= head, F.col("ts"))).alias("head_ts"),
         F.collect_set(F.when(F.col("pos") > F.col("n_notes") - tail, F.col("ts"))).alias("tail_ts"),
         F.max("drift_s").alias("drift_s"))
-    routed = (cn.drop("drift_s").join(edges.drop("drift_s"), "session_id")
+    routed = (cn.drop("drift_s", "drift_note_no").join(edges.drop("drift_s"), "session_id")
               .withColumn("room", F.explode(N.route_rooms("comment")))
               .withColumn("is_entry", N.contains_any(F.col("comment"), entry_words))
               .withColumn("is_exit", N.contains_any(F.col("comment"), exit_words))
@@ -113,8 +122,12 @@ def load_rules(spark: SparkSession, rules: DataFrame | Sequence[N.KeywordRule] |
 
 def classified_notes(notes: DataFrame, rules: Sequence[N.KeywordRule], regex: bool = False) -> DataFrame:
     """Routed complete notes with the winning rule's ``protocol``, ``rule_no`` and ``rule_name``."""
+    return _classified(routed_notes(notes), rules, regex)
+
+
+def _classified(routed: DataFrame, rules: Sequence[N.KeywordRule], regex: bool = False) -> DataFrame:
     hit = N.classify(F.col("comment"), rules, regex)
-    return (routed_notes(notes).withColumn("hit", hit)
+    return (routed.withColumn("hit", hit)
             .select("*", F.col("hit.protocol").alias("protocol"), F.col("hit.rule_no").alias("rule_no"),
                     F.col("hit.rule_name").alias("rule_name"))
             .drop("hit"))
@@ -126,9 +139,8 @@ def events_with_drift(notes: DataFrame, rules: Sequence[N.KeywordRule], regex: b
     The drift note has to be found anyway to skip it, so its drift comes along and a
     plan that shifts events by it needs no second pass over the notes.
     """
-    drift_notes = clock_drift(notes).select("session_id", F.col("note_no").alias("drift_note_no"), "drift_s")
-    events = (classified_notes(notes, rules, regex)
-              .join(drift_notes, "session_id", "left")
+    routed = with_session_drift(complete_notes(notes)).withColumn("room", F.explode(N.route_rooms("comment")))
+    events = (_classified(routed, rules, regex)
               .where(F.col("drift_note_no").isNull() | (F.col("note_no") != F.col("drift_note_no")))
               .where(F.col("protocol").isNotNull())
               .withColumn("event_ts", N.event_time(F.col("comment"), F.col("ts")))
