@@ -731,3 +731,26 @@ SELECT coalesce(e.folder, n.folder) AS folder, coalesce(e.stamp, n.stamp) AS sta
             WHEN e.export_path IS NOT NULL THEN 'no_notes' ELSE 'no_export' END AS status
 FROM e FULL JOIN n ON e.folder = n.folder AND e.stamp = n.stamp
 """
+
+
+def _field_sql(i: int) -> str:
+    """Field ``i`` (1-based) of a kept row as a double: empty, unparsable or NaN text is NULL."""
+    v = f"TRY_CAST(CASE WHEN r[{i}] <> '' THEN r[{i}] END AS DOUBLE)"
+    return f"(CASE WHEN isnan({v}) THEN NULL ELSE {v} END)"
+
+
+def _landed_room_sql(room: int, clock_block: int, set1_block: int, set2_block: int) -> str:
+    d, t = f"r[{clock_block * 16 + 1}]", f"r[{clock_block * 16 + 2}]"
+    ts = (f"CASE WHEN regexp_full_match({d}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{2}}') "
+          f"AND regexp_full_match({t}, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+          f"THEN try_strptime('20' || substr({d}, 7, 2) || '-' || substr({d}, 1, 2) || '-' || substr({d}, 4, 2) "
+          f"|| ' ' || {t}, '%Y-%m-%d %H:%M:%S') END")
+    cols = [f"{_field_sql(block * 16 + 3 + j)} AS s{s}_{m}"
+            for s, block in ((1, set1_block), (2, set2_block)) for j, m in enumerate(_ALL_MEASURES)]
+    return (f"SELECT k.file_id, {room} AS room, CAST(k.line_idx AS INTEGER) AS line_no, {ts} AS ts, "
+            + ", ".join(cols)
+            + " FROM kept_rows k JOIN checked c ON k.file_id = c.file_id WHERE c.reason IS NULL")
+
+
+# Blocks in file order are room 1 set 1, room 2 set 1, room 1 set 2, room 2 set 2.
+INGEST_EXPORTS_SQL = EXPORT_CHECKS_CTES + _landed_room_sql(1, 0, 0, 2) + "\nUNION ALL\n" + _landed_room_sql(2, 1, 1, 3)
