@@ -754,3 +754,67 @@ def _landed_room_sql(room: int, clock_block: int, set1_block: int, set2_block: i
 
 # Blocks in file order are room 1 set 1, room 2 set 1, room 1 set 2, room 2 set 2.
 INGEST_EXPORTS_SQL = EXPORT_CHECKS_CTES + _landed_room_sql(1, 0, 0, 2) + "\nUNION ALL\n" + _landed_room_sql(2, 1, 1, 3)
+
+# Qualifying series demeaned, and the lower half of their spectrum by a direct DFT.
+SPECTRUM_CTES = SPECTRAL_SERIES_CTES + r""",
+q AS (
+    SELECT o.session_id, o.room, o.t, o.rer - p.mean_rer AS x, p.n_rows AS n
+    FROM o JOIN per p ON o.session_id = p.session_id AND o.room = p.room
+    WHERE p.n_rows >= 4 AND p.n_null_rer = 0 AND p.n_bad_steps = 0
+),
+bins AS (
+    SELECT session_id, room, n_rows AS n, unnest(range(n_rows // 2)) AS k
+    FROM per WHERE n_rows >= 4 AND n_null_rer = 0 AND n_bad_steps = 0
+),
+dft AS (
+    SELECT b.session_id, b.room, b.k, b.n,
+           sum(q.x * cos(2 * pi() * b.k * q.t / b.n)) AS re, -sum(q.x * sin(2 * pi() * b.k * q.t / b.n)) AS im
+    FROM bins b JOIN q ON b.session_id = q.session_id AND b.room = q.room
+    GROUP BY ALL
+),
+spec AS (
+    SELECT session_id, room, CAST(k AS INTEGER) AS bin, 60.0 * k / n AS freq_cph, re, im,
+           sqrt(re * re + im * im) AS magnitude, n // 2 AS h
+    FROM dft
+)
+"""
+
+SPECTRUM_SQL = SPECTRUM_CTES + "SELECT session_id, room, bin, freq_cph, re, im, magnitude FROM spec"
+
+# Peaks: runs of equal magnitude, higher than the runs on both sides, not touching the
+# first or last bin; a run's peak is its middle bin, rounded down, of height 20 or more.
+SPECTRAL_PEAKS_CTES = SPECTRUM_CTES + r""",
+opened AS (
+    SELECT *, CASE WHEN magnitude IS DISTINCT FROM lag(magnitude) OVER (PARTITION BY session_id, room ORDER BY bin)
+                   THEN 1 ELSE 0 END AS opens
+    FROM spec
+),
+marked AS (
+    SELECT *, sum(opens) OVER (PARTITION BY session_id, room ORDER BY bin ROWS UNBOUNDED PRECEDING) AS run
+    FROM opened
+),
+runs AS (
+    SELECT session_id, room, run, min(bin) AS first_bin, max(bin) AS last_bin, any_value(magnitude) AS magnitude,
+           any_value(h) AS h
+    FROM marked GROUP BY ALL
+),
+flanked AS (
+    SELECT *, lag(magnitude) OVER w AS before, lead(magnitude) OVER w AS after
+    FROM runs WINDOW w AS (PARTITION BY session_id, room ORDER BY run)
+),
+peaks AS (
+    SELECT f.session_id, f.room, (f.first_bin + f.last_bin) // 2 AS bin
+    FROM flanked f
+    WHERE f.before < f.magnitude AND f.after < f.magnitude AND f.first_bin > 0 AND f.last_bin < f.h - 1
+      AND f.magnitude >= 20
+),
+ranked AS (
+    SELECT s.session_id, s.room, CAST(row_number() OVER (PARTITION BY s.session_id, s.room ORDER BY s.bin) AS INTEGER)
+               AS rank, s.bin, s.freq_cph, s.magnitude
+    FROM peaks p JOIN spec s ON p.session_id = s.session_id AND p.room = s.room AND p.bin = s.bin
+)
+"""
+
+SPECTRAL_PEAKS_SQL = SPECTRAL_PEAKS_CTES + "SELECT * FROM ranked"
+
+NTH_PEAK_SQL = SPECTRAL_PEAKS_CTES + "SELECT session_id, room, bin, freq_cph, magnitude FROM ranked WHERE rank = 8"
