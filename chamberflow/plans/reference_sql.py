@@ -818,3 +818,47 @@ ranked AS (
 SPECTRAL_PEAKS_SQL = SPECTRAL_PEAKS_CTES + "SELECT * FROM ranked"
 
 NTH_PEAK_SQL = SPECTRAL_PEAKS_CTES + "SELECT session_id, room, bin, freq_cph, magnitude FROM ranked WHERE rank = 8"
+
+
+def _rebuild_sql(keep: str, only_targeted: bool = False) -> str:
+    """Rebuild of each qualifying series from the bins ``keep`` selects (a condition on
+    ``k``, ``n`` and the signed frequency ``f``; ``target`` is the series' 8th peak):
+    ``y_t = Re(sum X_k e^(2 pi i k t / n)) / n``, one row per series row."""
+    rows = "o JOIN targets g ON o.session_id = g.session_id AND o.room = g.room" if only_targeted else "o"
+    return SPECTRAL_PEAKS_CTES + f""",
+targets AS (SELECT session_id, room, freq_cph AS target FROM ranked WHERE rank = 8),
+all_bins AS (
+    SELECT session_id, room, n_rows AS n, unnest(range(n_rows)) AS k
+    FROM per WHERE n_rows >= 4 AND n_null_rer = 0 AND n_bad_steps = 0
+),
+signed_bins AS (
+    SELECT b.*, CASE WHEN 2 * b.k < b.n THEN CAST(60 AS DOUBLE) * b.k / b.n
+                     ELSE CAST(60 AS DOUBLE) * (b.k - b.n) / b.n END AS f, g.target
+    FROM all_bins b LEFT JOIN targets g ON b.session_id = g.session_id AND b.room = g.room
+),
+kept_bins AS (SELECT * FROM signed_bins WHERE {keep}),
+xk AS (
+    SELECT b.session_id, b.room, b.k, b.n,
+           sum(q.x * cos(2 * pi() * b.k * q.t / b.n)) AS re, -sum(q.x * sin(2 * pi() * b.k * q.t / b.n)) AS im
+    FROM kept_bins b JOIN q ON b.session_id = q.session_id AND b.room = q.room
+    GROUP BY ALL
+),
+yt AS (
+    SELECT q.session_id, q.room, q.t,
+           sum(x.re * cos(2 * pi() * x.k * q.t / x.n) - x.im * sin(2 * pi() * x.k * q.t / x.n)) / any_value(q.n) AS y
+    FROM q JOIN xk x ON q.session_id = x.session_id AND q.room = x.room
+    GROUP BY ALL
+)
+SELECT o.session_id, o.room, o.line_no, coalesce(yt.y, 0.0) AS y
+FROM {rows}
+JOIN per p ON o.session_id = p.session_id AND o.room = p.room
+LEFT JOIN yt ON o.session_id = yt.session_id AND o.room = yt.room AND o.t = yt.t
+WHERE p.n_rows >= 4 AND p.n_null_rer = 0 AND p.n_bad_steps = 0
+"""
+
+
+LOW_PASS_SQL = _rebuild_sql("abs(f) <= 0.8")
+
+NOTCH_SQL = _rebuild_sql("NOT (f >= 0.54 - 0.2 AND f <= 0.54 + 0.2)")
+
+BAND_PASS_SQL = _rebuild_sql("k < n // 2 AND abs(CAST(60 AS DOUBLE) * k / n - target) <= 0.1", only_targeted=True)
