@@ -862,3 +862,55 @@ LOW_PASS_SQL = _rebuild_sql("abs(f) <= 0.8")
 NOTCH_SQL = _rebuild_sql("NOT (f >= 0.54 - 0.2 AND f <= 0.54 + 0.2)")
 
 BAND_PASS_SQL = _rebuild_sql("k < n // 2 AND abs(CAST(60 AS DOUBLE) * k / n - target) <= 0.1", only_targeted=True)
+
+# Raw note logs: text (UTF-8 when valid, else each byte as its Latin-1 character) and
+# the lines from line 5 on.
+NOTE_LOG_CTES = r"""
+WITH dec AS (
+    SELECT file_id, path, try(decode(content)) AS utf8,
+           array_to_string(list_transform(range(octet_length(content)),
+               lambda i: chr(CAST('0x' || substr(hex(content), 2 * i + 1, 2) AS INTEGER))), '') AS latin1
+    FROM note_files
+),
+txt AS (
+    SELECT file_id, path, coalesce(utf8, latin1) AS text,
+           CASE WHEN utf8 IS NOT NULL THEN 'utf-8' ELSE 'latin-1' END AS encoding
+    FROM dec
+),
+body AS (
+    SELECT *, (CASE WHEN text = '' THEN []::VARCHAR[]
+                    ELSE string_split_regex(regexp_replace(text, '\r?\n$', ''), '\r?\n') END)[5:] AS lines
+    FROM txt
+)
+"""
+
+NOTE_LOG_SUMMARY_SQL = NOTE_LOG_CTES + r"""
+SELECT file_id, encoding, contains(text, chr(13) || chr(10)) AS crlf, regexp_matches(text, '[\r\n]$') AS final_newline,
+       CAST(len(list_filter(lines, lambda l: NOT regexp_full_match(l, '\s*') AND len(string_split(l, chr(9))) >= 3))
+            AS BIGINT) AS n_notes,
+       CAST(len(list_filter(lines, lambda l: NOT regexp_full_match(l, '\s*') AND len(string_split(l, chr(9))) < 3))
+            AS BIGINT) AS n_short,
+       CAST(len(list_filter(lines, lambda l: regexp_full_match(l, '\s*'))) AS BIGINT) AS n_blank,
+       nullif(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '([0-9]{12})', 1), '') AS stamp
+FROM body
+"""
+
+INGEST_NOTE_LOGS_SQL = NOTE_LOG_CTES + r""",
+kept AS (
+    SELECT file_id,
+           list_filter(lines, lambda l: NOT regexp_full_match(l, '\s*') AND len(string_split(l, chr(9))) >= 3) AS notes
+    FROM body
+),
+one AS (
+    SELECT file_id, unnest(notes) AS line, generate_subscripts(notes, 1) AS note_no FROM kept WHERE len(notes) > 0
+),
+cells AS (
+    SELECT file_id, note_no, string_split(line, chr(9)) AS c FROM one
+)
+SELECT file_id, CAST(note_no AS INTEGER) AS note_no,
+       CASE WHEN regexp_full_match(c[1], '[0-9]{2}/[0-9]{2}/[0-9]{2}') AND regexp_full_match(c[2], '[0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime('20' || substr(c[1], 7, 2) || '-' || substr(c[1], 1, 2) || '-' || substr(c[1], 4, 2)
+                              || ' ' || c[2], '%Y-%m-%d %H:%M:%S') END AS ts,
+       array_to_string(c[3:], chr(9)) AS comment
+FROM cells
+"""
