@@ -914,3 +914,15 @@ SELECT file_id, CAST(note_no AS INTEGER) AS note_no,
        array_to_string(c[3:], chr(9)) AS comment
 FROM cells
 """
+
+PREPROCESS_RECORDS_SQL = EXPORT_CHECKS_CTES + ", landed AS (" + _landed_room_sql(1, 0, 0, 2) + "\nUNION ALL\n" + \
+    _landed_room_sql(2, 1, 1, 3) + "), h AS (" + _header_room_sql(1, 4, 5) + "\n    UNION ALL" + \
+    _header_room_sql(2, 6, 7) + r"""
+)
+SELECT e.record_id, l.file_id, l.room, l.line_no, h.vals[list_position(h.keys, 'Subject ID')] AS subject_code, l.ts,
+       (epoch_us(l.ts) - epoch_us(min(l.ts) OVER (PARTITION BY l.file_id, l.room))) / 60000000.0 AS relative_time_min,
+       """ + ",\n       ".join(f"(l.s1_{m} + l.s2_{m}) / 2 AS {m}" for m in _ALL_MEASURES) + r"""
+FROM landed l
+JOIN export_files e ON l.file_id = e.file_id AND e.record_id IS NOT NULL
+LEFT JOIN h ON h.file_id = l.file_id AND h.room = l.room
+"""
