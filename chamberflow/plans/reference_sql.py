@@ -926,3 +926,63 @@ FROM landed l
 JOIN export_files e ON l.file_id = e.file_id AND e.record_id IS NOT NULL
 LEFT JOIN h ON h.file_id = l.file_id AND h.room = l.room
 """
+
+
+def _paired_files_sql() -> str:
+    """The cohort statement over raw files: landed exports, their header subjects and the
+    notes of the log paired by stamp stand in for the landed tables of the same names."""
+    note_ctes = (NOTE_LOG_CTES.replace("WITH dec AS", "nl_dec AS").replace("FROM dec\n", "FROM nl_dec\n")
+                 .replace("txt AS (", "nl_txt AS (").replace("FROM txt\n", "FROM nl_txt\n")
+                 .replace("body AS (", "nl_body AS ("))
+    sets = {s: "{" + ", ".join(f"'{m}': s{s}_{m}" for m in _ALL_MEASURES) + "}" for s in (1, 2)}
+    shadow = f""", landed AS ({_landed_room_sql(1, 0, 0, 2)}
+UNION ALL
+{_landed_room_sql(2, 1, 1, 3)}), h AS ({_header_room_sql(1, 4, 5)}
+    UNION ALL{_header_room_sql(2, 6, 7)}
+),
+{note_ctes},
+nl_notes AS (
+    SELECT file_id, list_filter(lines, lambda l: NOT regexp_full_match(l, '\\s*') AND len(string_split(l, chr(9))) >= 3)
+           AS notes
+    FROM nl_body
+),
+nl_one AS (
+    SELECT file_id, unnest(notes) AS line, generate_subscripts(notes, 1) AS note_no FROM nl_notes WHERE len(notes) > 0
+),
+named AS (
+    SELECT 'export' AS kind, file_id, path FROM export_files UNION ALL SELECT 'note', file_id, path FROM note_files
+),
+keyed AS (
+    SELECT kind, file_id, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
+           regexp_extract(path, '([^/]*)$', 1) AS name FROM named
+),
+pairs AS (
+    SELECT e.file_id AS export_id, n.file_id AS note_id
+    FROM keyed e JOIN keyed n
+      ON e.kind = 'export' AND n.kind = 'note' AND e.folder = n.folder
+     AND regexp_matches(e.name, '^Results_.*_[0-9]{{12}}\\.txt$', 'i') AND regexp_matches(n.name, '^note_[0-9]{{12}}\\.txt$')
+     AND regexp_extract(e.name, '([0-9]{{12}})\\.[tT][xX][tT]$', 1) = regexp_extract(n.name, '([0-9]{{12}})\\.txt$', 1)
+),
+chamber_notes AS (
+    SELECT row_number() OVER () AS note_id, p.export_id AS session_id, CAST(o.note_no AS INTEGER) AS note_no,
+           string_split(o.line, chr(9))[1] AS date_text, string_split(o.line, chr(9))[2] AS time_text,
+           array_to_string(string_split(o.line, chr(9))[3:], chr(9)) AS comment
+    FROM nl_one o JOIN pairs p ON o.file_id = p.note_id
+),
+chamber_samples AS (
+    SELECT row_number() OVER () AS sample_id, file_id AS session_id, room, line_no, ts,
+           {sets[1]} AS s1, {sets[2]} AS s2
+    FROM landed
+),
+session_meta AS (
+    SELECT file_id AS session_id, room, vals[list_position(keys, 'Subject ID')] AS subject_id FROM h
+)"""
+    cohort = COHORT_CTES.lstrip()
+    assert cohort.startswith("WITH ")
+    measures = ", ".join(_ALL_MEASURES)
+    return (EXPORT_CHECKS_CTES + shadow + ",\n" + cohort[len("WITH "):]
+            + f"SELECT session_id AS file_id, room, line_no, subject_code, ts, relative_time_min, {measures}, protocol"
+            + " FROM cohort")
+
+
+PREPROCESS_PAIRED_FILES_SQL = _paired_files_sql()
