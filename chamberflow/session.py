@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -43,16 +44,17 @@ _LOCAL_DIRS: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The folder that all executors share, named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session), one fresh folder under the system
-    temporary directory is made per application and used as the checkpoint folder, so
-    later calls agree.
+    Without the setting, a local session gets one fresh temporary folder for each application;
+    on a cluster that would be a different disk on every machine, so it is an error there.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured
+    if not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     app = sc.applicationId
     if app not in _LOCAL_DIRS:
         _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="chamberflow-ckpt-")
