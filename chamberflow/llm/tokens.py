@@ -11,7 +11,7 @@ import numpy as np
 #: Id that ends each document.
 END_ID = 2
 #: Words, and runs of lower-case letters, that a worker remembers before it starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 _PROBE = "It's a Tést,  of WORDS!!! and 12.5 %%% (Größe)\nœuvre\tñandú&&& end."
 
@@ -69,8 +69,8 @@ class TextEncoder:
         if known is None:
             if len(self._letters) > REMEMBERED:
                 self._letters.clear()
-            found = self._tokenizer.model.tokenize(letters.translate(self._bytes))
-            known = self._letters[letters] = np.array([t.id for t in found], dtype="<u4").tobytes()
+            found = self._tokenizer.model.tokenize(letters if letters.isascii() else letters.translate(self._bytes))
+            known = self._letters[letters] = b"".join([t.id.to_bytes(4, "little") for t in found])
         if not marks:
             return known
         if marks not in self._words:
