@@ -224,10 +224,10 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     rows = stored(sketches.select("doc_id", "text_key", "node", "set_id").join(sets, "set_id", "left")
                   .select("doc_id", "text_key", "node", F.coalesce("root", "node").alias("root"),
                           F.coalesce("links", F.lit(0)).alias("links")), "classes")
-    first = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    stays = (rows.join(first, "root").where("doc_id <=> class_id").groupBy("root").agg(F.min("node").alias("stays")))
-    return (rows.join(first, "root").join(stays, "root")
-            .select("doc_id", "text_key", "class_id", "links", (F.col("node") == F.col("stays")).alias("stays")))
+    first = rows.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first"))
+    return (rows.join(first, "root")
+            .select("doc_id", "text_key", F.col("first.doc_id").alias("class_id"), "links",
+                    (F.col("node") == F.col("first.node")).alias("stays")))
 
 
 def one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
