@@ -16,7 +16,7 @@ EXIT_WORDS = ("ud", "exit", "out")
 INLINE_TIME_PATTERN = r"([0-9]|0[0-9]|1[0-9]|2[0-3]):([0-5][0-9])"
 
 # A comment that is only a clock reading: HH:MM or HH:MM:SS.
-CLOCK_READING_PATTERN = r"^([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
+CLOCK_READING_PATTERN = r"^([0-9]{2}):([0-9]{2})(:([0-9]{2}))?\z"
 
 
 def parse_date_time(date_text: Column | str, time_text: Column | str) -> Column:
@@ -27,7 +27,7 @@ def parse_date_time(date_text: Column | str, time_text: Column | str) -> Column:
     date = F.try_to_date(F.col(date_text) if isinstance(date_text, str) else date_text,
                          "MM/dd/yy")
     time = F.col(time_text) if isinstance(time_text, str) else time_text
-    pattern = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+    pattern = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
     ok = time.rlike(pattern)
 
     def part(i: int) -> Column:
@@ -39,8 +39,8 @@ def parse_date_time(date_text: Column | str, time_text: Column | str) -> Column:
 def at_clock_time(day: Column, hours: Column, minutes: Column, seconds: Column) -> Column:
     """The timestamp at a clock time on the date of ``day`` (a date or timestamp);
     NULL for an impossible time."""
-    return F.try_make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day), hours, minutes, seconds.cast("decimal(16,6)"))
+    return F.when(seconds < 60, F.try_make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day), hours, minutes, seconds.cast("decimal(16,6)")))
 
 
 def route_rooms(comment: Column | str) -> Column:
@@ -107,13 +107,9 @@ DEFAULT_RULES = (
     KeywordRule(6, "ree_start", (_START, ("ree", "bee", "bmr", "rmr", "rer")), 4),
 )
 
-MAX_RULES = 10_000
-
 
 def rules_from_rows(rows: Sequence) -> tuple[KeywordRule, ...]:
     """Rules from rows of a ``(rule_no, name, groups, value)`` table."""
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"{len(rows)} keyword rules exceed the limit of {MAX_RULES}")
     rules = [KeywordRule(int(r["rule_no"]), r["name"],
                          tuple(tuple(k for k in g if k is not None) for g in (r["groups"] or [])),
                          int(r["value"])) for r in rows]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import sys
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import Column
@@ -21,7 +22,7 @@ from pyspark.sql.functions import pandas_udf
 # installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EPS = 1e-15
+_EPS = 1e-14
 _TINY = 1e-300
 
 
@@ -30,7 +31,7 @@ def _beta_fraction(a: float, b: float, x: float) -> float:
     c, d = 1.0, 1.0 - qab * x / qap
     d = 1.0 / (d if abs(d) > _TINY else _TINY)
     h = d
-    for m in range(1, 500):
+    for m in count(1):
         m2 = 2 * m
         aa = m * (b - m) * x / ((qam + m2) * (a + m2))
         d = 1.0 + aa * d
@@ -45,7 +46,7 @@ def _beta_fraction(a: float, b: float, x: float) -> float:
         c = c if abs(c) > _TINY else _TINY
         step = d * c
         h *= step
-        if abs(step - 1.0) < _EPS:
+        if not abs(step - 1.0) >= _EPS:  # converged, or not a number
             break
     return h
 

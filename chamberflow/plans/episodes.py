@@ -104,10 +104,8 @@ def episode_status(series: DataFrame, protocol: int | str = MEAL, nth: int = 1)
     extraction reports the series it cannot slice here instead of failing."""
     protocol = protocol_code(protocol)
     runs = R.run_table(labelled(series))
-    hits = runs.where((F.col("protocol") == protocol) & (F.col("occurrence") == nth)).select(*KEY).distinct()
-    return (labelled(series).select(*KEY).distinct()
-            .join(hits.withColumn("has_occurrence", F.lit(True)), KEY, "left")
-            .select(*KEY, F.coalesce("has_occurrence", F.lit(False)).alias("has_occurrence")))
+    hit = (F.col("protocol") == protocol) & (F.col("occurrence") == nth)
+    return runs.groupBy(*KEY).agg(F.max(F.coalesce(hit, F.lit(False))).alias("has_occurrence"))
 
 
 def compare_meal_responses(series: DataFrame, measure: str = "ee_kcal_min", protocol: int | str = MEAL,

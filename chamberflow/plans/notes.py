@@ -116,7 +116,7 @@ def load_rules(spark: SparkSession, rules: DataFrame | Sequence[N.KeywordRule] |
     if rules is None:
         return N.DEFAULT_RULES
     if isinstance(rules, DataFrame):
-        return N.rules_from_rows(rules.limit(N.MAX_RULES + 1).collect())
+        return N.rules_from_rows(rules.collect())
     return tuple(rules)
 
 

@@ -87,7 +87,9 @@ def series_info(meta: DataFrame | None, notes: DataFrame | None, codes: DataFram
     elif meta is not None:
         parts.append(subject_codes(meta, opts.code).select(*KEY, "subject_code"))
     if notes is not None:
-        parts.append(notes_plan.occupancy_with_drift(notes).withColumn("has_notes", F.lit(True)))
+        rooms = F.explode(F.array(F.lit(1), F.lit(2))).alias("room")
+        noted = notes.select("session_id").distinct().select("session_id", rooms, F.lit(True).alias("has_notes"))
+        parts.append(noted.join(notes_plan.occupancy_with_drift(notes), KEY, "left"))
     if not parts:
         raise ValueError("need session headers or notes")
     info = parts[0]
@@ -97,10 +99,6 @@ def series_info(meta: DataFrame | None, notes: DataFrame | None, codes: DataFram
                  ("drift_s", "bigint"), ("has_notes", "boolean")):
         if c not in info.columns:
             info = info.withColumn(c, F.lit(None).cast(t))
-    if opts.start is not None:
-        info = info.withColumn("start_ts", F.lit(opts.start).cast("timestamp_ntz"))
-    if opts.end is not None:
-        info = info.withColumn("end_ts", F.lit(opts.end).cast("timestamp_ntz"))
     return info
 
 
@@ -164,7 +162,9 @@ def preprocess(samples: DataFrame, meta: DataFrame | None, notes: DataFrame | No
         "sample_id", *KEY, "line_no", "ts", "s1", "s2", "_kind", *spread,
         F.last("_ev_protocol", ignorenulls=True).over(running).alias("_label"),
         F.coalesce(F.lag("sample_id").over(ordered) == F.col("sample_id"), F.lit(False)).alias("_copy"))
-    kept = carried.where(is_row & ~F.col("_copy") & in_bounds(F.col("ts"), F.col("start_ts"), F.col("end_ts")))
+    start, end = (F.col(c) if given is None else F.lit(given).cast("timestamp_ntz")
+                  for c, given in (("start_ts", opts.start), ("end_ts", opts.end)))
+    kept = carried.where(is_row & ~F.col("_copy") & in_bounds(F.col("ts"), start, end))
     first_ts = F.min("ts").over(whole)
     protocol = F.when(F.col("has_notes"), F.coalesce(F.col("_label"), F.lit(0))).cast("int").alias("protocol")
     values = M.combined_measures(opts.method) if opts.combine else M.flat_sets()

@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from chamberflow.functions import measures as M
+from chamberflow.plans.glucose import glucose_study_job
 from chamberflow.plans.preprocess import distinct_samples, strip_ws
+from chamberflow.plans.temperature import temperature_study_job
 from chamberflow.schema import COMPARED_MEASURES, MEASURES
 from chamberflow.sources.tables import read_table
 
@@ -80,8 +82,8 @@ def plausible(rer: Column) -> Column:
 
 
 def plausible_range(samples: DataFrame) -> DataFrame:
-    rer = combined_rer()
-    return distinct_samples(samples).select("sample_id", rer.alias("rer"), plausible(rer).alias("plausible"))
+    ratios = samples.select("sample_id", *KEY, combined_rer().alias("rer"))
+    return distinct_samples(ratios).select("sample_id", "rer", plausible(F.col("rer")).alias("plausible"))
 
 
 def combine_sets(samples: DataFrame, methods: Sequence[str] = ("mean", "min", "max", "s1", "s2")) -> DataFrame:
@@ -202,3 +204,13 @@ def discrepant_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_quality_report(_samples(spark, data_dir))
+
+
+def wearable_plausible_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every glucose and core-temperature reading, flagged when it lies outside its plausible band."""
+    parts = ((glucose_study_job(spark, data_dir), "glucose", "reading_id", "glucose", GLUCOSE_BAND),
+             (temperature_study_job(spark, data_dir), "temperature", "point_id", "temp_c", TEMPERATURE_BAND))
+    glucose, temperature = (df.select(F.lit(signal).alias("signal"), F.col(key).alias("point_id"), F.col(value).alias("value"),
+                                      in_band(F.col(value), *band).alias("plausible"))
+                            for df, signal, key, value, band in parts)
+    return glucose.unionByName(temperature)

@@ -1,12 +1,13 @@
 """Incremental refresh of the written series table with Structured Streaming.
 
-Landed sample batches (Parquet files in the chamber sample shape) arrive in a landing
-folder: new sessions, late sessions, or whole re-exports of sessions already written. A
-file stream over that folder hands each micro-batch to ``foreachBatch``, which
-preprocesses the sessions the batch touches (with their headers and notes) and replaces
-those sessions' folders in the series table by dynamic partition overwrite. The stream's
-checkpoint records which files were consumed, so a stopped job resumes where it stopped
-and a batch that was cut short is redone whole: the overwrite of a session is idempotent.
+Landed sample files arrive in a landing folder: new sessions, late parts of a session, or re-exports of
+sessions already written. A re-export lies in a folder ``delivery=<number>`` with a higher number than
+before; the files of one delivery add up. A file stream over the folder tells which sessions each
+micro-batch touches. Those are rebuilt from everything landed of their newest delivery, so it does not
+matter how a session's files are spread over batches, and replace their earlier copies.
+
+The stream's checkpoint records which files were consumed. A batch that was cut short is redone whole,
+and its sessions are listed only once they are complete.
 """
 
 from __future__ import annotations
@@ -16,29 +17,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from chamberflow.functions.notes import KeywordRule
-from chamberflow.plans.preprocess import PreprocessOptions, distinct_samples, preprocess
+from chamberflow.plans.preprocess import PreprocessOptions, preprocess
 from chamberflow.sinks.series import read_series, write_series
 
 
-def refresh_batch(batch: DataFrame, meta: DataFrame, notes: DataFrame, rules: Sequence[KeywordRule],
-                  out_path: str, opts: PreprocessOptions = PreprocessOptions()) -> None:
-    """Preprocess the sessions in ``batch`` and replace them in the table at ``out_path``.
-
-    A batch carries the whole delivery of every session it names, so the session's rows
-    are rebuilt from the batch alone; headers and notes are cut to those sessions by a
-    semi join, never collected.
-    """
-    sessions = batch.select("session_id").distinct()
-    m = meta.join(sessions, "session_id", "left_semi")
-    n = notes.join(sessions, "session_id", "left_semi")
-    write_series(preprocess(distinct_samples(batch), m, n, rules, opts), out_path)
+def newest_delivery(spark: SparkSession, landing_path: str, sample_schema, sessions: DataFrame) -> DataFrame:
+    """All landed samples of ``sessions``, each session from its newest delivery."""
+    number = F.regexp_extract("_metadata.file_path", r"/delivery=([0-9]+)/", 1).try_cast("bigint")
+    landed = (spark.read.schema(sample_schema).option("recursiveFileLookup", "true").parquet(landing_path)
+              .withColumn("_delivery", F.coalesce(number, F.lit(-1))).join(sessions, "session_id", "left_semi"))
+    newest = landed.groupBy("session_id").agg(F.max("_delivery").alias("_delivery"))
+    return landed.join(newest, ["session_id", "_delivery"], "left_semi").drop("_delivery")
 
 
-def start_refresh(spark: SparkSession, landing_path: str, sample_schema, meta: DataFrame, notes: DataFrame,
-                  rules: Sequence[KeywordRule], out_path: str, checkpoint_path: str,
-                  available_now: bool = True, max_files_per_trigger: int | None = None):
+def start_refresh(spark: SparkSession, landing_path: str, sample_schema, meta_path: str, notes_path: str,
+                  rules: Sequence[KeywordRule], out_path: str, checkpoint_path: str, available_now: bool = True,
+                  max_files_per_trigger: int | None = None, opts: PreprocessOptions = PreprocessOptions()):
     """Start the refresh stream; returns the ``StreamingQuery``.
 
+    Headers and notes are read anew for every batch, so they may land while the stream runs.
     ``available_now`` processes everything landed so far and stops (a scheduled job);
     otherwise the stream keeps running and picks up new files as they land.
     """
@@ -48,21 +45,20 @@ def start_refresh(spark: SparkSession, landing_path: str, sample_schema, meta: D
     stream = reader.parquet(landing_path)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(batch, meta, notes, rules, out_path)
+        session = batch.sparkSession
+        touched = batch.select("session_id").distinct()
+        samples = newest_delivery(session, landing_path, sample_schema, touched)
+        meta, notes = (session.read.parquet(p).join(touched, "session_id", "left_semi") for p in (meta_path, notes_path))
+        write_series(preprocess(samples, meta, notes, rules, opts), out_path, sessions=touched)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def refresh(spark: SparkSession, landing_path: str, sample_schema, meta: DataFrame, notes: DataFrame,
-            rules: Sequence[KeywordRule], out_path: str, checkpoint_path: str) -> DataFrame:
+def refresh(spark: SparkSession, landing_path: str, sample_schema, meta_path: str, notes_path: str,
+            rules: Sequence[KeywordRule], out_path: str, checkpoint_path: str, **options) -> DataFrame:
     """Run one catch-up refresh to completion and return the series table."""
-    q = start_refresh(spark, landing_path, sample_schema, meta, notes, rules, out_path, checkpoint_path)
-    q.awaitTermination()
+    start_refresh(spark, landing_path, sample_schema, meta_path, notes_path, rules, out_path, checkpoint_path,
+                  **options).awaitTermination()
     return read_series(spark, out_path)
-
-
-def session_versions(batch: DataFrame) -> DataFrame:
-    """Sessions in a batch with their row counts, for logging what a refresh replaced."""
-    return batch.groupBy("session_id").agg(F.count(F.lit(1)).alias("n_rows"))
