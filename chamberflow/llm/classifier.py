@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chamberflow.llm.rows import only
 from chamberflow.llm.statistics import FEATURES, document_statistics, labelled
-from chamberflow.sources.tables import read_table
+from chamberflow.llm.storage import read_table
 
 WAVES = 160
 #: Width of the kernel in standard deviations of the statistics, and the ridge penalty a row.

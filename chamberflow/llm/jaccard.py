@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 
 from chamberflow.llm.components import connected
 from chamberflow.llm.rows import only, text_key
-from chamberflow.llm.storage import stored
+from chamberflow.llm.storage import read_table, stored
 from chamberflow.llm.tokens import mix, shingle_hashes
-from chamberflow.sources.tables import read_table
 
 THRESHOLD = 0.8
 WORDS = 5

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chamberflow.llm.boosting import BoostedTrees
 from chamberflow.llm.dom import HIDDEN, Element, features, joined_text, read_page
 from chamberflow.llm.layouts import labelled_pages
-from chamberflow.sources.tables import read_table
+from chamberflow.llm.storage import read_table
 
 #: Pages that the trees are fitted on.
 LEARNED = 1200

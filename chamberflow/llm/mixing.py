@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chamberflow.llm.rows import only, text_key
-from chamberflow.llm.storage import stored
+from chamberflow.llm.storage import read_table, stored
 from chamberflow.llm.tokens import word_hashes
-from chamberflow.sources.tables import read_table
 
 MARGINS = ("source", "lang", "topic")
 #: Without targets, a margin's shares are its token shares to this power: large ones shrink, small ones grow.

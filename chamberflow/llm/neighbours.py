@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chamberflow.llm.storage import stored
-from chamberflow.sources.tables import read_table
+from chamberflow.llm.storage import read_table, stored
 
 #: Centroids of each half; vectors that they are fitted on, about.
 CENTROIDS, SAMPLE = 32, 20_000

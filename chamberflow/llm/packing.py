@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chamberflow.llm.storage import stored
+from chamberflow.llm.storage import read_table, stored
 from chamberflow.llm.tokens import END_ID, encoder, tokenizer_spec
-from chamberflow.sources.tables import read_table
 
 CAPACITY = 4096
 #: Number of classes; ends shorter than capacity / CLASSES tokens have no class.

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chamberflow.llm.rows import text_key
-from chamberflow.llm.storage import stored
-from chamberflow.sources.tables import read_table
+from chamberflow.llm.storage import read_table, stored
 
 SHARDS = 40
 #: Bytes that a document takes besides its text.

@@ -2,12 +2,39 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+import chamberflow
 from chamberflow.session import shared_dir
+from chamberflow.sources import tables
+
+_SENT: set[str] = set()
+
+
+def send_code(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once for each application, so that executors need no copy."""
+    context, package = spark.sparkContext, Path(chamberflow.__file__).parent
+    if context.applicationId in _SENT or not package.is_dir():
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="chamberflow-code-"), "chamberflow.zip")
+    with zipfile.ZipFile(archive, "w") as file:
+        for source in sorted(package.rglob("*.py")):
+            file.write(source, source.relative_to(package.parent))
+    context.addPyFile(archive)
+    _SENT.add(context.applicationId)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed table, for jobs that run this package's code on the workers."""
+    send_code(spark)
+    return tables.read_table(spark, data_dir, name)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -27,9 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chamberflow.llm.storage import FileWriter, new_folder, read_chunks, read_ranges, stored
+from chamberflow.llm.storage import FileWriter, new_folder, read_chunks, read_ranges, read_table, stored
 from chamberflow.llm.tokens import END_ID, encoder, tokenizer_spec
-from chamberflow.sources.tables import read_table
 
 #: Ids after which a block ends, and states of a full block.
 BLOCK_IDS, LANES = 1 << 19, 1024

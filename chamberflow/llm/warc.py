@@ -16,8 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chamberflow.llm.storage import FileWriter, new_folder, read_chunks, read_ranges, stored
-from chamberflow.sources.tables import read_table
+from chamberflow.llm.storage import FileWriter, new_folder, read_chunks, read_ranges, read_table, stored
 
 #: Payloads of fewer bytes are stored again rather than referred to.
 LEAST_SHARED = 1000

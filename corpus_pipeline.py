@@ -13,8 +13,7 @@ from chamberflow.llm.jaccard import one_of_each
 from chamberflow.llm.mixing import mixed_documents
 from chamberflow.llm.packing import pack_documents
 from chamberflow.llm.rules import passing_documents
-from chamberflow.llm.storage import stored
-from chamberflow.sources.tables import read_table
+from chamberflow.llm.storage import read_table, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
