@@ -10,9 +10,9 @@ grows with the cohort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from chamberflow.functions import stats
+from chamberflow.functions import measures as M, stats
 from chamberflow.functions.protocols import protocol_code
 from chamberflow.operators import runs as R
 from chamberflow.plans.preprocess import preprocess_cohort
@@ -22,6 +22,7 @@ from chamberflow.sources.tables import read_table
 KEY = ["session_id", "room"]
 ORDER = ["ts", "line_no"]
 MEAL = 2
+DAY_MIN = 1440
 
 # '{subject}_v{visit}_treat{treat}_' at the start of an export file name.
 SOURCE_FILE_PATTERN = r"^(.+?)_v([0-9]+)_treat([0-9]+)_"
@@ -151,6 +152,27 @@ def energy_by_activity(series: DataFrame) -> DataFrame:
                     "minutes", "mean_ee_kcal_min", "mean_rer"))
 
 
+def daily_energy_expenditure(series: DataFrame) -> DataFrame:
+    """Per stay, the energy spent and its rate for 24 hours: overall, asleep and at rest.
+
+    A sample stands for the time until the next one of its series, the last for none; samples
+    without an energy value count neither energy nor time. A rate is NULL where no time counts.
+    """
+    width = M.minutes_between(F.col("ts"), F.lead("ts").over(Window.partitionBy(*KEY).orderBy(*ORDER)))
+    timed = series.select(*KEY, "subject_code", "protocol", "ee_kcal_min",
+                          F.when(F.col("ee_kcal_min").isNotNull(), F.coalesce(width, F.lit(0.0))).alias("_min"))
+    kcal = F.col("ee_kcal_min") * F.col("_min")
+
+    def per_day(rows: Column) -> Column:
+        return F.try_divide(DAY_MIN * F.sum(F.when(rows, kcal)), F.sum(F.when(rows, F.col("_min"))))
+
+    return timed.groupBy(*KEY).agg(
+        F.max("subject_code").alias("subject_code"), F.coalesce(F.sum("_min"), F.lit(0.0)).alias("minutes"),
+        F.coalesce(F.sum(kcal), F.lit(0.0)).alias("total_kcal"), per_day(F.lit(True)).alias("kcal_per_day"),
+        per_day(F.col("protocol") == protocol_code("sleep")).alias("sleep_kcal_per_day"),
+        per_day(F.col("protocol") == protocol_code("ree")).alias("rest_kcal_per_day"))
+
+
 def visit_keys(meta: DataFrame) -> DataFrame:
     """Per session and room, subject (trimmed, upper case), visit and treatment from the
     export file name; rooms whose name lacks the pattern get no row."""
@@ -218,6 +240,10 @@ def subject_visit_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return subject_visit_summary(preprocess_cohort(spark, data_dir), read_table(spark, data_dir, "session_meta"))
 
 
+def daily_energy_expenditure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_energy_expenditure(preprocess_cohort(spark, data_dir))
+
+
 def episode_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return episode_status(preprocess_cohort(spark, data_dir))
 

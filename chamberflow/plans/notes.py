@@ -83,31 +83,25 @@ def occupancy_with_drift(notes: DataFrame, head: int = 3, tail: int = 2,
     (NULL without a drift note), found in the same per-session pass over the notes."""
     ordered = Window.partitionBy("session_id").orderBy("note_no")
     series = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cn = (with_session_drift(complete_notes(notes))
-          .withColumn("pos", F.row_number().over(ordered))
-          .withColumn("n_notes", F.count(F.lit(1)).over(series)))
-    edges = cn.groupBy("session_id").agg(
-        F.collect_set(F.when(F.col("pos") <= head, F.col("ts"))).alias("head_ts"),
-        F.collect_set(F.when(F.col("pos") > F.col("n_notes") - tail, F.col("ts"))).alias("tail_ts"),
-        F.max("drift_s").alias("drift_s"))
-    routed = (cn.drop("drift_s", "drift_note_no").join(edges.drop("drift_s"), "session_id")
-              .withColumn("room", F.explode(N.route_rooms("comment")))
-              .withColumn("is_entry", N.contains_any(F.col("comment"), entry_words))
-              .withColumn("is_exit", N.contains_any(F.col("comment"), exit_words))
-              .withColumn("in_head", F.array_contains("head_ts", F.col("ts")))
-              .withColumn("in_tail", F.array_contains("tail_ts", F.col("ts"))))
-    room_w = Window.partitionBy("session_id", "room")
-    start_no = F.min(F.when(F.col("is_entry") & F.col("in_head"), F.col("note_no"))).over(room_w)
-    routed = routed.withColumn("start_no", start_no)
-    exit_ok = (F.col("is_exit") & F.col("in_tail")
+    placed = (with_session_drift(complete_notes(notes))
+              .withColumn("pos", F.row_number().over(ordered))
+              .withColumn("n_notes", F.count(F.lit(1)).over(series)))
+    # Every note stands in both rooms and counts where it is addressed to, so that a session
+    # whose notes all concern one room still has a row for the other.
+    both = (placed
+            .withColumn("head_ts", F.collect_set(F.when(F.col("pos") <= head, F.col("ts"))).over(series))
+            .withColumn("tail_ts", F.collect_set(F.when(F.col("pos") > F.col("n_notes") - tail, F.col("ts"))).over(series))
+            .withColumn("room", F.explode(F.array(F.lit(1), F.lit(2)))))
+    here = F.array_contains(N.route_rooms("comment"), F.col("room"))
+    marked = (both.withColumn("is_entry", here & N.contains_any(F.col("comment"), entry_words))
+              .withColumn("is_exit", here & N.contains_any(F.col("comment"), exit_words))
+              .withColumn("enters", F.when(F.col("is_entry") & F.array_contains("head_ts", F.col("ts")), F.col("note_no")))
+              .withColumn("start_no", F.min("enters").over(Window.partitionBy("session_id", "room"))))
+    exit_ok = (F.col("is_exit") & F.array_contains("tail_ts", F.col("ts"))
                & ~(F.col("is_entry") & (F.col("start_no").isNull() | (F.col("note_no") <= F.col("start_no")))))
-    found = routed.groupBy("session_id", "room").agg(
-        F.min_by(F.col("ts"), F.when(F.col("is_entry") & F.col("in_head"), F.col("note_no"))).alias("start_ts"),
-        F.min_by(F.col("ts"), F.when(exit_ok, F.col("note_no"))).alias("end_ts"))
-    rooms = (edges.select("session_id", "drift_s")
-             .withColumn("room", F.explode(F.array(F.lit(1), F.lit(2)))))
-    return rooms.join(found, ["session_id", "room"], "left").select(
-        "session_id", "room", "start_ts", "end_ts", "drift_s")
+    return marked.groupBy("session_id", "room").agg(
+        F.min_by("ts", "enters").alias("start_ts"),
+        F.min_by(F.col("ts"), F.when(exit_ok, F.col("note_no"))).alias("end_ts"), F.max("drift_s").alias("drift_s"))
 
 
 def load_rules(spark: SparkSession, rules: DataFrame | Sequence[N.KeywordRule] | None):
@@ -161,6 +155,21 @@ def protocol_events(notes: DataFrame, rules: Sequence[N.KeywordRule], regex: boo
     return events_with_drift(notes, rules, regex).drop("drift_s")
 
 
+def uncovered_notes(notes: DataFrame, rules: Sequence[N.KeywordRule], regex: bool = False) -> DataFrame:
+    """Note texts on which no rule fires, with the notes and sessions that hold them.
+
+    Texts are compared in lower case without outer white space. The clock reading that opens
+    a session is no text to classify. Notes are counted per session first, so a text that
+    staff write everywhere is not gathered in one task.
+    """
+    cn = with_session_drift(complete_notes(notes))
+    missed = cn.where((F.col("drift_note_no").isNull() | (F.col("note_no") != F.col("drift_note_no")))
+                      & N.classify(F.col("comment"), rules, regex).isNull())
+    text = F.lower(F.regexp_replace("comment", r"^\s+|\s+$", ""))
+    return (missed.groupBy(text.alias("text"), "session_id").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("text").agg(F.sum("n").alias("n_notes"), F.count(F.lit(1)).alias("n_sessions")))
+
+
 def event_timeline(events: DataFrame) -> DataFrame:
     """Events numbered per room by effective time; ``out_of_order`` marks an event whose
     note came before a note of an earlier event."""
@@ -209,3 +218,8 @@ def event_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_notes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_notes(read_table(spark, data_dir, "chamber_notes"))
+
+
+def uncovered_notes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    rules = load_rules(spark, read_table(spark, data_dir, "keyword_rules"))
+    return uncovered_notes(read_table(spark, data_dir, "chamber_notes"), rules)

@@ -77,26 +77,23 @@ class PreprocessOptions:
     regex_rules: bool = False
 
 
-def series_info(meta: DataFrame | None, notes: DataFrame | None, codes: DataFrame | None = None,
-                opts: PreprocessOptions = PreprocessOptions()) -> DataFrame:
+def series_info(meta: DataFrame | None, notes: DataFrame | None,
+                opts: PreprocessOptions = PreprocessOptions()) -> DataFrame | None:
     """One row per series that has a header or notes: subject code, bounds, drift and
-    whether the session has notes."""
+    whether the session has notes. None without headers and notes."""
     parts = []
-    if codes is not None:
-        parts.append(codes.select(*KEY, "subject_code"))
-    elif meta is not None:
+    if meta is not None:
         parts.append(subject_codes(meta, opts.code).select(*KEY, "subject_code"))
     if notes is not None:
         rooms = F.explode(F.array(F.lit(1), F.lit(2))).alias("room")
         noted = notes.select("session_id").distinct().select("session_id", rooms, F.lit(True).alias("has_notes"))
         parts.append(noted.join(notes_plan.occupancy_with_drift(notes), KEY, "left"))
     if not parts:
-        raise ValueError("need session headers or notes")
+        return None
     info = parts[0]
     for p in parts[1:]:
         info = info.join(p, KEY, "full")
-    for c, t in (("subject_code", "string"), ("start_ts", "timestamp_ntz"), ("end_ts", "timestamp_ntz"),
-                 ("drift_s", "bigint"), ("has_notes", "boolean")):
+    for c, t in INFO_COLUMNS.items():
         if c not in info.columns:
             info = info.withColumn(c, F.lit(None).cast(t))
     return info
@@ -112,17 +109,25 @@ KIND_EVENT = 0
 KIND_ROW = 1
 
 # Per-series columns carried from the series' info row to each of its samples.
-INFO_COLUMNS = ("subject_code", "start_ts", "end_ts", "drift_s", "has_notes")
+INFO_COLUMNS = {"subject_code": "string", "start_ts": "timestamp_ntz", "end_ts": "timestamp_ntz",
+                "drift_s": "bigint", "has_notes": "boolean"}
+
+# What samples may state themselves for their whole series.
+OWN_COLUMNS = ("subject_code", "given_start", "given_end")
 
 
 def preprocess(samples: DataFrame, meta: DataFrame | None, notes: DataFrame | None,
                rules: Sequence[KeywordRule], opts: PreprocessOptions = PreprocessOptions(),
-               codes: DataFrame | None = None) -> DataFrame:
+               keep: Sequence[str] = ()) -> DataFrame:
     """Samples ``(sample_id, session_id, room, line_no, ts, s1, s2)`` to labelled series.
 
     Steps, in order: cut to occupancy on the instrument clock, relative time, combine,
     drift, label. Columns as in ``COMBINED_COLUMNS`` (or set-prefixed when not combining).
 
+    Samples that bring their own ``subject_code``, ``given_start`` or ``given_end`` (the same
+    for a whole series) use these before what headers and notes say. ``keep`` names further
+    columns of the samples to return.
+
     The samples are shuffled once. Samples, protocol events and one info row per series
     (subject code, bounds, drift) are unioned and partitioned by ``(session_id, room)``;
     within a series, windows spread the info row to every sample, drop delivered copies,
@@ -133,10 +138,13 @@ def preprocess(samples: DataFrame, meta: DataFrame | None, notes: DataFrame | No
     """
     if opts.combine:
         M.combine(F.lit(1.0), F.lit(1.0), opts.method)
-    info = series_info(meta, notes, codes, opts)
-    rows = samples.select("sample_id", *KEY, "line_no", "ts", "s1", "s2",
-                          F.col("ts").alias("_t"), F.lit(KIND_ROW).alias("_kind"))
-    parts = [rows, info.select(*KEY, *INFO_COLUMNS, F.lit(KIND_INFO).alias("_kind"))]
+    own = {c: f"_own_{c}" for c in OWN_COLUMNS if c in samples.columns}
+    carry = [*own.values(), *keep]
+    rows = samples.select("sample_id", *KEY, "line_no", "ts", "s1", "s2", *[F.col(c).alias(n) for c, n in own.items()],
+                          *keep, F.col("ts").alias("_t"), F.lit(KIND_ROW).alias("_kind"))
+    info = series_info(meta, notes, opts)
+    parts = [rows, info.select(*KEY, *INFO_COLUMNS, F.lit(KIND_INFO).alias("_kind"))] if info is not None else [
+        rows.select("*", *[F.lit(None).cast(t).alias(c) for c, t in INFO_COLUMNS.items()])]
     if notes is not None:
         events = notes_plan.events_with_drift(notes, rules, opts.regex_rules)
         event_t = F.col("event_ts")
@@ -159,18 +167,22 @@ def preprocess(samples: DataFrame, meta: DataFrame | None, notes: DataFrame | No
     is_row = F.col("_kind") == KIND_ROW
     spread = [F.max(F.when(F.col("_kind") == KIND_INFO, F.col(c))).over(series).alias(c) for c in INFO_COLUMNS]
     carried = stream.select(
-        "sample_id", *KEY, "line_no", "ts", "s1", "s2", "_kind", *spread,
+        "sample_id", *KEY, "line_no", "ts", "s1", "s2", "_kind", *carry, *spread,
         F.last("_ev_protocol", ignorenulls=True).over(running).alias("_label"),
         F.coalesce(F.lag("sample_id").over(ordered) == F.col("sample_id"), F.lit(False)).alias("_copy"))
-    start, end = (F.col(c) if given is None else F.lit(given).cast("timestamp_ntz")
-                  for c, given in (("start_ts", opts.start), ("end_ts", opts.end)))
+    def chosen(column: str, found: str) -> Column:
+        return F.coalesce(own[column], found) if column in own else F.col(found)
+
+    start, end = (chosen(column, found) if given is None else F.lit(given).cast("timestamp_ntz")
+                  for column, found, given in (("given_start", "start_ts", opts.start), ("given_end", "end_ts", opts.end)))
     kept = carried.where(is_row & ~F.col("_copy") & in_bounds(F.col("ts"), start, end))
     first_ts = F.min("ts").over(whole)
     protocol = F.when(F.col("has_notes"), F.coalesce(F.col("_label"), F.lit(0))).cast("int").alias("protocol")
     values = M.combined_measures(opts.method) if opts.combine else M.flat_sets()
     out_ts = F.timestamp_add("SECOND", F.coalesce("drift_s", F.lit(0)), F.col("ts"))
-    return kept.select("session_id", "room", "line_no", "subject_code", out_ts.alias("ts"),
-                       M.minutes_between(first_ts, F.col("ts")).alias("relative_time_min"), *values, protocol)
+    return kept.select("session_id", "room", "line_no", chosen("subject_code", "subject_code").alias("subject_code"),
+                       out_ts.alias("ts"), M.minutes_between(first_ts, F.col("ts")).alias("relative_time_min"),
+                       *values, protocol, *keep)
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
@@ -205,14 +217,14 @@ def preprocess_uncombined(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series in the samples: bounds, drift, samples inside and protocol events."""
     samples, _, notes, rules = cohort_inputs(spark, data_dir)
-    bounds = notes_plan.detect_occupancy(notes)
-    drift = notes_plan.clock_drift(notes).select("session_id", "drift_s")
+    bounds = notes_plan.occupancy_with_drift(notes)
     n_events = notes_plan.protocol_events(notes, rules).groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_events"))
     inside = (samples.select("sample_id", *KEY, "ts").join(bounds, KEY, "left")
               .groupBy(*KEY)
               .agg(F.count_distinct(F.when(in_bounds(F.col("ts"), F.col("start_ts"), F.col("end_ts")),
-                                           F.col("sample_id"))).alias("n_samples")))
-    return (inside.join(bounds, KEY, "left").join(drift, "session_id", "left").join(n_events, KEY, "left")
+                                           F.col("sample_id"))).alias("n_samples"),
+                   *[F.max(c).alias(c) for c in ("start_ts", "end_ts", "drift_s")]))
+    return (inside.join(n_events, KEY, "left")
             .select(*KEY, "start_ts", "end_ts", "drift_s", "n_samples",
                     M.minutes_between(F.col("start_ts"), F.col("end_ts")).alias("minutes_inside"),
                     F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events")))

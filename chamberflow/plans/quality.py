@@ -43,20 +43,20 @@ def _unpivot(df: DataFrame, keep: Sequence[str], names: Sequence[str], fields: d
 def series_extent(samples: DataFrame) -> DataFrame:
     """Per series: delivered and distinct rows, time range, ``line_no`` gaps, clock steps
     back and the most frequent normalised subject id."""
-    delivered = samples.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_delivered"))
-    uniq = distinct_samples(samples)
     w = Window.partitionBy(*KEY).orderBy("line_no", "sample_id")
-    stepped = (uniq.withColumn("_gap", F.col("line_no") - F.lag("line_no").over(w) > 1)
+    # Copies lie next to each other, so they open no gap and step nowhere.
+    stepped = (samples.select(*KEY, "line_no", "sample_id", "ts", "subject_id")
+               .withColumn("_new", ~F.coalesce(F.lag("sample_id").over(w) == F.col("sample_id"), F.lit(False)))
+               .withColumn("_gap", F.col("line_no") - F.lag("line_no").over(w) > 1)
                .withColumn("_back", F.col("ts") < F.lag("ts").over(w)))
     subject = F.upper(strip_ws(F.col("subject_id")))
     per_series = stepped.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.lit(1)).alias("n_delivered"), F.count(F.when(F.col("_new"), 1)).alias("n_rows"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.count(F.when(F.col("_gap"), 1)).alias("n_gaps"),
         F.count(F.when(F.col("_back"), 1)).alias("n_backsteps"),
-        F.mode(subject, deterministic=True).alias("subject"))
-    return (per_series.join(delivered, KEY)
-            .select(*KEY, "n_delivered", "n_rows", "first_ts", "last_ts", "n_gaps", "n_backsteps", "subject"))
+        F.mode(F.when(F.col("_new"), subject), deterministic=True).alias("subject"))
+    return per_series.select(*KEY, "n_delivered", "n_rows", "first_ts", "last_ts", "n_gaps", "n_backsteps", "subject")
 
 
 def sample_intervals(samples: DataFrame) -> DataFrame:
@@ -97,6 +97,12 @@ def combine_sets(samples: DataFrame, methods: Sequence[str] = ("mean", "min", "m
     return distinct_samples(samples).select("sample_id", F.inline(per_measure))
 
 
+def _only(samples: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Samples with just these measures in each set, so that the scan reads no others."""
+    return samples.select("sample_id", *KEY, "line_no", "ts", *[
+        F.struct(*[F.col(f"s{s}.{m}") for m in measures]).alias(f"s{s}") for s in (1, 2)])
+
+
 def _delta(name: str) -> Column:
     return M.relative_delta(M.set_value(1, name), M.set_value(2, name))
 
@@ -115,7 +121,7 @@ def discrepancy_summary(samples: DataFrame, threshold_pct: float = DEFAULT_THRES
         d = _delta(name)
         aggs += [F.avg(d).alias(f"mean_{name}"), F.count(d).alias(f"n_{name}"),
                  F.count(F.when(_undefined(name), 1)).alias(f"u_{name}")]
-    wide = distinct_samples(samples).groupBy(*KEY).agg(*aggs)
+    wide = distinct_samples(_only(samples, measures)).groupBy(*KEY).agg(*aggs)
     long = _unpivot(wide, KEY, measures, {"mean_delta": "mean", "n_rows": "n", "n_undefined": "u"})
     limit = threshold_pct / 100
     return long.withColumn("flagged", F.coalesce(F.abs("mean_delta") > limit, F.lit(False)))
@@ -131,7 +137,7 @@ def discrepant_rows(samples: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD
                  M.set_value(2, name).alias("s2"), _delta(name).alias("delta"))
         for name in measures])
     limit = threshold_pct / 100
-    return (distinct_samples(samples)
+    return (distinct_samples(_only(samples, measures))
             .select("sample_id", *KEY, F.row_number().over(w).cast("bigint").alias("row_no"), "s1", "s2")
             .select("sample_id", *KEY, "row_no", F.inline(per_measure))
             .where(F.abs("delta") > limit))
