@@ -1,8 +1,7 @@
 """Spectral jobs on the respiratory exchange ratio of each series: demeaning, the
 discrete Fourier spectrum, its peaks, and band-pass, notch and low-pass rebuilds.
 
-A Fourier transform needs the whole series in order, so this is the one place where a
-series is handed to Python: ``groupBy(session_id, room).applyInPandas`` with numpy's FFT.
+A Fourier transform needs the whole series in order, so there a series is handed to Python: ``groupBy(session_id, room).applyInPandas`` with numpy's FFT.
 A group is one stay of one room (a bounded number of minutes), never a subject or the
 cohort, so group size does not grow with the data. Whether a series qualifies (no missing
 ratio, at least four rows, every step 60 s) is decided with Spark windows first, and only
@@ -30,7 +29,6 @@ KEY = ["session_id", "room"]
 STEP_S = 60
 MIN_ROWS = 4
 
-DEMEAN_SCHEMA = "session_id long, room int, line_no int, t int, x double"
 SPECTRUM_SCHEMA = "session_id long, room int, bin int, freq_cph double, re double, im double, magnitude double"
 PEAKS_SCHEMA = "session_id long, room int, rank int, bin int, freq_cph double, magnitude double"
 FILTERED_SCHEMA = "session_id long, room int, line_no int, y double"
@@ -150,14 +148,6 @@ class SpectralParams:
     cutoff: float = 0.8
 
 
-def _demean_fn(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = _ordered(pdf)
-    out = _key_frame(pdf, len(pdf))
-    out.update(line_no=pdf["line_no"].to_numpy(dtype="int32"), t=np.arange(len(pdf), dtype="int32"),
-               x=_demeaned(pdf))
-    return pd.DataFrame(out)
-
-
 def _spectrum_fn(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = _ordered(pdf)
     spec, half, freq = _half_spectrum(_demeaned(pdf))
@@ -228,7 +218,11 @@ def _per_series(series: DataFrame, fn, schema: str, value: str = "rer") -> DataF
 
 
 def demean(series: DataFrame, value: str = "rer") -> DataFrame:
-    return _per_series(series, _demean_fn, DEMEAN_SCHEMA, value)
+    """Each qualifying sample's position ``t`` in its series and its distance ``x`` from the series mean."""
+    series_window = Window.partitionBy(*KEY)
+    t = F.row_number().over(series_window.orderBy("ts", "line_no")) - 1
+    return qualifying(series, value).select(*KEY, "line_no", t.alias("t"),
+                                            (F.col("value") - F.avg("value").over(series_window)).alias("x"))
 
 
 def spectrum(series: DataFrame, value: str = "rer") -> DataFrame:
