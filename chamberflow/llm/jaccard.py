@@ -14,6 +14,7 @@ most of them, and the rest is compared exactly.
 from __future__ import annotations
 
 import hashlib
+from functools import cache
 from itertools import groupby
 from math import comb
 
@@ -30,8 +31,11 @@ from chamberflow.llm.tokens import mix, shingle_hashes
 
 THRESHOLD = 0.8
 WORDS = 5
-#: Two texts at the threshold miss each other in all bands in 3 of a million cases.
-BANDS, ROWS = 24, 4
+#: Two texts at the threshold miss each other in all bands in 5 of a million cases. Texts that have a tenth in
+#: common meet in 4 of 100,000, so that groups of candidates don't grow together in a large corpus.
+BANDS, ROWS = 40, 6
+#: Values of two signatures that are compared at a time.
+SLICE = 24
 #: Posterior probability below which a candidate is dropped.
 TOLERANCE = 1e-6
 #: Most texts and shingles of a block.
@@ -49,8 +53,8 @@ def signature_of(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each of the hash functions over a set of shingle hashes."""
     low = np.full(BANDS * ROWS, 0xFFFFFFFF, dtype=np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    for i in range(0, len(short), 2048):
-        values = short[i:i + 2048, None] * _FACTORS + _SUMMANDS
+    for i in range(0, len(short), 1024):
+        values = short[i:i + 1024, None] * _FACTORS + _SUMMANDS
         values ^= values >> np.uint32(15)
         values *= np.uint32(0x2C1B3C6D)
         np.minimum(low, values.min(axis=0), out=low)
@@ -74,7 +78,7 @@ def _sketches(batches):
             if len(shingles):
                 signature = signature_of(shingles)
                 row[3] = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-                row[5:] = signature.tobytes(), band_keys(signature)
+                row[5:] = signature.astype(np.uint16).tobytes(), band_keys(signature)  # low halves do to compare
             rows.append(row)
             node += 1
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.list_(pa.int64()))
@@ -82,6 +86,7 @@ def _sketches(batches):
         yield pa.RecordBatch.from_arrays([pa.array(c, type=k) for c, k in zip(zip(*rows), kinds)], names=names)
 
 
+@cache
 def fewest_matches(compared: int, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> int:
     """The fewest equal values among ``compared`` with which a pair stays a candidate.
 
@@ -100,17 +105,17 @@ def similar_pairs(left: list, right: list, same: bool, threshold: float = THRESH
     """Positions (i, j) of the similar pairs of two lists of (signature, shingle hashes)."""
     a, b = (np.stack([s for s, _ in x]) for x in (left, right))
     equal = np.zeros((len(a), len(b)), dtype=np.uint8)
-    for c in range(BANDS):
+    for c in range(SLICE):
         equal += a[:, c, None] == b[None, :, c]
-    keep = equal >= fewest_matches(BANDS, threshold)
+    keep = equal >= fewest_matches(SLICE, threshold)
     i, j = np.nonzero(np.triu(keep, 1) if same else keep)
     matches = equal[i, j].astype(np.int32)
-    for begin in range(BANDS, BANDS * ROWS, BANDS):
-        part = slice(begin, begin + BANDS)
+    for begin in range(SLICE, BANDS * ROWS, SLICE):
+        part = slice(begin, begin + SLICE)
         step = 200_000
         for k in range(0, len(i), step):
             matches[k:k + step] += (a[i[k:k + step], part] == b[j[k:k + step], part]).sum(axis=1)
-        stay = matches >= fewest_matches(begin + BANDS, threshold)
+        stay = matches >= fewest_matches(begin + SLICE, threshold)
         i, j, matches = i[stay], j[stay], matches[stay]
     sets = {id(s): set(s.tolist()) for k, side in ((i, left), (j, right)) for s in (side[x][1] for x in np.unique(k))}
     found = np.zeros(len(i), dtype=bool)
@@ -131,7 +136,7 @@ def _compare(batches, threshold):
     for (_, low, high, blocks), unit in groupby(rows(), key=lambda r: (r["root"], r["low"], r["high"], r["blocks"])):
         sides: dict[int, list] = {low: [], high: []}
         for r in unit:
-            pair = (np.frombuffer(r["signature"], dtype=np.uint32), np.frombuffer(r["hashes"], dtype=np.uint64))
+            pair = (np.frombuffer(r["signature"], dtype=np.uint16), np.frombuffer(r["hashes"], dtype=np.uint64))
             sides[r["block"]].append((r["node"], r["copies"], pair))
         left, right = sides[low], sides[high]
         if not left or not right:
