@@ -1,12 +1,15 @@
 """Mixing documents to target shares of sources, languages and topics.
 
-Token weights of all (source, language, topic) cells are raked: scaled to one margin's targets after
-the other until all hold (iterative proportional fitting). A document is then drawn with the
-probability that turns the tokens of its cell into the cell's raked weight.
+The draw has a budget of tokens, and each target is a share of it. The ratios of tokens to draw from all
+(source, language, topic) cells are raked: scaled to one margin's targets after the other until all hold
+(iterative proportional fitting). A cell that would need more tokens than it has is kept whole, and the
+others make up for it. A document is drawn with the ratio of its cell as its probability.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,12 +22,20 @@ from chamberflow.llm.tokens import word_hashes
 MARGINS = ("source", "lang", "topic")
 #: Without targets, a margin's shares are its token shares to this power: large ones shrink, small ones grow.
 FLATTENING = 0.85
+#: Share of all tokens to draw where no budget is given.
+DRAWN = 0.8
+#: Relative distance from which a target counts as missed.
+MISSED = 0.02
 SWEEPS = 8
 TOPICS = 6
 #: Documents that the topics are fitted on, about.
 SAMPLE = 4000
+#: Missed targets that are logged, at most; the farthest come first.
+LISTED = 20
 _WIDTH = 256
 
+log = logging.getLogger(__name__)
+
 
 def vocabulary_profile(text: str | None) -> tuple[np.ndarray, int]:
     """Square roots of hashed word counts, of length one, and the number of words."""
@@ -65,29 +76,66 @@ def _targets(margin: str, given: dict | None) -> Column:
     return F.pow(F.sum("tokens").over(Window.partitionBy(margin)), F.lit(FLATTENING))
 
 
-def rake(cells: DataFrame, targets: dict[str, dict] | None = None, sweeps: int = SWEEPS) -> DataFrame:
-    """``cells`` (source, lang, topic, tokens) with ``weight``: token weights that meet the targets.
+def _scaled(cells: DataFrame, ratio: str, goal: Column, *group: str) -> DataFrame:
+    """``cells`` with ``ratio`` multiplied by one factor for each group, so that the group's tokens, each cell's
+    times its ratio or 1 if that is less, add up to ``goal``.
 
-    A target names the share of each value of a margin; values without one get none.
+    If the cells of the largest ratios are whole, the others need (goal - whole) / part. No such choice of whole
+    cells gives too large a factor, and the right one gives the factor sought: the largest.
     """
-    targets = targets or {}
-    raked = cells.withColumn("weight", F.col("tokens").cast("double"))
-    for m in MARGINS:
-        raked = raked.withColumn(f"want_{m}", _targets(m, targets.get(m)))
-    for m in MARGINS * sweeps:
-        held = F.sum("weight").over(Window.partitionBy(m))
-        raked = raked.withColumn("weight", F.when(held > 0, F.col("weight") * F.col(f"want_{m}") / held).otherwise(0.0))
-    return raked.drop(*[f"want_{m}" for m in MARGINS])
+    every, rising = Window.partitionBy(*group), Window.partitionBy(*group).orderBy(ratio, *MARGINS)
+    found = cells.select("*", F.sum(F.col("tokens") * F.col(ratio)).over(rising).alias("part"),
+                         (F.sum("tokens").over(every) - F.sum("tokens").over(rising)).alias("whole"))
+    factor = F.max(F.when(F.col("part") > 0, (goal - F.col("whole")) / F.col("part"))).over(every)
+    return found.withColumn(ratio, F.col(ratio) * F.coalesce(factor, F.lit(0.0))).drop("part", "whole")
 
 
-def mix_documents(docs: DataFrame, targets: dict[str, dict] | None = None) -> DataFrame:
-    """``doc_id``, ``text_key``, the margins, ``tokens`` (words), the ``probability`` of being drawn and
-    whether the row is ``sampled``, for every row of ``docs`` (doc_id, text, lang, source).
+def rake(cells: DataFrame, budget: float, targets: dict[str, dict] | None = None, sweeps: int = SWEEPS) -> DataFrame:
+    """``cells`` (source, lang, topic, tokens) with the ``ratio`` of their tokens to draw, at most 1, and for each
+    margin the tokens that its target asks for (``want_source`` and so on).
 
-    Probabilities are as large as the targets allow. A null source or language is a value of its own.
-    Documents without words add nothing to any share; they are drawn with their cell, or always if their
-    whole cell has no words. The draw depends on id and text only, so repeated rows share it.
+    A target names the share of each value of a margin; values without one get none. What a value lacks for
+    its target is drawn from the margin's other values, in proportion to their targets.
     """
+    targets, raked = targets or {}, cells.withColumn("ratio", F.lit(1.0))
+    for m in MARGINS:
+        held = F.sum("tokens").over(Window.partitionBy(m))
+        raked = raked.withColumn("held", held).withColumn(f"want_{m}", _targets(m, targets.get(m)))
+        raked = raked.withColumn("share", F.when(F.col("held") > 0, F.col(f"want_{m}") / F.col("held")).otherwise(0.0))
+        total = F.sum(F.col("share") * F.col("tokens")).over(Window.partitionBy())
+        raked = raked.withColumn(f"want_{m}", F.when(total > 0, F.col(f"want_{m}") * budget / total).otherwise(0.0))
+        raked = _scaled(raked, "share", F.lit(budget)).withColumn(
+            f"goal_{m}", F.col("held") * F.least("share", F.lit(1.0))).drop("held", "share")
+    for m in MARGINS * sweeps:
+        raked = _scaled(raked, "ratio", F.col(f"goal_{m}"), m)
+    return raked.withColumn("ratio", F.least("ratio", F.lit(1.0))).drop(*[f"goal_{m}" for m in MARGINS])
+
+
+def usual_budget(cells: DataFrame, targets: dict[str, dict] | None = None) -> float:
+    """Tokens to draw where no budget is given: a fixed share of all, or fewer if a value with a given target
+    has too few for its share of so many."""
+    budget = DRAWN * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    for m, given in (targets or {}).items():
+        values = cells.groupBy(m).agg(F.sum("tokens").alias("tokens")).withColumn("want", _targets(m, given))
+        most = values.where("want > 0 and tokens > 0").agg(F.min(F.col("tokens") / F.col("want")) * F.sum("want"))
+        budget = min(budget, most.first()[0] or 0.0)
+    return budget
+
+
+def margin_shares(raked: DataFrame) -> DataFrame:
+    """For each value of each margin its ``tokens``, those ``wanted`` by its target, those ``drawn`` on average, and
+    whether the target is ``missed``."""
+    parts = [raked.groupBy(F.lit(m).alias("margin"), F.col(m).cast("string").alias("value")).agg(
+        F.sum("tokens").alias("tokens"), F.first(f"want_{m}").alias("wanted"),
+        F.sum(F.col("tokens") * F.col("ratio")).alias("drawn")) for m in MARGINS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumn(
+        "missed", F.abs(F.col("drawn") - F.col("wanted")) > MISSED * F.col("wanted"))
+
+
+def mix_with_shares(docs: DataFrame, targets: dict[str, dict] | None = None,
+                    budget: float | None = None) -> tuple[DataFrame, DataFrame]:
+    """What ``mix_documents`` returns, and the shares that the draw reaches (``margin_shares``). Missed targets are
+    logged as well."""
     centres = fit_topics(docs)
 
     def measure(batches):
@@ -103,20 +151,38 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict] | None = None) -> Da
                         *[F.col(c).cast("string").alias(c) for c in ("source", "lang", "text")])
     rows = stored(texts.mapInArrow(measure, "doc_id long, text_key long, source string, lang string, "
                                             "topic int, tokens long"), "measured")
-    cells = rake(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), targets)
-    ratios = stored(cells.select(*[F.col(m).alias(f"cell_{m}") for m in MARGINS],
-                                 F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).alias("ratio")), "cells")
-    most = ratios.agg(F.max("ratio")).first()[0] or 1.0
+    cells = stored(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    budget = usual_budget(cells, targets) if budget is None else min(budget, total)
+    raked = stored(rake(cells, float(budget), targets), "raked")
+    shares = margin_shares(raked)
+    missed = shares.where("missed").orderBy(F.abs(F.col("drawn") - F.col("wanted")).desc(), "margin", "value")
+    for r in missed.limit(LISTED).collect():
+        log.warning("%s %s: %.0f tokens wanted, %.0f drawn of %d", r.margin, r.value, r.wanted, r.drawn, r.tokens)
+    ratios = raked.select(*[F.col(m).alias(f"cell_{m}") for m in MARGINS],
+                          F.when(F.col("tokens") > 0, F.col("ratio")).otherwise(1.0).alias("probability"))
     same = [F.col(m).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS]
     draw = F.pmod(F.xxhash64(F.lit("draw"), "doc_id", "text_key"), F.lit(1 << 40)) / float(1 << 40)
-    return (rows.join(ratios, same[0] & same[1] & same[2])
-            .withColumn("probability", F.coalesce(F.col("ratio") / most, F.lit(1.0)))
-            .select("doc_id", "text_key", *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("sampled")))
+    mixed = (rows.join(ratios, same[0] & same[1] & same[2])
+             .select("doc_id", "text_key", *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("sampled")))
+    return mixed, shares
+
+
+def mix_documents(docs: DataFrame, targets: dict[str, dict] | None = None, budget: float | None = None) -> DataFrame:
+    """``doc_id``, ``text_key``, the margins, ``tokens`` (words), the ``probability`` of being drawn and
+    whether the row is ``sampled``, for every row of ``docs`` (doc_id, text, lang, source).
+
+    ``budget`` is the number of tokens to draw, on average; without one, ``usual_budget`` sets it. A null
+    source or language is a value of its own. Documents without words add nothing to any share; they are
+    drawn with their cell, or always if their whole cell has no words. The draw depends on id and text only,
+    so repeated rows share it.
+    """
+    return mix_with_shares(docs, targets, budget)[0]
 
 
-def mixed_documents(docs: DataFrame, targets: dict[str, dict] | None = None) -> DataFrame:
+def mixed_documents(docs: DataFrame, targets: dict[str, dict] | None = None, budget: float | None = None) -> DataFrame:
     """The drawn rows of ``docs``, with all their columns."""
-    return only(docs, mix_documents(docs, targets).where("sampled"))
+    return only(docs, mix_documents(docs, targets, budget).where("sampled"))
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

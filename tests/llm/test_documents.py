@@ -157,6 +157,19 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mix_documents(no_documents(spark)).count() == 0
 
 
+def test_a_tiny_source_does_not_thin_out_the_others(spark):
+    docs = spark.createDataFrame([(i, prose(i, 100), "en", "big" if i else "tiny", 0.0, 0, 0) for i in range(600)], SCHEMA)
+    mixed, shares = mixing.mix_with_shares(docs)
+    rows = mixed.collect()
+    assert sum(r.tokens * r.probability for r in rows) == pytest.approx(0.8 * 60_000, rel=0.01)
+    assert [r.probability for r in rows if r.source == "tiny"] == [pytest.approx(1)]
+    assert [(r.value, r.tokens, r.missed) for r in shares.where("margin = 'source'").orderBy("value").collect()] == [
+        ("big", 59_900, False), ("tiny", 100, True)]
+    assert sum(r.tokens * r.probability for r in mixing.mix_documents(docs, budget=30_000).collect()) == pytest.approx(
+        30_000, rel=0.01)
+    assert min(r.probability for r in mixing.mix_documents(docs, budget=1e9).collect()) == pytest.approx(1)
+
+
 def test_counts_of_a_text():
     assert describe("a b c\na b c\n \nx|# y\n \né")[0] == [9, 11, 2, 1, 6]
     assert describe("a a a a")[0][4] == 4 and describe("a b")[0][0] == 1
