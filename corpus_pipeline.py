@@ -37,8 +37,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of token sequences, a row each."""
-    return pack_documents(docs, with_ids=False)
+    """Pieces of token sequences with their ids, a row each."""
+    return pack_documents(docs)
 
 
 STAGES = [

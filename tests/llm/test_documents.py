@@ -14,6 +14,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 from samples import SCHEMA, no_documents, odd_documents, prose
 
+import corpus_pipeline
 from chamberflow.llm import classifier, jaccard, mixing, packing, rules, sharding, tokenfile
 from chamberflow.llm.statistics import describe
 from chamberflow.llm.storage import new_folder
@@ -56,6 +57,12 @@ def test_packing_places_every_id_once(spark, whole):
     assert packing.pack_documents(no_documents(spark)).count() == 0
 
 
+def test_pipeline_ends_with_token_ids(spark, whole):
+    docs = odd_documents(spark)
+    rows = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
+    assert sum(len(r.ids) for r in rows) == sum(len(whole(r.text)) for r in docs.collect())
+
+
 def test_token_files_give_back_all_ids(spark, whole):
     docs, folder = odd_documents(spark), new_folder(spark, "test-tokens")
     tokenfile.write_tokens(docs, folder)
