@@ -205,6 +205,16 @@ def test_rules_and_scores_tell_junk_from_prose(spark):
         assert filtered.columns == docs.columns and filtered.count() > 400
 
 
+def test_a_short_good_row_does_not_let_junk_pass(spark):
+    """Made-up junk, and one row labelled good that the fixed limits turn away."""
+    rows = [(i, shouted(i) if i < 150 else prose(i, 60 + i % 90) if i < 499 else "1 1", "en", "a", 0.5, 1, 2)
+            for i in range(100, 500)]
+    labels = spark.createDataFrame([(i, int(i >= 150)) for i in range(100, 500)], "doc_id long, quality int")
+    judged = rules.judge_documents(spark.createDataFrame(rows, SCHEMA), labels)
+    kept = {r.doc_id for r in judged.where("kept").collect()}
+    assert min(kept) >= 150 and len(kept) >= 340
+
+
 def test_rules_and_scores_without_labels_or_rows(spark):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     docs = odd_documents(spark)
