@@ -28,8 +28,6 @@ DRAWN = 0.8
 MISSED = 0.02
 SWEEPS = 8
 TOPICS = 6
-#: Documents that the topics are fitted on, about.
-SAMPLE = 4000
 #: Missed targets that are logged, at most; the farthest come first.
 LISTED = 20
 _WIDTH = 256
@@ -37,34 +35,79 @@ _WIDTH = 256
 log = logging.getLogger(__name__)
 
 
-def vocabulary_profile(text: str | None) -> tuple[np.ndarray, int]:
-    """Square roots of hashed word counts, of length one, and the number of words."""
+def vocabulary_counts(text: str | None) -> tuple[bytes, int]:
+    """How often the words of each hash occur, and the number of words."""
     h = word_hashes(text)
-    counts = np.sqrt(np.bincount((h & np.uint64(_WIDTH - 1)).astype(np.int64), minlength=_WIDTH))
-    return counts / max(np.linalg.norm(counts), 1e-12), len(h)
+    return np.bincount((h & np.uint64(_WIDTH - 1)).astype(np.int64), minlength=_WIDTH).astype("<u4").tobytes(), len(h)
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS, sample: int = SAMPLE, rounds: int = 15) -> np.ndarray:
-    """Centres of ``topics`` groups of documents with like vocabulary, fitted on a bounded sample."""
-    n = docs.count()
+def profiles(counts: pa.Array) -> np.ndarray:
+    """Square roots of the word counts, a row of length one for each document; zeros without words."""
+    x = np.sqrt(np.frombuffer(b"".join(counts.to_pylist()), dtype="<u4").reshape(-1, _WIDTH).astype(float))
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
-    def profiles(batches):
+
+def measured_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``source``, ``lang``, ``tokens`` and word ``counts`` of every row of ``docs``."""
+    def measure(batches):
+        for batch in batches:
+            found = [vocabulary_counts(t) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("doc_id", "text_key", "source", "lang")),
+                 pa.array([n for _, n in found], pa.int64()), pa.array([c for c, _ in found], pa.binary())],
+                names=["doc_id", "text_key", "source", "lang", "tokens", "counts"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
+                        *[F.col(c).cast("string").alias(c) for c in ("source", "lang", "text")])
+    return stored(texts.mapInArrow(measure, "doc_id long, text_key long, source string, lang string, tokens long, "
+                                            "counts binary"), "measured")
+
+
+def _next_start(measured: DataFrame, centres: np.ndarray) -> np.ndarray | None:
+    """The profile of one document, drawn from all with a chance that grows with its distance from ``centres``."""
+    def race(batches):
         for batch in batches:
-            found = [vocabulary_profile(t)[0].astype(np.float32) for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array([f.tobytes() for f in found], pa.binary())], names=["profile"])
+            x = profiles(batch.column("counts"))
+            far = 1 - (x @ centres.T).max(axis=1, initial=0)
+            time = np.where((far > 1e-9) & x.any(axis=1), batch.column("lot").to_numpy() / np.maximum(far, 1e-9), np.inf)
+            if len(time) and np.isfinite(time.min()):
+                yield batch.slice(int(time.argmin()), 1).select(["counts"]).append_column("time", pa.array([time.min()]))
 
-    some = docs.where(F.pmod(text_key(), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample / max(n, 1))))
-    rows = some.select(F.col("text").cast("string")).mapInArrow(profiles, "profile binary").distinct().collect()
-    if not rows:
+    u = (F.pmod(F.xxhash64(F.lit(len(centres)), "text_key"), F.lit(1 << 40)) + 1) / float((1 << 40) + 1)
+    first = (measured.select("counts", (-F.log(u)).alias("lot")).mapInArrow(race, "counts binary, time double")
+             .agg(F.min(F.struct("time", "counts")).alias("first")).first().first)
+    return None if first is None else profiles(pa.array([bytes(first.counts)]))
+
+
+def fit_topics(measured: DataFrame, topics: int = TOPICS, rounds: int = 15) -> np.ndarray:
+    """Centres of ``topics`` groups of documents with like vocabulary, fitted on all of ``measured``.
+
+    Each partition adds up the profiles nearest to each centre, and Spark sums the parts; the driver gets one row
+    for each number of a centre.
+    """
+    centres = np.zeros((0, _WIDTH))
+    while len(centres) < topics and (start := _next_start(measured, centres)) is not None:
+        centres = np.vstack([centres, start])
+    if not len(centres):
         return np.zeros((1, _WIDTH))
-    x = np.stack([np.frombuffer(p, dtype=np.float32) for p in sorted(bytes(r.profile) for r in rows)]).astype(float)
-    centres = x[:1]
-    while len(centres) < min(topics, len(x)):  # start far apart
-        centres = np.vstack([centres, x[np.argmin((x @ centres.T).max(axis=1))]])
     for _ in range(rounds):
-        nearest = (x @ centres.T).argmax(axis=1)
-        centres = np.stack([x[nearest == k].sum(axis=0) if (nearest == k).any() else c for k, c in enumerate(centres)])
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+        def add_up(batches, centres=centres):
+            total = np.zeros(centres.shape)
+            for batch in batches:
+                x = profiles(batch.column("counts"))
+                total += ((x @ centres.T).argmax(axis=1) == np.arange(len(centres))[:, None]) @ x
+            topic, place = np.nonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(topic, pa.int32()), pa.array(place, pa.int32()),
+                                              pa.array(total[topic, place])], names=["topic", "place", "value"])
+
+        parts = measured.select("counts").mapInArrow(add_up, "topic int, place int, value double")
+        sums = np.zeros(centres.shape)
+        for r in parts.groupBy("topic", "place").agg(F.sum("value").alias("value")).collect():
+            sums[r.topic, r.place] = r.value
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        before, centres = centres, np.where(length > 0, sums / np.maximum(length, 1e-12), centres)
+        if np.allclose(before, centres, rtol=0, atol=1e-9):
+            break
     return centres
 
 
@@ -136,21 +179,16 @@ def mix_with_shares(docs: DataFrame, targets: dict[str, dict] | None = None,
                     budget: float | None = None) -> tuple[DataFrame, DataFrame]:
     """What ``mix_documents`` returns, and the shares that the draw reaches (``margin_shares``). Missed targets are
     logged as well."""
-    centres = fit_topics(docs)
+    measured = measured_documents(docs)
+    centres = fit_topics(measured)
 
-    def measure(batches):
+    def assign(batches):
         for batch in batches:
-            found = [vocabulary_profile(t) for t in batch.column("text").to_pylist()]
-            topics = (np.stack([p for p, _ in found]) @ centres.T).argmax(axis=1) if found else []
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "text_key", "source", "lang")),
-                 pa.array(topics, pa.int32()), pa.array([n for _, n in found], pa.int64())],
-                names=["doc_id", "text_key", *MARGINS, "tokens"])
+            topics = (profiles(batch.column("counts")) @ centres.T).argmax(axis=1)
+            yield batch.drop_columns(["counts"]).append_column("topic", pa.array(topics, pa.int32()))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
-                        *[F.col(c).cast("string").alias(c) for c in ("source", "lang", "text")])
-    rows = stored(texts.mapInArrow(measure, "doc_id long, text_key long, source string, lang string, "
-                                            "topic int, tokens long"), "measured")
+    rows = stored(measured.mapInArrow(assign, "doc_id long, text_key long, source string, lang string, tokens long, "
+                                              "topic int"), "topics")
     cells = stored(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     budget = usual_budget(cells, targets) if budget is None else min(budget, total)

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
@@ -177,6 +178,19 @@ def test_a_tiny_source_does_not_thin_out_the_others(spark):
     assert min(r.probability for r in mixing.mix_documents(docs, budget=1e9).collect()) == pytest.approx(1)
 
 
+def test_topics_are_fitted_on_all_documents(spark):
+    kinds = [prose(k, 40).split() for k in range(3)]
+    docs = spark.createDataFrame([(i, " ".join(random.Random(i).choices(kinds[i % 3], k=12)), "en", "a", 0.0, 0, 0)
+                                  for i in range(6000)], SCHEMA)
+    measured = mixing.measured_documents(docs)
+    centres = mixing.fit_topics(measured, 3, rounds=40)
+    x = mixing.profiles(pa.array([bytes(r.counts) for r in measured.collect()]))
+    nearest = (x @ centres.T).argmax(axis=1)
+    for k in range(3):
+        mean = x[nearest == k].sum(axis=0)
+        assert centres[k] == pytest.approx(mean / np.linalg.norm(mean), abs=1e-6)
+
+
 def test_counts_of_a_text():
     assert describe("a b c\na b c\n \nx|# y\n \né")[0] == [9, 11, 2, 1, 6]
     assert describe("a a a a")[0][4] == 4 and describe("a b")[0][0] == 1
