@@ -117,13 +117,8 @@ def fit_quality(marked: DataFrame, waves: int = WAVES, width: float = WIDTH, pen
     return model
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for every row of
-    ``docs`` (doc_id, text). Only the text's statistics enter a score, never its id, source or language.
-
-    Null and empty texts have statistics of zero and are scored by them. Repeated rows get equal
-    scores. Without labelled rows every score is 0.5.
-    """
+def _scored(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, bool]:
+    """The scores of all documents, and whether there were labelled rows to learn them from."""
     statistics = document_statistics(docs)
     model = fit_quality(labelled(statistics, labels).where(fold() != 2))
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -134,15 +129,28 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"),
                                               pa.array(values, pa.float64())], names=["doc_id", "text_key", "score"])
 
-    return (statistics.select("doc_id", "text_key", "features")
-            .mapInArrow(score, "doc_id long, text_key long, score double")
-            .select("doc_id", "text_key", (fold() == 2).alias("held_out"), "score",
-                    (F.col("score") >= ACCEPTED).cast("int").alias("predicted")))
+    scores = (statistics.select("doc_id", "text_key", "features")
+              .mapInArrow(score, "doc_id long, text_key long, score double")
+              .select("doc_id", "text_key", (fold() == 2).alias("held_out"), "score",
+                      (F.col("score") >= ACCEPTED).cast("int").alias("predicted")))
+    return scores, model.weights is not None
+
+
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for every row of
+    ``docs`` (doc_id, text). Only the text's statistics enter a score, never its id, source or language.
+
+    Null and empty texts have statistics of zero and are scored by them. Repeated rows get equal
+    scores. Without labelled rows every score is 0.5.
+    """
+    return _scored(docs, labels)[0]
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` predicted to be good, with all their columns."""
-    return only(docs, score_documents(docs, labels).where("predicted = 1"))
+    """The rows of ``docs`` predicted to be good, with all their columns; all rows if no labelled ones match to
+    learn from."""
+    scores, learned = _scored(docs, labels)
+    return only(docs, scores.where("predicted = 1")) if learned else docs
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -234,5 +234,6 @@ def test_rules_and_scores_without_labels_or_rows(spark):
     docs = odd_documents(spark)
     assert {r.doc_id for r in rules.judge_documents(docs, none).where("kept").collect()} == {1, 9, None, 6}
     assert {r.score for r in classifier.score_documents(docs, none).collect()} == {0.5}
+    assert classifier.accepted_documents(docs, none).count() == docs.count()
     assert rules.judge_documents(no_documents(spark), none).count() == 0
     assert classifier.score_documents(no_documents(spark), none).count() == 0
