@@ -1,5 +1,5 @@
-"""Main text of web pages: boosted trees judge every element, and a decoding over the whole tree settles which
-elements belong to the article."""
+"""Main text of web pages: boosted trees judge every element, given that its parent belongs to the article, and the
+page is decided from the top down."""
 
 from __future__ import annotations
 
@@ -34,24 +34,13 @@ def fit_trees(pages: int = LEARNED) -> BoostedTrees:
 
 
 def decode(elements: list[Element], margins: np.ndarray) -> list[bool]:
-    """The most probable choice in which no element is kept whose parent is not.
-
-    Keeping an element costs the best choices below it as well; leaving it out leaves all below it out.
-    """
-    keep = -np.logaddexp(0, -margins)
-    drop = -np.logaddexp(0, margins)
-    below: dict[int, float] = {}
-    wanted = [True] * len(elements)
-    for n in range(len(elements) - 1, 0, -1):
-        element = elements[n]
-        kept = keep[n] + below.pop(id(element), 0.0)
-        wanted[n] = bool(kept >= drop[n]) and element.tag not in HIDDEN
-        parent = id(element.parent)
-        below[parent] = below.get(parent, 0.0) + max(kept, drop[n])
-    place = {id(e): n for n, e in enumerate(elements)}
-    for n in range(1, len(elements)):
-        wanted[n] = wanted[n] and wanted[place[id(elements[n].parent)]]
-    return wanted
+    """Keep the elements whose parent is kept and whose own odds favour it, so that the size of a page or of a part
+    has no say. Parents come before their children; the first element is the page itself."""
+    kept = {id(elements[0])}
+    for element, margin in zip(elements[1:], margins[1:]):
+        if id(element.parent) in kept and margin >= 0 and element.tag not in HIDDEN:
+            kept.add(id(element))
+    return [id(e) in kept for e in elements]
 
 
 def main_texts(pages: list[str | None], trees: BoostedTrees) -> list[str]:

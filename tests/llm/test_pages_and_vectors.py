@@ -41,6 +41,12 @@ def test_main_text_of_pages_never_learned_from():
     assert right >= 140
 
 
+def test_main_text_of_a_very_long_page():
+    lines = [f"Paragraph {i} of a long article, with some words to read." for i in range(30_000)]
+    page = f"<html><body><nav><a href=/>Menu</a></nav><article>{''.join(f'<p>{x}</p>' for x in lines)}</article></body></html>"
+    assert maintext.main_texts([page], maintext.fit_trees()) == ["\n".join(lines)]
+
+
 def test_archives_give_back_all_pages(spark):
     long, other = "é" * 600, "<p>" + "x" * 2000
     rows = [(1, "http://a", long), (7, "http://b", long), (3, None, long), (4, "c d\r\nX: y", "short"), (5, "e", "short"),
