@@ -128,7 +128,8 @@ def _classified(routed: DataFrame, rules: Sequence[N.KeywordRule], regex: bool =
 
 
 def events_with_drift(notes: DataFrame, rules: Sequence[N.KeywordRule], regex: bool = False) -> DataFrame:
-    """``protocol_events`` with the session's ``drift_s`` (NULL without a drift note).
+    """``protocol_events`` with the session's ``drift_s`` (NULL without a drift note) and ``large_shift``: the time in
+    the comment is over 12 hours from the note's own, so it probably belongs to the day before or after.
 
     The drift note has to be found anyway to skip it, so its drift comes along and a
     plan that shifts events by it needs no second pass over the notes.
@@ -139,10 +140,10 @@ def events_with_drift(notes: DataFrame, rules: Sequence[N.KeywordRule], regex: b
               .where(F.col("protocol").isNotNull())
               .withColumn("event_ts", N.event_time(F.col("comment"), F.col("ts")))
               .where(F.col("event_ts").isNotNull()))
-    latest = events.groupBy("session_id", "room", "event_ts").agg(
-        F.max_by(F.struct("protocol", "note_no"), "note_no").alias("e"), F.max("drift_s").alias("drift_s"))
-    return latest.select("session_id", "room", "event_ts",
-                         F.col("e.protocol").alias("protocol"), F.col("e.note_no").alias("note_no"), "drift_s")
+    moved = F.abs(F.timestamp_diff("SECOND", F.col("ts"), F.col("event_ts"))) > LARGE_SHIFT_S
+    latest = events.withColumn("large_shift", F.coalesce(moved, F.lit(False))).groupBy("session_id", "room", "event_ts").agg(
+        F.max_by(F.struct("protocol", "note_no", "large_shift"), "note_no").alias("e"), F.max("drift_s").alias("drift_s"))
+    return latest.select("session_id", "room", "event_ts", "e.protocol", "e.note_no", "e.large_shift", "drift_s")
 
 
 def protocol_events(notes: DataFrame, rules: Sequence[N.KeywordRule], regex: bool = False) -> DataFrame:
@@ -152,7 +153,7 @@ def protocol_events(notes: DataFrame, rules: Sequence[N.KeywordRule], regex: boo
     time of the comment on the note's date, else the note's time. At one room and time
     the later note wins. No drift is applied.
     """
-    return events_with_drift(notes, rules, regex).drop("drift_s")
+    return events_with_drift(notes, rules, regex).drop("drift_s", "large_shift")
 
 
 def uncovered_notes(notes: DataFrame, rules: Sequence[N.KeywordRule], regex: bool = False) -> DataFrame:

@@ -14,11 +14,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from chamberflow.functions.protocols import protocol_code
-from chamberflow.plans import episodes, notes as notes_plan, raw
+from chamberflow.plans import episodes, glucose as G, notes as notes_plan, raw
 from chamberflow.plans.preprocess import PreprocessOptions, preprocess, subject_codes
+from chamberflow.plans.temperature import temperature_study
 from chamberflow.session import shared_dir
+from chamberflow.sinks.files import write_header_files, write_series_files
 from chamberflow.sinks.series import read_versions, write_episode_slices, write_series, write_versions
-from chamberflow.sources import catalog as C, exports as X, note_logs as L
+from chamberflow.sources import catalog as C, exports as X, note_logs as L, wearables as B
 from chamberflow.sources.tables import read_table
 
 
@@ -39,13 +41,16 @@ def _own_folder(spark: SparkSession, label: str) -> str:
 # ---- headers -----------------------------------------------------------------------
 
 
+def last_values(headers: DataFrame, key: list[str]) -> DataFrame:
+    """``attributes`` as rows (key, attribute, value): the last value of each header key."""
+    cells = headers.select(*key, F.posexplode("attributes").alias("pos", "cell")).where(F.col("cell.key").isNotNull())
+    return cells.groupBy(*key, F.col("cell.key").alias("attribute")).agg(F.max_by("cell.value", "pos").alias("value"))
+
+
 def header_attributes(meta: DataFrame) -> DataFrame:
     """One row per header key. Of a repeated key the last value counts; entries without a key are left out."""
     coded = subject_codes(meta).select("session_id", "room", "subject_code")
-    cells = meta.select("session_id", "room", F.posexplode("attributes").alias("pos", "cell")).where(
-        F.col("cell.key").isNotNull())
-    last = cells.groupBy("session_id", "room", F.col("cell.key").alias("attribute")).agg(
-        F.max_by("cell.value", "pos").alias("value"))
+    last = last_values(meta, ["session_id", "room"])
     return last.join(coded, ["session_id", "room"]).select("session_id", "room", "attribute", "subject_code", "value")
 
 
@@ -92,15 +97,46 @@ def land_study(export_files: DataFrame, note_files: DataFrame, path: str) -> Dat
         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "first_ts", "last_ts")
 
 
+def land_wearables(monitor_files: DataFrame, sheets: DataFrame, path: str) -> DataFrame:
+    """Land glucose monitor files and temperature sheets (path, content) under ``path`` as ``glucose``, ``temperature``
+    and ``rejects``, and account for each file, each sheet by series: what the landed tables hold, or why nothing."""
+    spark = monitor_files.sparkSession
+    keyed = monitor_files.select("path", *G.file_keys(F.col("path")))
+    no_keys = keyed.where(F.col("file_subject").isNull()).select("path", F.lit("no_keys").alias("reason"))
+    for name, table, files in (("glucose", G.glucose_study(B.glucose_readings(monitor_files)), monitor_files),
+                               ("temperature", temperature_study(B.temperature_points(sheets)), sheets),
+                               ("rejects", no_keys, monitor_files)):
+        write_versions(table, f"{path}/{name}", "path", keys=files.select("path"))
+
+    def extent(name: str, series: str, value: str, minutes: str) -> DataFrame:
+        return read_versions(spark, f"{path}/{name}", "path").groupBy("path", F.col(series).alias("series")).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col(value).isNull(), 1)).alias("n_missing"),
+            F.avg(value).alias("mean_value"), F.min(minutes).alias("first_min"), F.max(minutes).alias("last_min"))
+
+    glucose = (keyed.select(F.lit("glucose").alias("kind"), "path", G.series_key(F.col("file_subject"), F.col("treat")).alias("series"))
+               .join(read_versions(spark, f"{path}/rejects", "path"), "path", "left")
+               .join(extent("glucose", "series_key", "glucose", "relative_time_min"), ["path", "series"], "left"))
+    temperature = (B.sheet_series(sheets).distinct().select(F.lit("temperature").alias("kind"), "path", "series",
+                                                            F.lit(None).cast("string").alias("reason"))
+                   .join(extent("temperature", "series", "temp_c", "minutes"), ["path", "series"], "left"))
+    status = F.when(F.col("reason").isNotNull(), "rejected").when(F.col("n_rows").isNull(), "empty").otherwise("landed")
+    return glucose.unionByName(temperature).select(
+        "kind", "path", "series", status.alias("status"), "reason",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_missing")], "mean_value", "first_min", "last_min")
+
+
 # ---- preprocessing runs ------------------------------------------------------------
 
 
 def save_cohort(samples: DataFrame, meta: DataFrame, notes: DataFrame, rules, path: str,
-                opts: PreprocessOptions = PreprocessOptions()) -> None:
-    """The main run: ``series``, ``metadata``, and ``stays`` with each room's bounds and drift."""
+                opts: PreprocessOptions = PreprocessOptions(), codes: DataFrame | None = None) -> None:
+    """The main run: ``series``, ``metadata``, ``stays`` with each room's bounds and drift, and ``events``, whose
+    ``large_shift`` marks those to check by hand. ``codes`` gives subject codes by hand."""
     sessions = samples.select("session_id")
-    write_series(preprocess(samples, meta, notes, rules, opts), f"{path}/series", sessions=sessions)
+    write_series(preprocess(samples, meta, notes, rules, opts, codes=codes), f"{path}/series", sessions=sessions)
     write_metadata(meta, f"{path}/metadata")
+    events = notes_plan.events_with_drift(notes, rules, opts.regex_rules)
+    write_versions(events, f"{path}/events", "session_id", keys=sessions)
     write_versions(notes_plan.occupancy_with_drift(notes), f"{path}/stays", "session_id", keys=sessions)
 
 
@@ -128,13 +164,25 @@ def save_records(export_files: DataFrame, path: str, opts: PreprocessOptions = P
 
 
 def save_manifest(manifest: DataFrame, export_files: DataFrame, note_files: DataFrame, rules, path: str,
-                  opts: PreprocessOptions = PreprocessOptions()) -> None:
+                  opts: PreprocessOptions = PreprocessOptions(), fmt: str = "parquet") -> None:
     """A hand-kept list of files: ``series`` and ``metadata`` for each list row, ``rejects`` for invalid exports,
-    and ``unknown_files`` for rows that name a file that does not exist."""
+    and ``unknown_files`` for rows that name a file that does not exist.
+
+    With ``fmt="csv"``, series are single CSV files with display names (read by ``read_series_files``), and headers
+    also become a CSV table with a column for each header key.
+    """
     entries = manifest.select("entry_id")
     exports, notes = raw.manifest_files(manifest, export_files, note_files)
-    write_versions(raw.preprocess_manifest(exports, notes, rules, opts), f"{path}/series", "entry_id", "subject_code", entries)
+    series = raw.preprocess_manifest(exports, notes, rules, opts)
+    if fmt == "csv":
+        write_series_files(series, path, "entry_id", entries)
+    else:
+        write_versions(series, f"{path}/series", "entry_id", "subject_code", entries)
     _save_headers_and_rejects(exports, path)
+    if fmt == "csv":
+        headers = read_versions(exports.sparkSession, f"{path}/metadata", "file_id")
+        cells = last_values(headers, ["file_id", "room"]).withColumnRenamed("file_id", "entry_id")
+        write_header_files(cells, path, "entry_id")
     unknown = raw.manifest_status(manifest, export_files, note_files).where(F.col("reason").isNotNull())
     write_versions(unknown.select("entry_id", "export_path", "note_path", "reason"), f"{path}/unknown_files", "entry_id",
                    keys=entries)

@@ -77,13 +77,17 @@ class PreprocessOptions:
     regex_rules: bool = False
 
 
-def series_info(meta: DataFrame | None, notes: DataFrame | None,
-                opts: PreprocessOptions = PreprocessOptions()) -> DataFrame | None:
-    """One row per series that has a header or notes: subject code, bounds, drift and
-    whether the session has notes. None without headers and notes."""
+def series_info(meta: DataFrame | None, notes: DataFrame | None, opts: PreprocessOptions = PreprocessOptions(),
+                codes: DataFrame | None = None) -> DataFrame | None:
+    """One row per series that has a header, a manual code or notes: subject code, bounds, drift and
+    whether the session has notes. None without any of them."""
     parts = []
     if meta is not None:
         parts.append(subject_codes(meta, opts.code).select(*KEY, "subject_code"))
+    if codes is not None:
+        given = codes.where("code is not null").groupBy(*KEY).agg(F.max("code").alias("_given"))
+        parts = [parts[0].join(given, KEY, "full").select(*KEY, F.coalesce("_given", "subject_code").alias("subject_code"))
+                 if parts else given.withColumnRenamed("_given", "subject_code")]
     if notes is not None:
         rooms = F.explode(F.array(F.lit(1), F.lit(2))).alias("room")
         noted = notes.select("session_id").distinct().select("session_id", rooms, F.lit(True).alias("has_notes"))
@@ -118,7 +122,7 @@ OWN_COLUMNS = ("subject_code", "given_start", "given_end")
 
 def preprocess(samples: DataFrame, meta: DataFrame | None, notes: DataFrame | None,
                rules: Sequence[KeywordRule], opts: PreprocessOptions = PreprocessOptions(),
-               keep: Sequence[str] = ()) -> DataFrame:
+               keep: Sequence[str] = (), codes: DataFrame | None = None) -> DataFrame:
     """Samples ``(sample_id, session_id, room, line_no, ts, s1, s2)`` to labelled series.
 
     Steps, in order: cut to occupancy on the instrument clock, relative time, combine,
@@ -126,7 +130,8 @@ def preprocess(samples: DataFrame, meta: DataFrame | None, notes: DataFrame | No
 
     Samples that bring their own ``subject_code``, ``given_start`` or ``given_end`` (the same
     for a whole series) use these before what headers and notes say. ``keep`` names further
-    columns of the samples to return.
+    columns of the samples to return. ``codes`` (session_id, room, code) gives subject codes by
+    hand, which come before those of headers and need none.
 
     The samples are shuffled once. Samples, protocol events and one info row per series
     (subject code, bounds, drift) are unioned and partitioned by ``(session_id, room)``;
@@ -142,7 +147,7 @@ def preprocess(samples: DataFrame, meta: DataFrame | None, notes: DataFrame | No
     carry = [*own.values(), *keep]
     rows = samples.select("sample_id", *KEY, "line_no", "ts", "s1", "s2", *[F.col(c).alias(n) for c, n in own.items()],
                           *keep, F.col("ts").alias("_t"), F.lit(KIND_ROW).alias("_kind"))
-    info = series_info(meta, notes, opts)
+    info = series_info(meta, notes, opts, codes)
     parts = [rows, info.select(*KEY, *INFO_COLUMNS, F.lit(KIND_INFO).alias("_kind"))] if info is not None else [
         rows.select("*", *[F.lit(None).cast(t).alias(c) for c, t in INFO_COLUMNS.items()])]
     if notes is not None:

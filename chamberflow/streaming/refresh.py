@@ -3,8 +3,9 @@
 Landed sample files arrive in a landing folder: new sessions, late parts of a session, or re-exports of
 sessions already written. A re-export lies in a folder ``delivery=<number>`` with a higher number than
 before; the files of one delivery add up. A file stream over the folder tells which sessions each
-micro-batch touches. Those are rebuilt from everything landed of their newest delivery, so it does not
-matter how a session's files are spread over batches, and replace their earlier copies.
+micro-batch touches, and a list beside the series table records which files hold which session. The
+touched sessions are rebuilt from the files of their newest delivery, so it does not matter how these
+are spread over batches, and replace their earlier copies. No other landed file is opened.
 
 The stream's checkpoint records which files were consumed. A batch that was cut short is redone whole,
 and its sessions are listed only once they are complete.
@@ -21,13 +22,23 @@ from chamberflow.plans.preprocess import PreprocessOptions, preprocess
 from chamberflow.sinks.series import read_series, write_series
 
 
-def newest_delivery(spark: SparkSession, landing_path: str, sample_schema, sessions: DataFrame) -> DataFrame:
-    """All landed samples of ``sessions``, each session from its newest delivery."""
-    number = F.regexp_extract("_metadata.file_path", r"/delivery=([0-9]+)/", 1).try_cast("bigint")
-    landed = (spark.read.schema(sample_schema).option("recursiveFileLookup", "true").parquet(landing_path)
-              .withColumn("_delivery", F.coalesce(number, F.lit(-1))).join(sessions, "session_id", "left_semi"))
-    newest = landed.groupBy("session_id").agg(F.max("_delivery").alias("_delivery"))
-    return landed.join(newest, ["session_id", "_delivery"], "left_semi").drop("_delivery")
+LANDED = "session_id bigint, file string, delivery bigint"
+
+
+def newest_delivery(spark: SparkSession, landed: DataFrame, sample_schema, sessions: DataFrame) -> DataFrame:
+    """All samples of ``sessions``, each session from the files of its newest delivery. ``landed`` lists the files
+    of each session and may list one twice."""
+    own = landed.join(sessions, "session_id", "left_semi").distinct()
+    newest = own.groupBy("session_id").agg(F.max("delivery").alias("delivery"))
+    files = own.join(newest, ["session_id", "delivery"], "left_semi").select("session_id", "file").persist()
+    try:
+        # File names as the reader takes them: it reports them with escaped characters.
+        plain = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+        paths = [r.path for r in files.select(plain.alias("path")).distinct().collect()]
+    finally:
+        files.unpersist()
+    samples = spark.read.schema(sample_schema).parquet(*paths).withColumn("file", F.col("_metadata.file_path"))
+    return samples.join(files, ["session_id", "file"], "left_semi").drop("file")
 
 
 def start_refresh(spark: SparkSession, landing_path: str, sample_schema, meta_path: str, notes_path: str,
@@ -42,14 +53,20 @@ def start_refresh(spark: SparkSession, landing_path: str, sample_schema, meta_pa
     reader = spark.readStream.schema(sample_schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(landing_path)
+    number = F.regexp_extract("file", r"/delivery=([0-9]+)/", 1).try_cast("bigint")
+    stream = (reader.parquet(landing_path).select("session_id", F.col("_metadata.file_path").alias("file"))
+              .withColumn("delivery", F.coalesce(number, F.lit(-1).cast("bigint"))))
+    list_path = f"{out_path}/landed_files"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        touched = batch.select("session_id").distinct()
-        samples = newest_delivery(session, landing_path, sample_schema, touched)
+        found = batch.distinct().persist()
+        found.write.mode("append").parquet(list_path)  # a batch that is redone lists its files again, which is harmless
+        touched = found.select("session_id").distinct()
+        samples = newest_delivery(session, session.read.schema(LANDED).parquet(list_path), sample_schema, touched)
         meta, notes = (session.read.parquet(p).join(touched, "session_id", "left_semi") for p in (meta_path, notes_path))
         write_series(preprocess(samples, meta, notes, rules, opts), out_path, sessions=touched)
+        found.unpersist()
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
