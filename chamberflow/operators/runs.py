@@ -87,20 +87,19 @@ def onset_windows(df: DataFrame, target: int, length: int = 60, value: str = "pr
                   windows: Sequence[int] | None = None) -> DataFrame:
     """Every (row, onset) pair with the row within ``length`` rows from the onset:
     adds ``window_no`` (which onset) and ``offset``. A row near two onsets appears once
-    per onset; the look-back is a bounded frame of ``length`` rows, so nothing is
-    gathered beyond that."""
+    per onset. Onsets are counted along the series, so the count at a row and ``length`` rows
+    before it tell which windows hold the row; a window starts at its first row."""
     marked = onsets(df, target, value, key, order)
-    w = _ordered(key, order)
-    back = w.rowsBetween(-(length - 1), Window.currentRow)
-    seen = F.collect_list(F.when(F.col("_onset"), F.struct(F.col("_onset_no").alias("n"),
-                                                           F.col("_rn").alias("rn")))).over(back)
-    out = (marked.withColumn("_seen", seen).withColumn("_hit", F.explode("_seen"))
-           .withColumn("window_no", F.col("_hit.n").cast("int"))
-           .withColumn("offset", (F.col("_rn") - F.col("_hit.rn")).cast("int"))
-           .drop("_hit", "_seen"))
+    behind = F.lag("_onset_no", length, 0).over(_ordered(key, order))
+    near = marked.withColumn("_behind", behind).where(F.col("_onset_no") > F.col("_behind"))
+    if windows is not None:
+        near = near.where((F.col("_behind") < max(windows)) & (F.col("_onset_no") >= min(windows)))
+    out = near.withColumn("window_no", F.explode(F.sequence(
+        (F.col("_behind") + 1).cast("int"), F.col("_onset_no").cast("int"))))
     if windows is not None:
         out = out.where(F.col("window_no").isin(list(windows)))
-    return out
+    first = F.min("_rn").over(Window.partitionBy(*key, "window_no"))
+    return out.withColumn("offset", (F.col("_rn") - first).cast("int")).drop("_behind")
 
 
 def slice_run(df: DataFrame, target: int, nth: int = 1, add_start_min: float = 0.0,

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from chamberflow.functions import measures as M
-from chamberflow.functions.notes import KeywordRule
+from chamberflow.functions.notes import DEFAULT_RULES, KeywordRule
 from chamberflow.plans import notes as notes_plan
 from chamberflow.schema import MEASURES
 from chamberflow.sources.tables import read_table
@@ -235,6 +235,31 @@ def stay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events")))
 
 
+def compare_rule_sets(samples: DataFrame, meta: DataFrame, notes: DataFrame, own: Sequence[KeywordRule],
+                      default: Sequence[KeywordRule] = DEFAULT_RULES) -> DataFrame:
+    """Per series and pair of labels, the minutes that ``default`` rules and a study's ``own`` rules label so.
+
+    Cutting, drift and times don't depend on the rules, so the series are built once, with the study's rules. The
+    default label is carried along the same series from the default rules' events.
+    """
+    series = preprocess(samples, meta, notes, own).where(F.col("protocol").isNotNull()).select(
+        *KEY, "ts", "protocol", F.lit(KIND_ROW).alias("_kind"))
+    events = notes_plan.protocol_events(notes, default).select(
+        *KEY, F.col("event_ts").alias("ts"), F.col("protocol").alias("_default"), F.lit(KIND_EVENT).alias("_kind"))
+    so_far = Window.partitionBy(*KEY).orderBy("ts", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = series.unionByName(events, allowMissingColumns=True).withColumn(
+        "default_protocol", F.coalesce(F.last("_default", ignorenulls=True).over(so_far), F.lit(0)).cast("int"))
+    return (both.where(F.col("_kind") == KIND_ROW)
+            .groupBy(*KEY, "default_protocol", F.col("protocol").alias("own_protocol"))
+            .agg(F.count(F.lit(1)).alias("minutes"), F.min("ts").alias("first_ts"))
+            .select(*KEY, "default_protocol", "own_protocol", (F.col("default_protocol") != F.col("own_protocol")).alias("changed"),
+                    "minutes", "first_ts"))
+
+
+def compare_rule_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare_rule_sets(*cohort_inputs(spark, data_dir))
+
+
 def subject_code_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return subject_codes(read_table(spark, data_dir, "session_meta")).select(
         *KEY, "code_id", "code_id_comment")

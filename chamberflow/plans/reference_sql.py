@@ -986,3 +986,72 @@ session_meta AS (
 
 
 PREPROCESS_PAIRED_FILES_SQL = _paired_files_sql()
+
+COMPARE_RULE_SETS_SQL = COHORT_CTES + r""",
+default_hits AS (SELECT session_id, room, note_no, ts, comment, """ + _classify_sql() + r""" AS h FROM routed),
+default_times AS (
+    SELECT e.session_id, e.room, e.note_no, e.h.protocol AS protocol,
+           CASE WHEN regexp_matches(e.comment, '([0-9]|0[0-9]|1[0-9]|2[0-3]):[0-5][0-9]')
+                THEN date_trunc('day', e.ts) + CAST(regexp_extract(e.comment, '([0-9]|0[0-9]|1[0-9]|2[0-3]):[0-5][0-9]') || ':00' AS INTERVAL)
+                ELSE e.ts END AS event_ts
+    FROM default_hits e LEFT JOIN drift d USING (session_id)
+    WHERE e.h IS NOT NULL AND (d.note_no IS NULL OR e.note_no <> d.note_no)
+),
+default_events AS (
+    SELECT session_id, room, event_ts, arg_max(protocol, note_no) AS protocol
+    FROM default_times WHERE event_ts IS NOT NULL GROUP BY ALL
+),
+both_labels AS (
+    SELECT l.session_id, l.room, l.ts, l.protocol AS own_protocol, coalesce(e.protocol, 0) AS default_protocol
+    FROM labelled l ASOF LEFT JOIN default_events e
+      ON e.session_id = l.session_id AND e.room = l.room AND l.ts >= e.event_ts
+)
+SELECT session_id, room, default_protocol, own_protocol, default_protocol <> own_protocol AS changed,
+       count(*) AS minutes, min(ts) AS first_ts
+FROM both_labels GROUP BY ALL
+"""
+
+_MEAL_ROWS = SERIES_ROWS_CTES[len(COHORT_CTES):]
+
+MEAL_GLUCOSE_RESPONSE_SQL = STAYS_CTES + _MEAL_ROWS + r""",
+meals AS (
+    SELECT o.session_id, o.room, o.k, r.ts AS onset_ts
+    FROM meal_onsets o JOIN r ON r.session_id = o.session_id AND r.room = o.room AND r.rn = o.onset_rn
+),
+readings AS (SELECT * FROM during WHERE glucose IS NOT NULL),
+found AS (
+    SELECT m.session_id, m.room, m.k, m.onset_ts, max(d.subject) AS subject_id, max(d.treat) AS treat, count(*) AS n_readings,
+           max(d.glucose) AS peak_glucose, arg_min(d.ts, (-d.glucose, d.ts)) AS peak_ts
+    FROM meals m JOIN readings d ON d.session_id = m.session_id AND d.room = m.room
+     AND d.ts >= m.onset_ts AND d.ts < m.onset_ts + INTERVAL 60 MINUTE
+    GROUP BY ALL
+)
+SELECT f.session_id, f.room, CAST(f.k AS INTEGER) AS meal_no, f.subject_id, f.treat, f.onset_ts, f.n_readings,
+       (SELECT d.glucose FROM readings d WHERE d.session_id = f.session_id AND d.room = f.room AND d.ts < f.onset_ts
+        ORDER BY d.ts DESC, d.reading_id DESC LIMIT 1) AS glucose_before,
+       f.peak_glucose, (epoch_us(f.peak_ts) - epoch_us(f.onset_ts)) / 60000000.0 AS minutes_to_peak,
+       (SELECT avg(r.ee_kcal_min) FROM r WHERE r.session_id = f.session_id AND r.room = f.room
+         AND r.ts >= f.onset_ts AND r.ts < f.onset_ts + INTERVAL 60 MINUTE) AS mean_ee_kcal_min
+FROM found f
+"""
+
+STUDY_COVERAGE_SQL = r"""
+WITH items AS (
+    SELECT source_file AS path, 1 AS stay, EXISTS (SELECT 1 FROM chamber_samples s WHERE s.session_id = m.session_id AND s.room = m.room) AS sampled,
+           EXISTS (SELECT 1 FROM chamber_notes n WHERE n.session_id = m.session_id AND time_text IS NOT NULL AND comment IS NOT NULL) AS noted,
+           0 AS monitor, 0 AS saved
+    FROM session_meta m
+    UNION ALL SELECT DISTINCT path, 0, false, false, 1, 0 FROM glucose_readings
+    UNION ALL SELECT path, 0, false, false, 0, 1 FROM processed_files WHERE path LIKE '%\_data.csv' ESCAPE '\' OR path LIKE '%\_combined.csv' ESCAPE '\'
+),
+named AS (SELECT *, regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^([A-Za-z0-9_]{4})_v([0-9]+)_treat([0-9])', ['a', 'b', 'c']) AS k FROM items),
+counts AS (
+    SELECT CASE WHEN k.a <> '' THEN upper(k.a) END AS subject, TRY_CAST(k.b AS INTEGER) AS visit, TRY_CAST(k.c AS INTEGER) AS treat,
+           CAST(sum(stay) AS BIGINT) AS stays, count(*) FILTER (WHERE sampled) AS samples, count(*) FILTER (WHERE noted) AS notes,
+           CAST(sum(monitor) AS BIGINT) AS glucose, CAST(sum(saved) AS BIGINT) AS saved_series
+    FROM named GROUP BY ALL
+)
+SELECT *, list_filter([CASE WHEN glucose = 0 THEN 'glucose' END, CASE WHEN notes = 0 THEN 'notes' END, CASE WHEN samples = 0 THEN 'samples' END,
+                       CASE WHEN saved_series = 0 THEN 'saved_series' END, CASE WHEN stays = 0 THEN 'stays' END], lambda x: x IS NOT NULL) AS missing
+FROM counts
+"""
