@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from html import unescape
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>""",
     re.S)
+#: The same for pages with so many quotes that never end that looking for their ends would take too long.
+_UNQUOTED = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<()()()[!?][^>]*>", re.S)
+MOST_STRAYS = 200
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
@@ -65,35 +69,49 @@ def read_page(html: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
     root = Element("html", frozenset(), None, 0)
     elements, text, stack, at = [root], [], [(root, 0)], 0
     position, end = 0, len(html)
+    # Places in the stack of open elements by tag, and of those that are scopes, so that no tag searches the stack.
+    places: dict[str, list[int]] = defaultdict(list)
+    scopes: list[int] = []
+    markup, strays, last_end = _MARKUP, 0, html.rfind(">")
 
     def close(n):
         nonlocal at
         for element, _ in stack[n:]:
             if element.tag not in INLINE:
                 text.append((stack[n - 1][1], None))
+            places[element.tag].pop()
+            if element.tag in SCOPES:
+                scopes.pop()
         del stack[n:]
         at = stack[-1][1]
 
+    def last(tags):
+        """The place of the innermost open element that is a scope or has one of the tags; 0 if there is none."""
+        return max(scopes[-1] if scopes else 0, *(places[t][-1] if places[t] else 0 for t in tags))
+
     while position < end:
         mark = html.find("<", position)
         if mark < 0:
             mark = end
         if mark > position:
             text.append((at, html[position:mark]))
-        found = _MARKUP.match(html, mark) if mark < end else None
+        found = markup.match(html, mark) if mark < last_end or html.startswith("<!--", mark) else None
         if not found:
             if mark < end:
                 text.append((at, "<"))
             position = mark + 1
             continue
         position = found.end()
+        if found[5]:  # a quote that never ends, which took a look at the whole rest of the page
+            strays += 1
+            if strays == MOST_STRAYS:
+                markup = _UNQUOTED
         shut, tag, attributes = found[1] or found[4], (found[2] or found[5] or "").lower(), found[3] or found[6] or ""
         if not tag or tag == "html":
             continue
         if shut:
-            n = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0].tag == tag), 0)
-            if n:
-                close(n)
+            if places[tag]:
+                close(places[tag][-1])
             continue
         if tag in RAW:
             stop = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, position)
@@ -104,11 +122,8 @@ def read_page(html: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
             continue
         ends = CLOSES.get(tag)
         if ends:
-            n = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0].tag in SCOPES or stack[i][0].tag in ends), 0)
-            while n and stack[n][0].tag in ends:
+            while (n := last(ends)) and stack[n][0].tag in ends:
                 close(n)
-                n = next((i for i in range(len(stack) - 1, 0, -1)
-                          if stack[i][0].tag in SCOPES or stack[i][0].tag in ends), 0)
         if attributes.endswith("/") and tag not in INLINE and tag not in SCOPES:
             continue
         parent = stack[-1][0]
@@ -116,6 +131,9 @@ def read_page(html: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
         parent.children += 1
         at = len(elements)
         elements.append(element)
+        places[tag].append(len(stack))
+        if tag in SCOPES:
+            scopes.append(len(stack))
         stack.append((element, at))
         if tag not in INLINE:
             text.append((at, None))

@@ -3,8 +3,9 @@ most of them, and the rest is compared exactly.
 
 1. Every document gets its set of five-word shingles, a MinHash signature and band keys. Documents
    with equal sets are one text from here on, however many copies there are.
-2. Texts that share a band key are candidates. Their groups are cut into blocks of bounded size,
-   and each pair of blocks is one unit of work, so a large group spreads over many tasks.
+2. Texts that share a band key and enough of their signatures are candidates (``candidates``). Those that
+   such pairs connect form a group. Groups are cut into blocks of bounded size, and each pair of blocks is
+   one unit of work, so a large group spreads over many tasks.
 3. Within a unit, signatures are compared a slice at a time. After each slice a pair is dropped
    when the posterior probability that its similarity reaches the threshold is below a tolerance.
    What is left is compared on the whole shingle sets.
@@ -23,31 +24,34 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chamberflow.llm.candidates import VALUES, band_keys, likely_pairs
 from chamberflow.llm.components import connected
 from chamberflow.llm.rows import only, text_key
 from chamberflow.llm.storage import read_table, stored
-from chamberflow.llm.tokens import mix, shingle_hashes
+from chamberflow.llm.tokens import shingle_hashes
 
 THRESHOLD = 0.8
 WORDS = 5
-#: Two texts at the threshold miss each other in all bands in 3 of a million cases.
-BANDS, ROWS = 24, 4
+#: MinHash values that are compared at a time. Two texts at the threshold miss each other in all bands in about 1 of
+#: 100,000 cases.
+SLICE = 24
 #: Posterior probability below which a candidate is dropped.
 TOLERANCE = 1e-6
 #: Most texts and shingles of a block.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 400_000
 
 _RNG = np.random.default_rng(5)
-_FACTORS = _RNG.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SUMMANDS = _RNG.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
+_FACTORS = _RNG.integers(0, 1 << 31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SUMMANDS = _RNG.integers(0, 1 << 32, VALUES, dtype=np.uint32)
 
-_SKETCH = "doc_id long, text_key long, node long, set_id binary, shingles int, signature binary, bands array<long>"
+_SKETCH = "doc_id long, text_key long, node long, set_id binary, shingles int, signature binary, " \
+          "short binary, bands array<long>"
 _LINKS = "node long, links long, low long, blocks int"
 
 
 def signature_of(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each of the hash functions over a set of shingle hashes."""
-    low = np.full(BANDS * ROWS, 0xFFFFFFFF, dtype=np.uint32)
+    low = np.full(VALUES, 0xFFFFFFFF, dtype=np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(short), 2048):
         values = short[i:i + 2048, None] * _FACTORS + _SUMMANDS
@@ -57,28 +61,22 @@ def signature_of(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
-def band_keys(signature: np.ndarray) -> list[int]:
-    key = np.arange(BANDS, dtype=np.uint64)
-    for column in signature.reshape(BANDS, ROWS).T:
-        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + column)
-    return key.view(np.int64).tolist()
-
-
 def _sketches(batches):
     node = TaskContext.get().partitionId() << 33
     for batch in batches:
         rows = []
         for doc_id, text_key, text in zip(*(c.to_pylist() for c in batch.columns)):
             shingles = shingle_hashes(text, WORDS)
-            row = [doc_id, text_key, node, None, len(shingles), None, None]
+            row = [doc_id, text_key, node, None, len(shingles), None, None, None]
             if len(shingles):
                 signature = signature_of(shingles)
                 row[3] = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-                row[5:] = signature.tobytes(), band_keys(signature)
+                row[5:] = signature.tobytes(), signature.astype(np.uint8).tobytes(), band_keys(signature)
             rows.append(row)
             node += 1
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.list_(pa.int64()))
-        names = ("doc_id", "text_key", "node", "set_id", "shingles", "signature", "bands")
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.binary(),
+                 pa.list_(pa.int64()))
+        names = ("doc_id", "text_key", "node", "set_id", "shingles", "signature", "short", "bands")
         yield pa.RecordBatch.from_arrays([pa.array(c, type=k) for c, k in zip(zip(*rows), kinds)], names=names)
 
 
@@ -100,17 +98,17 @@ def similar_pairs(left: list, right: list, same: bool, threshold: float = THRESH
     """Positions (i, j) of the similar pairs of two lists of (signature, shingle hashes)."""
     a, b = (np.stack([s for s, _ in x]) for x in (left, right))
     equal = np.zeros((len(a), len(b)), dtype=np.uint8)
-    for c in range(BANDS):
+    for c in range(SLICE):
         equal += a[:, c, None] == b[None, :, c]
-    keep = equal >= fewest_matches(BANDS, threshold)
+    keep = equal >= fewest_matches(SLICE, threshold)
     i, j = np.nonzero(np.triu(keep, 1) if same else keep)
     matches = equal[i, j].astype(np.int32)
-    for begin in range(BANDS, BANDS * ROWS, BANDS):
-        part = slice(begin, begin + BANDS)
+    for begin in range(SLICE, VALUES, SLICE):
+        part = slice(begin, begin + SLICE)
         step = 200_000
         for k in range(0, len(i), step):
             matches[k:k + step] += (a[i[k:k + step], part] == b[j[k:k + step], part]).sum(axis=1)
-        stay = matches >= fewest_matches(begin + BANDS, threshold)
+        stay = matches >= fewest_matches(begin + SLICE, threshold)
         i, j, matches = i[stay], j[stay], matches[stay]
     sets = {id(s): set(s.tolist()) for k, side in ((i, left), (j, right)) for s in (side[x][1] for x in np.unique(k))}
     found = np.zeros(len(i), dtype=bool)
@@ -188,10 +186,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     ones = sketches.groupBy("set_id").agg(F.min("node").alias("node"), F.count("*").alias("copies")) \
         .where("set_id is not null")
 
-    keys = sketches.join(ones.select("node"), "node").select("node", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    near = keys.join(shared, "key").where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    groups = connected(near)
+    distinct = sketches.join(ones.select("node"), "node").select("node", "bands", "short")
+    groups = connected(likely_pairs(distinct, fewest_matches(VALUES, threshold)))
     members = stored(groups.select(F.col("a").alias("node"), F.col("b").alias("root"))
                      .unionByName(groups.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
                      .join(ones.select("node", "copies"), "node")

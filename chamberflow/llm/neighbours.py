@@ -2,8 +2,10 @@
 
 Both halves of every vector are quantised separately, so two small codebooks span a fine grid of cells. A
 query visits cells in the order of their summed centroid products, found with a heap, until the visited
-cells hold a stated share of all vectors; those are ranked by exact inner products. Vectors are dealt into
-blocks of cells of bounded size, and each block meets each part of the queries in one task.
+cells hold a certain share of all vectors; those are ranked by exact inner products. The share is measured: the
+true neighbours of some queries are found by exact search, and the smallest share that reaches enough of them
+is taken. Vectors are dealt into blocks of cells of bounded size, and each block meets each part of the queries
+in one task.
 """
 
 from __future__ import annotations
@@ -17,15 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chamberflow.llm.storage import read_table, stored
+from chamberflow.llm.tokens import mix
 
 #: Centroids of each half; vectors that they are fitted on, about.
 CENTROIDS, SAMPLE = 32, 20_000
-#: Share of all vectors that a query's cells hold. Measured recall of the 20 nearest is 0.95 on vectors without
-#: any cluster structure, and higher with one.
-VISITED = 0.6
+#: Share of the true neighbours that searches should find, and queries that it is measured on.
+RECALL, TRIALS = 0.95, 300
 NEAREST = 20
-#: Vectors of a block, and queries that meet it at once.
-BLOCK_ROWS, BLOCK_QUERIES = 8192, 4096
+#: Vectors of a block, and queries that meet it at once. A block's vectors are copied once for each such part of the
+#: queries, so there are far more queries to a part than vectors to a block.
+BLOCK_ROWS, BLOCK_QUERIES = 8192, 32_768
 
 
 def usable(column: str = "embedding") -> Column:
@@ -125,7 +128,45 @@ def nearest_of(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def search(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, visited: float = VISITED,
+def share_to_visit(index: MultiIndex, placed: DataFrame, trials: DataFrame, nearest: int, recall: float = RECALL) -> float:
+    """The smallest share of the vectors in ``placed`` (vec_id, embedding, cell) that the cells of a query must hold so that
+    ``recall`` of the true neighbours of ``trials`` (few rows) are among them."""
+    asked = trials.toPandas()
+    if asked.empty:
+        return 1.0
+    queries, ids = np.stack(asked["embedding"]), asked["vec_id"].to_numpy()
+
+    def best(batches):
+        """The nearest of a whole partition, a batch at a time."""
+        kept = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows, row_ids, cells = _matrix(batch.column("embedding")), *(batch.column(c).to_numpy() for c in ("vec_id", "cell"))
+            q, found, score = nearest_of(queries, ids, rows, row_ids, np.ones((len(queries), len(rows)), bool), nearest)
+            order = np.argsort(row_ids)
+            new = np.rec.fromarrays([q, score, cells[order[np.searchsorted(row_ids[order], found)]]], names="q,score,cell")
+            kept = new if kept is None else np.concatenate([kept, new])
+            kept = kept[np.lexsort((-kept["score"], kept["q"]))]
+            kept = kept[np.arange(len(kept)) - np.searchsorted(kept["q"], kept["q"]) < nearest]
+        if kept is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(kept[c])) for c in ("q", "score", "cell")],
+                                             names=["q", "score", "cell"])
+
+    found = placed.mapInArrow(best, "q long, score double, cell int")
+    order = Window.partitionBy("q").orderBy(F.desc("score"))
+    cells = (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest)
+             .groupBy("q").agg(F.collect_list("cell").alias("cells")).collect())  # a row for each trial
+    total, counts, needed = index.counts.sum(), index.counts.reshape(-1), []
+    for r in cells:
+        way = index.visit(queries[r.q], total)
+        held = np.zeros(len(counts))
+        held[way] = np.cumsum(counts[way])
+        needed += (held[r.cells] / total).tolist()
+    return float(np.quantile(needed, recall, method="higher")) if needed else 1.0
+
+
+def search(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, recall: float = RECALL,
            centroids: int = CENTROIDS) -> DataFrame:
     """The ``nearest`` rows of ``vectors`` (vec_id, embedding) by inner product for every row of ``queries``.
 
@@ -168,7 +209,11 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, visit
     index.place(counts)
 
     asked = stored(clean(queries).where(F.size("embedding") == width), "queries")
-    parts = max(1, -(-asked.count() // BLOCK_QUERIES))
+    n_asked = asked.count()
+    # Chosen by a hash, a few more than needed, so that the number of trials is bounded whatever the queries are.
+    some_asked = asked.where(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(1_000_000)) < 1_000_000 * min(1.0, 1.2 * TRIALS / max(n_asked, 1)))
+    visited = share_to_visit(index, placed, some_asked.limit(TRIALS), nearest, recall)
+    parts = max(1, -(-n_asked // BLOCK_QUERIES))
     place = spark.createDataFrame([(i, int(b), int(p)) for i, (b, p) in enumerate(zip(index.block, index.parts))],
                                   "grid_row int, block int, parts int")
     held = (placed.withColumn("grid_row", F.floor(F.col("cell") / len(index.second)).cast("int"))
@@ -178,14 +223,15 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, visit
 
     def visit(batches):
         for batch in batches:
-            ids, found = batch.column("vec_id").to_pylist(), []
-            for n, q in enumerate(_matrix(batch.column("embedding")) if ids else []):
+            ids, found = batch.column("vec_id").to_numpy(), []
+            part_of = (mix(ids.astype(np.uint64)) % np.uint64(parts)).tolist()
+            for n, q in enumerate(_matrix(batch.column("embedding")) if len(ids) else []):
                 cells = index.visit(q, max(visited * total, nearest + 1))
                 mask = np.zeros(len(counts), dtype=np.uint8)
                 mask[cells] = 1
                 grid = np.unique(cells // len(index.second))
                 for block in {int(b) + p for b, c in zip(index.block[grid], index.parts[grid]) for p in range(c)}:
-                    found.append((block, ids[n] // 20 % parts, n, np.packbits(mask).tobytes()))
+                    found.append((block, part_of[n], n, np.packbits(mask).tobytes()))
             block, part, n, cells = list(zip(*found)) or [()] * 4
             chosen = batch.take(pa.array(n, pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(block, pa.int32()), pa.array(part, pa.int32()),

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -47,6 +48,16 @@ def test_main_text_of_a_very_long_page():
     assert maintext.main_texts([page], maintext.fit_trees()) == ["\n".join(lines)]
 
 
+@pytest.mark.parametrize("tag", ["<b>x", "<b><i>x</b>", "<p><span>x</p></u>", "<div>x</i>", "<li>x", "<td>x</div>", '<a href="x>y', "<a 'x"])
+def test_broken_markup_takes_time_in_proportion(tag):
+    def seconds(n):
+        start = time.process_time()
+        read_page(tag * n)
+        return time.process_time() - start
+
+    assert seconds(160_000) < 30 * max(seconds(16_000), 0.05)
+
+
 def test_archives_give_back_all_pages(spark):
     long, other = "é" * 600, "<p>" + "x" * 2000
     rows = [(1, "http://a", long), (7, "http://b", long), (3, None, long), (4, "c d\r\nX: y", "short"), (5, "e", "short"),
