@@ -7,7 +7,8 @@ and again, until what is left is shorter than the smallest class. Such short end
 one sequence to the next.
 
 What a worker can't fill (fewer than k pieces for each class, so a bounded number of tokens for
-each worker) is joined end to end across workers, so that only the very last sequence is padded.
+each worker) is joined end to end across workers. The very last sequence is padded, and those of classes that
+don't divide the capacity by up to ``classes`` ids.
 """
 
 from __future__ import annotations
