@@ -1,20 +1,20 @@
 """Harmonic packing of tokenised documents into sequences of one capacity.
 
-A piece belongs to class k when it is ``capacity // k`` tokens long, and a sequence of class k
-holds exactly k such pieces. Every worker fills its sequences by itself. A document longer than
-the capacity gives whole sequences first; the rest is cut to the largest class it fills, again
-and again, until what is left is shorter than the smallest class. Such short ends run on from
-one sequence to the next.
-
-What a worker can't fill (fewer than k pieces for each class, so a bounded number of tokens for
-each worker) is joined end to end across workers. The very last sequence is padded, and those of classes that
-don't divide the capacity by up to ``classes`` ids.
+A document is of class k when k documents of its length fit into a sequence, but not k + 1. A sequence of
+class k takes exactly k such documents, whole, and every worker fills its sequences by itself. The gap that they
+leave is closed with other text: documents shorter than the smallest class, what is left of documents longer than
+a sequence, and, while too many gaps are open, whatever comes next. Only these are cut, so there are about as many
+cuts as sequences.
+
+What a worker can't fill (fewer than k documents for each class and a few open gaps, so a bounded number of
+tokens for each worker) is joined end to end across workers. Only the very last sequence is padded.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import defaultdict, deque
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -26,8 +26,10 @@ from chamberflow.llm.storage import read_table, stored
 from chamberflow.llm.tokens import END_ID, encoder, tokenizer_spec
 
 CAPACITY = 4096
-#: Number of classes; ends shorter than capacity / CLASSES tokens have no class.
+#: Number of classes; shorter documents close gaps.
 CLASSES = 16
+#: Sequences with a gap that a worker keeps open, at most.
+OPEN = 16
 #: Sequences joined across workers are numbered from here.
 JOINED = 1 << 62
 
@@ -46,55 +48,77 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, _ARROW)], schema=_ARROW)
 
 
-def cut_lengths(n: int, capacity: int = CAPACITY, classes: int = CLASSES) -> list[tuple[int, int]]:
-    """(class, length) of the pieces of a document of ``n`` tokens; class 0 is a short end."""
-    cuts = [(1, capacity)] * (n // capacity)
-    n %= capacity
-    while n:
-        k = next((k for k in range(2, classes + 1) if capacity // k <= n), 0)
-        cuts.append((k, capacity // k if k else n))
-        n -= cuts[-1][1]
-    return cuts
+class Bins:
+    """The sequences that one worker is filling. A piece is (doc_id, start, ids, tokens of its document), with four
+    bytes for each id."""
+
+    def __init__(self, capacity: int = CAPACITY, classes: int = CLASSES, most_open: int = OPEN):
+        self.capacity, self.classes, self.most_open = capacity, classes, most_open
+        self._classes: dict[int, list[tuple]] = defaultdict(list)
+        self._gaps: deque[tuple[list[tuple], int]] = deque()  # pieces of a sequence, and the tokens it lacks
+        self._loose: deque[tuple] = deque()
+        self._loose_tokens = 0
+
+    def add(self, doc_id: int | None, ids: bytes) -> Iterator[list[tuple]]:
+        """Take in a document and give out the sequences that are full now."""
+        total, at, view = len(ids) // 4, 0, memoryview(ids)
+        while total - at > self.capacity:
+            yield [(doc_id, at, view[4 * at:4 * (at + self.capacity)], total)]
+            at += self.capacity
+        rest = (doc_id, at, memoryview(ids[4 * at:]), total)
+        k = self.capacity // (total - at)
+        if at or k > self.classes or len(self._gaps) >= self.most_open:
+            self._loose.append(rest)
+            self._loose_tokens += total - at
+        else:
+            self._classes[k].append(rest)
+            if len(self._classes[k]) == k:
+                pieces = self._classes.pop(k)
+                self._gaps.append((pieces, self.capacity - sum(len(p[2]) // 4 for p in pieces)))
+        yield from self._close_gaps()
+
+    def _close_gaps(self) -> Iterator[list[tuple]]:
+        while self._gaps or self._loose_tokens >= self.capacity:
+            pieces, room = self._gaps.popleft() if self._gaps else ([], self.capacity)
+            while room and self._loose:
+                doc_id, start, ids, total = self._loose.popleft()
+                size = min(room, len(ids) // 4)
+                pieces.append((doc_id, start, ids[:4 * size], total))
+                if 4 * size < len(ids):
+                    self._loose.appendleft((doc_id, start + size, ids[4 * size:], total))
+                room -= size
+                self._loose_tokens -= size
+            if room:
+                self._gaps.appendleft((pieces, room))
+                return
+            yield pieces
+
+    def left(self) -> list[tuple]:
+        """All pieces that are in no full sequence."""
+        return [p for pieces in [*self._classes.values(), *(g for g, _ in self._gaps), self._loose] for p in pieces]
 
 
 def _fill(batches, spec, capacity, classes, end_id, with_ids):
     """Sequences of one worker, then, without a sequence, what it could not fill."""
     encode, worker = encoder(spec.value).encode, TaskContext.get().partitionId()
-    end, number = end_id.to_bytes(4, "little"), worker << 32
-    waiting: dict[int, list[tuple]] = defaultdict(list)
-    ends, room, out = [], capacity, []
+    end, number, bins, out = end_id.to_bytes(4, "little"), worker << 32, Bins(capacity, classes), []
+
+    def place(pieces, sequence):
+        offset = 0
+        for doc_id, start, ids, total in pieces:
+            carried = bytes(ids) if with_ids or sequence is None else None
+            out.append((doc_id, start, len(ids) // 4, zlib.crc32(ids), total, sequence, offset, carried, worker))
+            offset += len(ids) // 4
+
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            ids = memoryview(encode(text) + end)
-            total, at = len(ids) // 4, 0
-            for k, length in cut_lengths(total, capacity, classes):
-                while length:
-                    size = length if k else min(length, room)
-                    part = ids[4 * at:4 * (at + size)]
-                    piece = (doc_id, at, size, zlib.crc32(part), total, bytes(part))
-                    at, length = at + size, length - size
-                    if k:
-                        waiting[k].append(piece)
-                        full = waiting.pop(k) if len(waiting[k]) == k else None
-                    else:
-                        ends.append(piece)
-                        room -= size
-                        full = None if room else ends
-                        if full:
-                            ends, room = [], capacity
-                    if full:
-                        offset = 0
-                        for p in full:
-                            out.append((*p[:5], number, offset, p[5] if with_ids else None, worker))
-                            offset += p[2]
-                        number += 1
+            for full in bins.add(doc_id, encode(text) + end):
+                place(full, number)
+                number += 1
             if len(out) >= 5000:
                 yield _batch(out)
-                out = []
-    offset = 0
-    for p in [p for k in sorted(waiting) for p in waiting[k]] + ends:
-        out.append((*p[:5], None, offset, p[5], worker))
-        offset += p[2]
+                out.clear()
+    place(bins.left(), None)
     yield _batch(out)
 
 
