@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
-from chamberflow.llm.rows import only
-from chamberflow.llm.statistics import FEATURES, document_statistics, labelled
+from chamberflow.llm.statistics import FEATURES, document_statistics, labelled, matrix
 from chamberflow.llm.storage import read_table
 
 WAVES = 160
@@ -59,10 +59,6 @@ def isotonic(x: np.ndarray, share: np.ndarray, weight: np.ndarray) -> tuple[np.n
     return p[:, 0] / p[:, 2], p[:, 1] / p[:, 2]
 
 
-def _matrix(batches):
-    return np.array([f for batch in batches for f in batch.column("features").to_pylist()])
-
-
 def fit_quality(marked: DataFrame, waves: int = WAVES, width: float = WIDTH, penalty: float = PENALTY,
                 seed: int = 11) -> QualityModel:
     """Fit on labelled rows (doc_id, features, label): folds 0 and 1 give the weights, fold 3
@@ -84,7 +80,7 @@ def fit_quality(marked: DataFrame, waves: int = WAVES, width: float = WIDTH, pen
         total = np.zeros((waves + 2, waves + 2))
         for batch in batches:
             if batch.num_rows:
-                z = np.hstack([model.transform(_matrix([batch])), np.array(batch.column("label"))[:, None]])
+                z = np.hstack([model.transform(matrix(batch.column("features"))), np.array(batch.column("label"))[:, None]])
                 total += z.T @ z
         i, j = np.triu_indices(waves + 2)
         if total.any():
@@ -105,7 +101,7 @@ def fit_quality(marked: DataFrame, waves: int = WAVES, width: float = WIDTH, pen
     def scores(batches):
         for batch in batches:
             if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([pa.array(model.raw(_matrix([batch]))), batch.column("label")],
+                yield pa.RecordBatch.from_arrays([pa.array(model.raw(matrix(batch.column("features")))), batch.column("label")],
                                                  names=["raw", "label"])
 
     bins = (check.select("features", "label").mapInArrow(scores, "raw double, label int")
@@ -117,22 +113,19 @@ def fit_quality(marked: DataFrame, waves: int = WAVES, width: float = WIDTH, pen
     return model
 
 
-def _scored(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, bool]:
-    """The scores of all documents, and whether there were labelled rows to learn them from."""
-    statistics = document_statistics(docs)
+def _scored(docs: DataFrame, labels: DataFrame, carry: bool = False) -> tuple[DataFrame, bool]:
+    """The scores of all documents, and whether there were labelled rows to learn them from. With ``carry`` the
+    whole row comes along as ``document``."""
+    statistics = document_statistics(docs, carry)
     model = fit_quality(labelled(statistics, labels).where(fold() != 2))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches):
-        for batch in batches:
-            values = shared.value.score(_matrix([batch]).reshape(batch.num_rows, len(FEATURES)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"),
-                                              pa.array(values, pa.float64())], names=["doc_id", "text_key", "score"])
+    def score(features: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(matrix(features)), pa.float64())
 
-    scores = (statistics.select("doc_id", "text_key", "features")
-              .mapInArrow(score, "doc_id long, text_key long, score double")
+    scores = (statistics.withColumn("score", arrow_udf(score, "double")("features"))
               .select("doc_id", "text_key", (fold() == 2).alias("held_out"), "score",
-                      (F.col("score") >= ACCEPTED).cast("int").alias("predicted")))
+                      (F.col("score") >= ACCEPTED).cast("int").alias("predicted"), *(["document"] if carry else [])))
     return scores, model.weights is not None
 
 
@@ -149,8 +142,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` predicted to be good, with all their columns; all rows if no labelled ones match to
     learn from."""
-    scores, learned = _scored(docs, labels)
-    return only(docs, scores.where("predicted = 1")) if learned else docs
+    scores, learned = _scored(docs, labels, carry=True)
+    return scores.where("predicted = 1").select("document.*") if learned else docs
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

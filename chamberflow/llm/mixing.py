@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
-from chamberflow.llm.rows import only, text_key
+from chamberflow.llm.rows import text_key, whole_row
 from chamberflow.llm.storage import read_table, stored
 from chamberflow.llm.tokens import word_hashes
 
@@ -47,20 +48,19 @@ def profiles(counts: pa.Array) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
-def measured_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, ``source``, ``lang``, ``tokens`` and word ``counts`` of every row of ``docs``."""
-    def measure(batches):
-        for batch in batches:
-            found = [vocabulary_counts(t) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "text_key", "source", "lang")),
-                 pa.array([n for _, n in found], pa.int64()), pa.array([c for c, _ in found], pa.binary())],
-                names=["doc_id", "text_key", "source", "lang", "tokens", "counts"])
+def measured_documents(docs: DataFrame, carry: bool = False) -> DataFrame:
+    """``doc_id``, ``text_key``, ``source``, ``lang``, ``tokens`` and word ``counts`` of every row of ``docs``; with
+    ``carry`` the whole row too, as ``document``."""
+    def measure(texts: pa.Array) -> pa.Array:
+        found = [vocabulary_counts(t) for t in texts.to_pylist()]
+        return pa.StructArray.from_arrays([pa.array([n for _, n in found], pa.int64()),
+                                           pa.array([c for c, _ in found], pa.binary())], ["tokens", "counts"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
-                        *[F.col(c).cast("string").alias(c) for c in ("source", "lang", "text")])
-    return stored(texts.mapInArrow(measure, "doc_id long, text_key long, source string, lang string, tokens long, "
-                                            "counts binary"), "measured")
+    words = arrow_udf(measure, "struct<tokens long, counts binary>")(F.col("text").cast("string"))
+    rows = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
+                              *[F.col(c).cast("string").alias(c) for c in ("source", "lang")], words.alias("words"),
+                              *whole_row(carry)), "measured")
+    return rows.select("doc_id", "text_key", "source", "lang", "words.*", *(["document"] if carry else []))
 
 
 def _next_start(measured: DataFrame, centres: np.ndarray) -> np.ndarray | None:
@@ -175,20 +175,17 @@ def margin_shares(raked: DataFrame) -> DataFrame:
         "missed", F.abs(F.col("drawn") - F.col("wanted")) > MISSED * F.col("wanted"))
 
 
-def mix_with_shares(docs: DataFrame, targets: dict[str, dict] | None = None,
-                    budget: float | None = None) -> tuple[DataFrame, DataFrame]:
+def mix_with_shares(docs: DataFrame, targets: dict[str, dict] | None = None, budget: float | None = None,
+                    carry: bool = False) -> tuple[DataFrame, DataFrame]:
     """What ``mix_documents`` returns, and the shares that the draw reaches (``margin_shares``). Missed targets are
-    logged as well."""
-    measured = measured_documents(docs)
+    logged as well. With ``carry`` the whole row comes along as ``document``."""
+    measured = measured_documents(docs, carry)
     centres = fit_topics(measured)
 
-    def assign(batches):
-        for batch in batches:
-            topics = (profiles(batch.column("counts")) @ centres.T).argmax(axis=1)
-            yield batch.drop_columns(["counts"]).append_column("topic", pa.array(topics, pa.int32()))
+    def assign(counts: pa.Array) -> pa.Array:
+        return pa.array((profiles(counts) @ centres.T).argmax(axis=1), pa.int32())
 
-    rows = stored(measured.mapInArrow(assign, "doc_id long, text_key long, source string, lang string, tokens long, "
-                                              "topic int"), "topics")
+    rows = measured.withColumn("topic", arrow_udf(assign, "int")("counts")).drop("counts")
     cells = stored(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     budget = usual_budget(cells, targets) if budget is None else min(budget, total)
@@ -202,7 +199,8 @@ def mix_with_shares(docs: DataFrame, targets: dict[str, dict] | None = None,
     same = [F.col(m).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS]
     draw = F.pmod(F.xxhash64(F.lit("draw"), "doc_id", "text_key"), F.lit(1 << 40)) / float(1 << 40)
     mixed = (rows.join(ratios, same[0] & same[1] & same[2])
-             .select("doc_id", "text_key", *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("sampled")))
+             .select("doc_id", "text_key", *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("sampled"),
+                     *(["document"] if carry else [])))
     return mixed, shares
 
 
@@ -220,7 +218,7 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict] | None = None, budge
 
 def mixed_documents(docs: DataFrame, targets: dict[str, dict] | None = None, budget: float | None = None) -> DataFrame:
     """The drawn rows of ``docs``, with all their columns."""
-    return only(docs, mix_documents(docs, targets, budget).where("sampled"))
+    return mix_with_shares(docs, targets, budget, carry=True)[0].where("sampled").select("document.*")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

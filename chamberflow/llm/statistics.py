@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
-from chamberflow.llm.rows import text_key
+from chamberflow.llm.rows import text_key, whole_row
 from chamberflow.llm.storage import stored
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -53,26 +54,29 @@ def describe(text: str | None) -> tuple[list[int], list[float]]:
              dup_lines / len(lines), same / n])
 
 
-def _describe(batches):
-    for batch in batches:
-        found = [describe(t) for t in batch.column(2).to_pylist()]
-        counts = list(zip(*(c for c, _ in found))) or [()] * len(COUNTS)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), *(pa.array(c, pa.int64()) for c in counts),
-             pa.array([f for _, f in found], pa.list_(pa.float64()))],
-            names=["doc_id", "text_key", *COUNTS, "features"])
+def _describe(texts: pa.Array) -> pa.Array:
+    found = [describe(t) for t in texts.to_pylist()]
+    counts = list(zip(*(c for c, _ in found))) or [()] * len(COUNTS)
+    return pa.StructArray.from_arrays([*(pa.array(c, pa.int64()) for c in counts),
+                                       pa.array([f for _, f in found], pa.list_(pa.float64()))], [*COUNTS, "features"])
 
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, the counts and the features of every row of ``docs`` (doc_id, text).
+def document_statistics(docs: DataFrame, carry: bool = False) -> DataFrame:
+    """``doc_id``, ``text_key``, the counts and the features of every row of ``docs`` (doc_id, text). With ``carry``
+    the whole row comes along as ``document``, so that a verdict needs no join to find its text again.
 
     A null text counts as an empty one: all its values are zero.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
-                        F.col("text").cast("string").alias("text"))
     kinds = ", ".join(f"{c} long" for c in COUNTS)
-    return stored(texts.mapInArrow(_describe, f"doc_id long, text_key long, {kinds}, features array<double>"),
-                  "statistics")
+    said = arrow_udf(_describe, f"struct<{kinds}, features array<double>>")(F.col("text").cast("string"))
+    rows = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
+                              said.alias("said"), *whole_row(carry)), "statistics")
+    return rows.select("doc_id", "text_key", "said.*", *(["document"] if carry else []))
+
+
+def matrix(features: pa.Array) -> np.ndarray:
+    """A row for each document, a column for each feature."""
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), len(FEATURES))
 
 
 def labelled(statistics: DataFrame, labels: DataFrame, column: str = "quality") -> DataFrame:
