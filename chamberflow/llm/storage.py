@@ -7,6 +7,8 @@ import tempfile
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from chamberflow.session import shared_dir
 from chamberflow.sources import tables
 
 _SENT: set[str] = set()
+_WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
 def send_code(spark: SparkSession) -> None:
@@ -49,9 +52,29 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     path = new_folder(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
+    if (written := _WRITTEN.get()) is not None:
+        written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def tables_written() -> Iterator[list[str]]:
+    """The paths of the tables that ``stored`` writes inside the block, in order."""
+    token = _WRITTEN.set([])
+    try:
+        yield _WRITTEN.get()
+    finally:
+        _WRITTEN.reset(token)
+
+
+def remove_all_but_last(written: list[str]) -> None:
+    """Remove tables listed by ``tables_written``, except the last one, which needs none of them any more."""
+    while len(written) > 1:
+        filesystem, path = _filesystem(written[0])
+        filesystem.delete_dir(path)
+        del written[0]
+
+
 def _filesystem(uri: str):
     from pyarrow import fs
 
