@@ -13,7 +13,7 @@ from chamberflow.llm.jaccard import one_of_each
 from chamberflow.llm.mixing import mixed_documents
 from chamberflow.llm.packing import pack_documents
 from chamberflow.llm.rules import passing_documents
-from chamberflow.llm.storage import read_table, stored
+from chamberflow.llm.storage import read_table, remove_all_but_last, stored, tables_written
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,8 +51,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents of ``data_dir``."""
+    """All stages over the documents of ``data_dir``. Once a stage is written, the tables that led to it are removed."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    with tables_written() as written:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+            remove_all_but_last(written)
     return docs
