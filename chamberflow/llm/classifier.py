@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from chamberflow.llm.statistics import FEATURES, document_statistics, labelled, matrix
+from chamberflow.llm.statistics import FEATURES, described, document_statistics, labelled, matrix
 from chamberflow.llm.storage import read_table
 
 WAVES = 160
@@ -116,8 +116,10 @@ def fit_quality(marked: DataFrame, waves: int = WAVES, width: float = WIDTH, pen
 def _scored(docs: DataFrame, labels: DataFrame, carry: bool = False) -> tuple[DataFrame, bool]:
     """The scores of all documents, and whether there were labelled rows to learn them from. With ``carry`` the
     whole row comes along as ``document``."""
-    statistics = document_statistics(docs, carry)
+    statistics = document_statistics(docs)
     model = fit_quality(labelled(statistics, labels).where(fold() != 2))
+    if carry:
+        statistics = described(docs, carry)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(features: pa.Array) -> pa.Array:

@@ -61,19 +61,24 @@ def _describe(texts: pa.Array) -> pa.Array:
                                        pa.array([f for _, f in found], pa.list_(pa.float64()))], [*COUNTS, "features"])
 
 
-def document_statistics(docs: DataFrame, carry: bool = False) -> DataFrame:
-    """``doc_id``, ``text_key``, the counts and the features of every row of ``docs`` (doc_id, text). With ``carry``
-    the whole row comes along as ``document``, so that a verdict needs no join to find its text again.
-
-    A null text counts as an empty one: all its values are zero.
-    """
+def described(docs: DataFrame, carry: bool = False) -> DataFrame:
+    """What ``document_statistics`` returns, worked out anew wherever it is used. With ``carry`` the whole row comes
+    along as ``document``, so that a verdict needs neither a join to find its text nor a copy of it."""
     kinds = ", ".join(f"{c} long" for c in COUNTS)
     said = arrow_udf(_describe, f"struct<{kinds}, features array<double>>")(F.col("text").cast("string"))
-    rows = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
-                              said.alias("said"), *whole_row(carry)), "statistics")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), said.alias("said"),
+                       *whole_row(carry))
     return rows.select("doc_id", "text_key", "said.*", *(["document"] if carry else []))
 
 
+def document_statistics(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, the counts and the features of every row of ``docs`` (doc_id, text).
+
+    A null text counts as an empty one: all its values are zero.
+    """
+    return stored(described(docs), "statistics")
+
+
 def matrix(features: pa.Array) -> np.ndarray:
     """A row for each document, a column for each feature."""
     return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), len(FEATURES))
