@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from chamberflow.llm.statistics import FEATURES, described, document_statistics, labelled, matrix
+from chamberflow.llm.statistics import FEATURES, describe_all, document_statistics, labelled, matrix
 from chamberflow.llm.storage import read_table
 
 WAVES = 160
@@ -113,39 +113,37 @@ def fit_quality(marked: DataFrame, waves: int = WAVES, width: float = WIDTH, pen
     return model
 
 
-def _scored(docs: DataFrame, labels: DataFrame, carry: bool = False) -> tuple[DataFrame, bool]:
-    """The scores of all documents, and whether there were labelled rows to learn them from. With ``carry`` the
-    whole row comes along as ``document``."""
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for every row of
+    ``docs`` (doc_id, text). Only the text's statistics enter a score, never its id, source or language.
+
+    Null and empty texts have statistics of zero and are scored by them. Repeated rows get equal
+    scores. Without labelled rows every score is 0.5.
+    """
     statistics = document_statistics(docs)
     model = fit_quality(labelled(statistics, labels).where(fold() != 2))
-    if carry:
-        statistics = described(docs, carry)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(features: pa.Array) -> pa.Array:
         return pa.array(shared.value.score(matrix(features)), pa.float64())
 
-    scores = (statistics.withColumn("score", arrow_udf(score, "double")("features"))
+    return (statistics.withColumn("score", arrow_udf(score, "double")("features"))
               .select("doc_id", "text_key", (fold() == 2).alias("held_out"), "score",
-                      (F.col("score") >= ACCEPTED).cast("int").alias("predicted"), *(["document"] if carry else [])))
-    return scores, model.weights is not None
-
-
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for every row of
-    ``docs`` (doc_id, text). Only the text's statistics enter a score, never its id, source or language.
-
-    Null and empty texts have statistics of zero and are scored by them. Repeated rows get equal
-    scores. Without labelled rows every score is 0.5.
-    """
-    return _scored(docs, labels)[0]
+                      (F.col("score") >= ACCEPTED).cast("int").alias("predicted")))
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` predicted to be good, with all their columns; all rows if no labelled ones match to
-    learn from."""
-    scores, learned = _scored(docs, labels, carry=True)
-    return scores.where("predicted = 1").select("document.*") if learned else docs
+    learn from. Each text is scored where it lies."""
+    model = fit_quality(labelled(document_statistics(docs), labels).where(fold() != 2))
+    if model.weights is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def accept(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(matrix(describe_all(texts).field("features"))) >= ACCEPTED)
+
+    return docs.where(arrow_udf(accept, "boolean")(F.col("text").cast("string")))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

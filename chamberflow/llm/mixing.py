@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from chamberflow.llm.rows import text_key, whole_row
+from chamberflow.llm.rows import text_key
 from chamberflow.llm.storage import read_table, stored
 from chamberflow.llm.tokens import word_hashes
 
@@ -48,24 +48,21 @@ def profiles(counts: pa.Array) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
-def measured(docs: DataFrame, carry: bool = False) -> DataFrame:
-    """What ``measured_documents`` returns, worked out anew wherever it is used; with ``carry`` the whole row too, as
-    ``document``."""
+def _keys(docs: DataFrame) -> list[Column]:
+    return [F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
+            *[F.col(c).cast("string").alias(c) for c in ("source", "lang")]]
+
+
+def measured_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``source``, ``lang``, ``tokens`` and word ``counts`` of every row of ``docs``."""
     def measure(texts: pa.Array) -> pa.Array:
         found = [vocabulary_counts(t) for t in texts.to_pylist()]
         return pa.StructArray.from_arrays([pa.array([n for _, n in found], pa.int64()),
                                            pa.array([c for c, _ in found], pa.binary())], ["tokens", "counts"])
 
     words = arrow_udf(measure, "struct<tokens long, counts binary>")(F.col("text").cast("string"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
-                       *[F.col(c).cast("string").alias(c) for c in ("source", "lang")], words.alias("words"),
-                       *whole_row(carry))
-    return rows.select("doc_id", "text_key", "source", "lang", "words.*", *(["document"] if carry else []))
-
-
-def measured_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, ``source``, ``lang``, ``tokens`` and word ``counts`` of every row of ``docs``."""
-    return stored(measured(docs), "measured")
+    return stored(docs.select(*_keys(docs), words.alias("words")), "measured").select(
+        "doc_id", "text_key", "source", "lang", "words.*")
 
 
 def _next_start(measured: DataFrame, centres: np.ndarray) -> np.ndarray | None:
@@ -183,15 +180,17 @@ def margin_shares(raked: DataFrame) -> DataFrame:
 def mix_with_shares(docs: DataFrame, targets: dict[str, dict] | None = None, budget: float | None = None,
                     carry: bool = False) -> tuple[DataFrame, DataFrame]:
     """What ``mix_documents`` returns, and the shares that the draw reaches (``margin_shares``). Missed targets are
-    logged as well. With ``carry`` the whole row comes along as ``document``."""
+    logged as well. With ``carry`` each row has all its columns as ``document``, in place of ``tokens``."""
     counted = measured_documents(docs)
     centres = fit_topics(counted)
 
     def assign(counts: pa.Array) -> pa.Array:
         return pa.array((profiles(counts) @ centres.T).argmax(axis=1), pa.int32())
 
-    topic = arrow_udf(assign, "int")("counts")
-    rows = counted.withColumn("topic", topic).drop("counts")
+    def assign_texts(texts: pa.Array) -> pa.Array:
+        return assign(pa.array([vocabulary_counts(t)[0] for t in texts.to_pylist()], pa.binary()))
+
+    rows = counted.withColumn("topic", arrow_udf(assign, "int")("counts")).drop("counts")
     cells = stored(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     budget = usual_budget(cells, targets) if budget is None else min(budget, total)
@@ -205,10 +204,11 @@ def mix_with_shares(docs: DataFrame, targets: dict[str, dict] | None = None, bud
     same = [F.col(m).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS]
     draw = F.pmod(F.xxhash64(F.lit("draw"), "doc_id", "text_key"), F.lit(1 << 40)) / float(1 << 40)
     if carry:
-        rows = measured(docs, carry).withColumn("topic", topic).drop("counts")
+        topic = arrow_udf(assign_texts, "int")(F.col("text").cast("string")).alias("topic")
+        rows = docs.select(*_keys(docs), topic, F.struct("*").alias("document"))
     mixed = (rows.join(ratios, same[0] & same[1] & same[2])
-             .select("doc_id", "text_key", *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("sampled"),
-                     *(["document"] if carry else [])))
+             .select("doc_id", "text_key", *MARGINS, "document" if carry else "tokens", "probability",
+                     (draw < F.col("probability")).alias("sampled")))
     return mixed, shares
 
 

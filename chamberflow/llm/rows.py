@@ -10,11 +10,6 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(F.col(text).cast("string"))
 
 
-def whole_row(carry: bool = True) -> list[Column]:
-    """All columns of a table as one, ``document``, if they are to be carried along."""
-    return [F.struct("*").alias("document")] if carry else []
-
-
 def only(docs: DataFrame, keys: DataFrame, once: bool = False) -> DataFrame:
     """The rows of ``docs`` whose (doc_id, text) is in ``keys`` (doc_id, text_key), with all columns.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from chamberflow.llm.rows import text_key, whole_row
+from chamberflow.llm.rows import text_key
 from chamberflow.llm.storage import stored
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -54,29 +54,23 @@ def describe(text: str | None) -> tuple[list[int], list[float]]:
              dup_lines / len(lines), same / n])
 
 
-def _describe(texts: pa.Array) -> pa.Array:
+def describe_all(texts: pa.Array) -> pa.Array:
+    """The counts and ``features`` of each text."""
     found = [describe(t) for t in texts.to_pylist()]
     counts = list(zip(*(c for c, _ in found))) or [()] * len(COUNTS)
     return pa.StructArray.from_arrays([*(pa.array(c, pa.int64()) for c in counts),
                                        pa.array([f for _, f in found], pa.list_(pa.float64()))], [*COUNTS, "features"])
 
 
-def described(docs: DataFrame, carry: bool = False) -> DataFrame:
-    """What ``document_statistics`` returns, worked out anew wherever it is used. With ``carry`` the whole row comes
-    along as ``document``, so that a verdict needs neither a join to find its text nor a copy of it."""
-    kinds = ", ".join(f"{c} long" for c in COUNTS)
-    said = arrow_udf(_describe, f"struct<{kinds}, features array<double>>")(F.col("text").cast("string"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), said.alias("said"),
-                       *whole_row(carry))
-    return rows.select("doc_id", "text_key", "said.*", *(["document"] if carry else []))
-
-
 def document_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key``, the counts and the features of every row of ``docs`` (doc_id, text).
 
     A null text counts as an empty one: all its values are zero.
     """
-    return stored(described(docs), "statistics")
+    kinds = ", ".join(f"{c} long" for c in COUNTS)
+    said = arrow_udf(describe_all, f"struct<{kinds}, features array<double>>")(F.col("text").cast("string"))
+    return stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
+                              said.alias("said")), "statistics").select("doc_id", "text_key", "said.*")
 
 
 def matrix(features: pa.Array) -> np.ndarray:
