@@ -54,6 +54,20 @@ def test_linked_rows_connect_what_all_pairs_connect():
         assert groups(zip(i.tolist(), j.tolist()), len(rows)) == groups(all_pairs, len(rows))
 
 
+def test_a_large_group_gives_fewer_pairs_than_texts():
+    """Half of the texts are like all of the first half, but not like the first text."""
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 256, candidates.VALUES).astype(np.uint8)
+    rows = np.tile(base, (400, 1))
+    rows[0, :20] += 1
+    rows[200:, 40:60] += 1
+    i, j = candidates.linked_rows(rows, 70)
+    assert len(i) == 399 and groups(zip(i.tolist(), j.tolist()), 400) == [0] * 400
+    upper = np.arange(400) % 2 == 1
+    i, j = candidates.linking_rows(rows, upper, 70)
+    assert len(i) == 1 and upper[i[0]] != upper[j[0]]
+
+
 def test_large_keys_are_cut_into_blocks(spark, monkeypatch):
     monkeypatch.setattr(candidates, "KEY_TEXTS", 7)
     rng = random.Random(1)
