@@ -57,6 +57,18 @@ def test_forest_depths_match_a_walk_down_each_tree():
     assert forest.score(rows).argmax() == 20
 
 
+def test_forest_and_threshold_come_from_all_labelled_rows(spark):
+    rng = np.random.default_rng(6)
+    x, label = rng.normal(size=(3000, len(FEATURES))), np.arange(3000) % 5 > 0
+    marked = spark.createDataFrame([(i, f, int(k)) for i, (f, k) in enumerate(zip(x.tolist(), label))],
+                                   "doc_id long, features array<double>, label int").repartition(6)
+    forest, threshold = rules.fit_forest(marked, lost=0.01)
+    plain = rules.IsolationForest(x[label], x.min(axis=0), x.max(axis=0))
+    assert (forest.child == plain.child).all() and (forest.split == plain.split).all()
+    assert plain.usual == pytest.approx(plain.mean_depth(x[label]).mean())
+    assert threshold == pytest.approx(np.sort(plain.score(x[label]))[2376], rel=1e-8)
+
+
 def test_weights_solve_the_equations_of_all_rows(spark):
     rng = np.random.default_rng(2)
     data = [(i, [float(v) for v in rng.normal(size=len(FEATURES))], int(i % 3 == 0)) for i in range(400)]
