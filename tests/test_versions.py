@@ -2,10 +2,13 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from chamberflow.functions.notes import DEFAULT_RULES
 from chamberflow.plans import notes as notes_plan
+from chamberflow.plans.outputs import write_metadata
 from chamberflow.plans.preprocess import preprocess
-from chamberflow.sinks.series import compact_series, read_series, write_series
+from chamberflow.sinks.series import FOLDERS, compact_series, read_series, read_versions, write_series
 from test_deliveries import headers, notes, samples
 
 
@@ -30,6 +33,22 @@ def test_compaction_keeps_rows_and_opens_one_version(spark):
     assert sorted(r.line_no for r in read_series(spark, path).collect()) == sorted([n for n in want if n != 10] + [99])
 
 
+def test_many_subjects_make_few_files(spark):
+    path = tempfile.mkdtemp(prefix="versions-")
+    codes = [None, "", "a/b=c", "A/b=c", *(f"{i:04d}" for i in range(200))]
+    rows = [(i, line, code) for i, code in enumerate(codes) for line in (1, 2)]
+    write_series(spark.createDataFrame(rows, "session_id long, line_no int, subject_code string").repartition(5), f"{path}/series")
+    meta = spark.createDataFrame([(i, 1, code, "", [("Age", "40"), ("Sex", "F")]) for i, code in enumerate(codes)],
+                                 "session_id long, room int, subject_id string, comments string, attributes array<struct<key string, value string>>")
+    write_metadata(meta, f"{path}/metadata")
+    for name in ("series", "metadata"):
+        assert read_versions(spark, f"{path}/{name}", "session_id").count() == len(rows)
+        found = spark.read.parquet(f"{path}/{name}/rows").select("session_id", "subject_code", F.input_file_name().alias("file")).collect()
+        assert {(r.session_id, r.subject_code) for r in found} == {(i, code) for i, _, code in rows}
+        assert len({r.file for r in found}) <= FOLDERS
+        assert len({(r.subject_code, r.file) for r in found}) == len(codes)  # all rows of a subject lie together
+
+
 def test_manual_codes_come_first_and_need_no_header(spark):
     rows = samples(spark, 1, [1]).unionByName(samples(spark, 2, [1])).unionByName(samples(spark, 3, [1]))
     codes = spark.createDataFrame([(1, 1, "0012"), (3, 1, " x"), (2, 1, None), (2, 2, "other room")], "session_id long, room int, code string")
