@@ -23,22 +23,29 @@ from chamberflow.sinks.series import read_series, write_series
 
 
 LANDED = "session_id bigint, file string, delivery bigint"
+LIST_PARTITIONS = 8
 
 
 def newest_delivery(spark: SparkSession, landed: DataFrame, sample_schema, sessions: DataFrame) -> DataFrame:
     """All samples of ``sessions``, each session from the files of its newest delivery. ``landed`` lists the files
-    of each session and may list one twice."""
-    own = landed.join(sessions, "session_id", "left_semi").distinct()
-    newest = own.groupBy("session_id").agg(F.max("delivery").alias("delivery"))
-    files = own.join(newest, ["session_id", "delivery"], "left_semi").select("session_id", "file").persist()
-    try:
-        # File names as the reader takes them: it reports them with escaped characters.
-        plain = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-        paths = [r.path for r in files.select(plain.alias("path")).distinct().collect()]
-    finally:
-        files.unpersist()
-    samples = spark.read.schema(sample_schema).parquet(*paths).withColumn("file", F.col("_metadata.file_path"))
-    return samples.join(files, ["session_id", "file"], "left_semi").drop("file")
+    of each session and may list one twice.
+
+    Most files hold nothing else and are read as they are. Only rows of the others are compared with the list.
+    """
+    newest = (landed.join(sessions, "session_id", "left_semi").groupBy("session_id").agg(F.max("delivery").alias("delivery"))
+              .withColumn("wanted", F.lit(True)))
+    marked = landed.join(newest, ["session_id", "delivery"], "left").withColumn("wanted", F.coalesce("wanted", F.lit(False)))
+    # File names as the reader takes them: it reports them with escaped characters.
+    plain = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    files = (marked.groupBy(plain.alias("path")).agg(F.bool_or("wanted").alias("wanted"), F.bool_and("wanted").alias("whole"))
+             .where("wanted").collect())
+    whole, mixed = ([f.path for f in files if f.whole is w] for w in (True, False))
+    reader = spark.read.schema(sample_schema)
+    samples = reader.parquet(*whole) if whole else spark.createDataFrame([], sample_schema)
+    if mixed:
+        some = reader.parquet(*mixed).withColumn("file", F.col("_metadata.file_path"))
+        samples = samples.unionByName(some.join(marked.where("wanted"), ["session_id", "file"], "left_semi").drop("file"))
+    return samples
 
 
 def start_refresh(spark: SparkSession, landing_path: str, sample_schema, meta_path: str, notes_path: str,
@@ -53,14 +60,15 @@ def start_refresh(spark: SparkSession, landing_path: str, sample_schema, meta_pa
     reader = spark.readStream.schema(sample_schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.parquet(landing_path).select("session_id", F.col("_metadata.file_path").alias("file"))
     number = F.regexp_extract("file", r"/delivery=([0-9]+)/", 1).try_cast("bigint")
-    stream = (reader.parquet(landing_path).select("session_id", F.col("_metadata.file_path").alias("file"))
-              .withColumn("delivery", F.coalesce(number, F.lit(-1).cast("bigint"))))
     list_path = f"{out_path}/landed_files"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        found = batch.distinct().persist()
+        # One row for each session and file: few next to the samples, so a few partitions hold them.
+        found = (batch.distinct().coalesce(LIST_PARTITIONS)
+                 .withColumn("delivery", F.coalesce(number, F.lit(-1).cast("bigint"))).persist())
         found.write.mode("append").parquet(list_path)  # a batch that is redone lists its files again, which is harmless
         touched = found.select("session_id").distinct()
         samples = newest_delivery(session, session.read.schema(LANDED).parquet(list_path), sample_schema, touched)

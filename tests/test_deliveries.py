@@ -5,11 +5,13 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from chamberflow.functions.notes import DEFAULT_RULES
 from chamberflow.plans import notes as notes_plan
 from chamberflow.plans.preprocess import PreprocessOptions, preprocess
 from chamberflow.schema import MEASURES
-from chamberflow.streaming.refresh import refresh
+from chamberflow.streaming.refresh import LANDED, newest_delivery, refresh
 
 T0 = dt.datetime(2024, 3, 4, 20, 0, 0)
 SET = "struct<" + ",".join(f"{m}:double" for m in MEASURES) + ">"
@@ -61,6 +63,28 @@ def test_refresh_keeps_one_complete_copy_of_each_session(spark):
     assert [r[:2] for r in run(headers(spark, "ZZ09", "CD02"), left)] == [(1, i) for i in range(1, 5)]
 
 
+def test_only_rows_of_files_with_outdated_sessions_are_compared_with_the_list(spark):
+    root = tempfile.mkdtemp(prefix="landed-")
+    listed = []
+    for delivery, held in ((1, (1, 2)), (2, (1,)), (3, (3, None))):
+        rows = samples(spark, held[0], range(delivery))
+        for session in held[1:]:
+            more = samples(spark, session or 9, range(delivery))
+            rows = rows.unionByName(more if session else more.withColumn("session_id", F.lit(None).cast("long")))
+        rows.coalesce(1).write.parquet(f"{root}/delivery={delivery}")
+        file, = {r.f for r in spark.read.parquet(f"{root}/delivery={delivery}").select(F.col("_metadata.file_path").alias("f")).collect()}
+        listed += [(session, file, delivery) for session in held]
+    landed = spark.createDataFrame(listed * 2, LANDED)  # a batch that was redone lists its files twice
+
+    def found(*sessions):
+        df = newest_delivery(spark, landed, samples(spark, 1, [1]).schema, spark.createDataFrame([(s,) for s in sessions], "session_id long"))
+        return sorted((r.session_id, r.line_no) for r in df.collect()), "Join" in df._jdf.queryExecution().toString()
+
+    assert found(1) == ([(1, 0), (1, 1)], False)
+    assert found(1, 2) == ([(1, 0), (1, 1), (2, 0)], True)
+    assert found(3, None) == ([(3, 0), (3, 1), (3, 2)], True)
+
+
 def test_a_session_with_only_incomplete_notes_is_at_rest(spark):
     given = notes(spark, (1, 1, "03/04/24", None, "start meal"), (1, 2, "03/04/24", "20:01:00", None))
     both = samples(spark, 1, [1]).unionByName(samples(spark, 2, [1]))
