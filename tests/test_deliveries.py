@@ -103,3 +103,13 @@ def test_only_whole_valid_clock_readings_give_a_drift(spark):
     given = notes(spark, *[(i, 1, "03/04/24", "10:10:00", c) for i, c in enumerate(readings)])
     found = {r.session_id: r.drift_s for r in notes_plan.clock_drift(given).collect()}
     assert [found.get(i) or None for i in range(6)] == [300, 330, None, None, None, None]
+
+
+def test_series_bring_their_drift_and_long_code(spark):
+    rows = samples(spark, 1, [1]).unionByName(samples(spark, 2, [1]))
+    given = notes(spark, (1, 1, "03/04/24", "19:59:00", "20:00:30"))
+    by_hand = spark.createDataFrame([(1, 1, "own")], "session_id long, room int, code string")
+    for codes, first in ((None, "A"), (by_hand, "own")):
+        found = preprocess(rows, headers(spark, "A", "B"), given, DEFAULT_RULES, codes=codes, info_columns=["drift_s", "code_id_comment"])
+        assert {(r.session_id, r.subject_code, r.drift_s, r.code_id_comment) for r in found.collect()} == {
+            (1, first, 90, "A_NA"), (2, "B", None, "B_NA")}
