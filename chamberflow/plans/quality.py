combine_sets: turn measures into rows before merging the sets

Symptom: Merging the two sets of 1.8 million samples (0.08 GB) took 895 task seconds a GB, nearly all in one stage.
Evidence: The merges of all 14 measures were generated into a single method of more than 8,000 bytes, which the JVM interprets and never compiles.
Fix: Make one row per measure with both readings first, then merge those, so that the generated code holds each merge once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1613 -> 551 s, shuffle 2.30 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.48 GB, longest task 49 -> 29 s, peak JVM execution memory of a task 185 -> 73 MB; at 6 GB of input CPU 8857 -> 2715 s, shuffle 13.78 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 8.86 GB, longest task 58 -> 53 s, peak JVM execution memory of a task 218 -> 151 MB; with hot keys, at 1 GB of input CPU 1448 -> 607 s, shuffle 2.31 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.48 GB, longest task 103 -> 34 s, peak JVM execution memory of a task 570 -> 73 MB.

@@ -90,11 +90,13 @@ def combine_sets(samples: DataFrame, methods: Sequence[str] = ("mean", "min", "m
     """One row per sample and measure with each merge method as a column."""
     for m in methods:
         M.combine(F.lit(1.0), F.lit(1.0), m)
+    # One row per measure first, so that the merging is compiled once and not once for each measure.
     per_measure = F.array(*[
-        F.struct(F.lit(name).alias("measure"),
-                 *[M.combine(M.set_value(1, name), M.set_value(2, name), m).alias(m) for m in methods])
+        F.struct(F.lit(name).alias("measure"), F.col(f"s1.{name}").alias("_a"), F.col(f"s2.{name}").alias("_b"))
         for name in MEASURES])
-    return distinct_samples(samples).select("sample_id", F.inline(per_measure))
+    a, b = M.clean(F.col("_a")), M.clean(F.col("_b"))
+    return (distinct_samples(samples).select("sample_id", F.inline(per_measure))
+            .select("sample_id", "measure", *[M.combine(a, b, m).alias(m) for m in methods]))
 
 
 def _only(samples: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -1,12 +1,14 @@
 """Small made-up inputs with the results worked out by hand."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
 
 from chamberflow.functions.notes import DEFAULT_RULES
 from chamberflow.plans import episodes, glucose, notes as notes_plan, quality, spectral, temperature, treatments
+from chamberflow.schema import MEASURES
 from chamberflow.sources.processed import processed_series
 
 DAY = dt.datetime(2024, 3, 4)
@@ -134,3 +136,17 @@ def test_treatments_are_compared_within_participants(spark):
     (r,) = treatments.compare_treatments(processed_series(given)).collect()  # differences 1, 2 and 3
     assert (r.protocol, r.n, r.mean_diff, r.df) == (0, 3, 2.0, 2)
     assert [r.t, r.p, r.ci_low, r.ci_high] == pytest.approx([3.4641016, 0.0741799, -0.4841377, 4.4841377], abs=1e-6)
+
+
+def test_merging_sets_stays_small_enough_to_compile(spark, capsys):
+    sets = ", ".join(f"{s} struct<{', '.join(f'{m}: double' for m in MEASURES)}>" for s in ("s1", "s2"))
+    given = spark.createDataFrame([(1, 1, 1, (1.0,) * 14, (None, float("nan")) * 7)], f"sample_id long, session_id long, room int, {sets}")
+    merged = quality.combine_sets(given)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is written only when the plan runs
+    try:
+        merged.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods and never compiles them
+    assert {tuple(r[2:]) for r in merged.collect()} == {(None, 1.0, 1.0, 1.0, None)}
