combine_sets: shuffle only the samples that may have copies

Symptom: Merging the two sets of 1.8 million samples (0.08 GB) wrote and read 230 MB of shuffle, 2.8 times the input.
Evidence: Every sample went through the shuffle and a sort with all its readings, only to drop the 0.2% that were delivered again.
Fix: Shuffle the ids alone to find repeated ones, mark these in a broadcast bitmap of fixed greatest size, and send only marked samples through the dropping of copies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1613 -> 551 s, shuffle 2.30 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.48 GB, longest task 49 -> 29 s, peak JVM execution memory of a task 185 -> 73 MB; at 6 GB of input CPU 8857 -> 2715 s, shuffle 13.78 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 8.86 GB, longest task 58 -> 53 s, peak JVM execution memory of a task 218 -> 151 MB; with hot keys, at 1 GB of input CPU 1448 -> 607 s, shuffle 2.31 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.48 GB, longest task 103 -> 34 s, peak JVM execution memory of a task 570 -> 73 MB.

@@ -3,7 +3,8 @@ ratios, set merging and agreement between the two redundant measurement sets.
 
 Plan shape: samples are shuffled once by the series key ``(session_id, room)`` while
 delivered copies are dropped; every per-series window and aggregate after that reuses the
-partitioning. Per-measure results are computed as one wide aggregate per series and only
+partitioning. Merging the sets needs no series, so there only samples that may have copies
+are shuffled. Per-measure results are computed as one wide aggregate per series and only
 then unpivoted, so the 14 (or 10) measures never multiply the rows that are shuffled.
 """
 
@@ -31,6 +32,9 @@ TEMPERATURE_BAND = (34.0, 39.0)
 
 DEFAULT_THRESHOLD_PCT = 0.05
 
+# Blocks of 64 bits that mark repeated sample ids. They are broadcast, a few MB however many samples there are.
+MARK_BLOCKS = 1 << 18
+
 
 def _unpivot(df: DataFrame, keep: Sequence[str], names: Sequence[str], fields: dict[str, str]) -> DataFrame:
     """Wide per-measure columns ``{field}_{name}`` to one row per name, via ``inline``."""
@@ -86,6 +90,22 @@ def plausible_range(samples: DataFrame) -> DataFrame:
     return distinct_samples(ratios).select("sample_id", "rer", plausible(F.col("rer")).alias("plausible"))
 
 
+def split_by_copies(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The samples without copies, and the few others that may have some.
+
+    Only ids are shuffled to find the repeated ones. Each of these sets a bit, chosen by its hash, and every sample
+    looks its own bit up. Ids that share a bit with a repeated one are among the others too, which costs time but
+    loses nothing.
+    """
+    block = F.pmod(F.xxhash64("sample_id"), F.lit(MARK_BLOCKS)).alias("_block")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("sample_id"), F.lit(64)))
+    repeated = samples.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    marks = repeated.groupBy(block).agg(F.bit_or(bit).alias("_bits"))
+    looked_up = samples.select("*", block).join(F.broadcast(marks), "_block", "left")
+    marked = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return looked_up.where(~marked).select(samples.columns), looked_up.where(marked).select(samples.columns)
+
+
 def combine_sets(samples: DataFrame, methods: Sequence[str] = ("mean", "min", "max", "s1", "s2")) -> DataFrame:
     """One row per sample and measure with each merge method as a column."""
     for m in methods:
@@ -95,7 +115,8 @@ def combine_sets(samples: DataFrame, methods: Sequence[str] = ("mean", "min", "m
         F.struct(F.lit(name).alias("measure"), F.col(f"s1.{name}").alias("_a"), F.col(f"s2.{name}").alias("_b"))
         for name in MEASURES])
     a, b = M.clean(F.col("_a")), M.clean(F.col("_b"))
-    return (distinct_samples(samples).select("sample_id", F.inline(per_measure))
+    single, others = split_by_copies(samples.select("sample_id", *KEY, "s1", "s2"))
+    return (single.unionByName(distinct_samples(others)).select("sample_id", F.inline(per_measure))
             .select("sample_id", "measure", *[M.combine(a, b, m).alias(m) for m in methods]))
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -150,3 +151,20 @@ def test_merging_sets_stays_small_enough_to_compile(spark, capsys):
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000  # the JVM interprets longer methods and never compiles them
     assert {tuple(r[2:]) for r in merged.collect()} == {(None, 1.0, 1.0, 1.0, None)}
+
+
+def test_only_samples_with_copies_are_shuffled_to_merge_sets(spark):
+    rows = [(i, i // 100, 1, (i / 10,), (i / 5,)) for i in range(1000)]
+    odd = [(None, 1, 1, (1.0,), (None,)), (None, 1, 1, (1.0,), (None,)), (None, None, 1, (3.0,), (3.0,)),  # ids may be missing
+           (7, 0, 1, (0.7,), (1.4,)), (7, 0, 1, (0.7,), (1.4,)), (8, 5, 2, (9.0,), (float("nan"),))]  # 8 is in two series
+    sets = ", ".join(f"{s} struct<{', '.join(f'{m}: double' for m in MEASURES)}>" for s in ("s1", "s2"))
+    given = spark.createDataFrame([(*r[:3], *(s * len(MEASURES) for s in r[3:])) for r in rows + odd],
+                                  f"sample_id long, session_id long, room int, {sets}")
+    single, others = quality.split_by_copies(given)
+    assert single.count() + others.count() == 1006 and others.count() < 20
+    found = quality.combine_sets(given).where("measure = 'vo2'")
+    assert found.count() == 1003
+    assert Counter((r.sample_id, r.mean, r.max) for r in found.where("sample_id is null or sample_id in (7, 8, 9)").collect()) == Counter([
+        (None, None, 1.0), (None, 3.0, 3.0), (7, (0.7 + 1.4) / 2, 1.4), (8, (0.8 + 1.6) / 2, 1.6), (8, None, 9.0),
+        (9, (0.9 + 1.8) / 2, 1.8)])
+    assert quality.combine_sets(given.limit(0)).count() == 0
