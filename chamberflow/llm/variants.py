@@ -163,7 +163,7 @@ def _filters(vocabulary: DataFrame, blocks: dict[int, int]) -> dict[int, np.ndar
 
 
 def _near_words(vocabulary: DataFrame) -> DataFrame:
-    """(word, other, n, other_n) for every two near words, once."""
+    """(word, other, n, other_n) for every two near words, in either order. Their edits are probed in one pass."""
     sizes = {r.length: r.n for r in vocabulary.groupBy(F.length("word").alias("length")).agg(F.count("*").alias("n")).collect()}
     context, found = vocabulary.sparkSession.sparkContext, []
     for blocks in _length_groups(sizes):
@@ -180,7 +180,10 @@ def _near_words(vocabulary: DataFrame) -> DataFrame:
         found.append(vocabulary.where(F.length("word").isin(list(lengths)))
                      .mapInArrow(probe, "word string, n long, other string"))
     known = vocabulary.select(F.col("word").alias("other"), F.col("n").alias("other_n"))
-    return reduce(DataFrame.unionByName, found).join(known, "other")
+    pairs = reduce(DataFrame.unionByName, found).join(known, "other")
+    return pairs.select(F.inline(F.array(
+        F.struct("word", "other", "n", "other_n"),
+        F.struct(F.col("other").alias("word"), F.col("word").alias("other"), F.col("other_n").alias("n"), F.col("n").alias("other_n")))))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -207,11 +210,8 @@ def spelling_variants(docs: DataFrame, shortest: int = SHORTEST, rarest: int = R
     are ignored.
     """
     vocabulary = stored(count_words(docs, shortest, rarest), "vocabulary")
-    near = _near_words(vocabulary)
-    both = near.select("word", "other", "n", "other_n").unionByName(near.select(
-        F.col("other").alias("word"), F.col("word").alias("other"), F.col("other_n").alias("n"), F.col("n").alias("other_n")))
-    best = both.groupBy("word").agg(F.count("*").alias("n_near"),
-                                    F.min(F.struct((-F.col("other_n")).alias("less"), "other")).alias("best"))
+    best = _near_words(vocabulary).groupBy("word").agg(
+        F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("less"), "other")).alias("best"))
     accepted = -F.col("best.less") >= DOMINANCE * F.col("n")
     words = stored(vocabulary.join(best, "word", "left").select(
         "word", F.when(accepted, F.col("best.other")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),

@@ -60,3 +60,16 @@ def test_odd_and_empty_tables(spark):
     found = {tuple(r) for r in variants.spelling_variants(odd).collect()}
     assert found == by_all_pairs([r.text for r in odd.collect()]) and ("letter", None, "letter", 3, 0, None) in found
     assert variants.spelling_variants(no_documents(spark)).count() == 0
+
+
+def test_edits_are_probed_once(spark, monkeypatch):
+    written = {}
+
+    def keep(df, label):
+        written.setdefault(label, df)
+        return stored(df, label)
+
+    stored = variants.stored
+    monkeypatch.setattr(variants, "stored", keep)
+    variants.spelling_variants(spark.createDataFrame([(t,) for t in made_up_texts()[:50]], "text string"))
+    assert written["variants"]._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
