@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +34,9 @@ SHORTEST, RAREST = 5, 3
 DOMINANCE = 2
 #: Words of a 64-bit block, bits that each sets, and blocks that are broadcast at once (64 MB).
 BLOCK_WORDS, BITS, MOST_BLOCKS = 2, 6, 1 << 23
-#: Words that a worker counts before it passes them on, and edits that it probes at once.
-COUNTED, PROBED = 300_000, 1 << 21
+#: Words that a worker counts before it passes them on, words that it passes on at once, and edits that it probes at once.
+COUNTED, PASSED, PROBED = 300_000, 10_000, 1 << 21
 
-_RUN = re.compile(f"[{LETTERS}]+")
 _LOWER = {c: c + 32 for c in range(65, 91)}
 _ALPHABET = np.array([*range(97, 123), *range(0xC0, 0x100)])
 _VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -46,25 +47,30 @@ def lower_ascii(word: str) -> str:
     return word.lower() if word.isascii() else word.translate(_LOWER)
 
 
-def _word_rows(counts: Counter, shortest: int) -> pa.RecordBatch:
-    words = [w for w in counts if len(w) >= shortest]
-    return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([counts[w] for w in words], pa.int64())],
-                                      names=["word", "n"])
+def _word_rows(counts: Counter) -> Iterator[pa.RecordBatch]:
+    """A row for each word as written, so a word may come in several rows that differ in case before. A few thousand
+    at a time, as the counts fill most of a worker's memory."""
+    rows = iter(counts.items())
+    while part := list(islice(rows, PASSED)):
+        words, numbers = zip(*part)
+        yield pa.RecordBatch.from_arrays([pa.array(map(lower_ascii, words), pa.string()), pa.array(numbers, pa.int64())],
+                                         names=["word", "n"])
 
 
 def count_words(docs: DataFrame, shortest: int = SHORTEST, rarest: int = RAREST) -> DataFrame:
     """(word, n) for the runs of letters in the ``text`` of ``docs``, A to Z in lower case, that have at least
     ``shortest`` letters and occur at least ``rarest`` times."""
+    long_run = re.compile(f"[{LETTERS}]{{{max(1, shortest)},}}")
+
     def count(batches):
         counts: Counter = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                for word, n in Counter(_RUN.findall(text or "")).items():
-                    counts[lower_ascii(word)] += n
+                counts.update(long_run.findall(text or ""))
                 if len(counts) > COUNTED:
-                    yield _word_rows(counts, shortest)
+                    yield from _word_rows(counts)
                     counts.clear()
-        yield _word_rows(counts, shortest)
+        yield from _word_rows(counts)
 
     send_code(docs.sparkSession)
     words = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, n long")

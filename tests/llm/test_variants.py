@@ -73,3 +73,11 @@ def test_edits_are_probed_once(spark, monkeypatch):
     monkeypatch.setattr(variants, "stored", keep)
     variants.spelling_variants(spark.createDataFrame([(t,) for t in made_up_texts()[:50]], "text string"))
     assert written["variants"]._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
+@pytest.mark.parametrize("shortest", [0, 5])
+def test_words_are_counted_in_any_case(spark, monkeypatch, shortest):
+    monkeypatch.setattr(variants, "COUNTED", 2)  # counts are passed on after every text
+    docs = spark.createDataFrame([("Mother MOTHER ab mother1mothe",), ("mOther, École école",), (None,), ("",)], "text string")
+    found = {r.word: r.n for r in variants.count_words(docs, shortest, 1).collect()}
+    assert found == {"mother": 4, "mothe": 1, "École": 1, "école": 1} | ({} if shortest else {"ab": 1})
