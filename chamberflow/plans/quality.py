combine_sets: count sample ids in more and smaller partitions

Symptom: Finding the repeated ids of 18 million samples (0.72 GB) took up to 202 MB of execution memory in a task.
Evidence: Spark merges shuffle partitions by their size, and ids are so small that one task then counted far more of them than planned.
Fix: Deal the ids to the session's number of shuffle partitions, which are not merged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1613 -> 551 s, shuffle 2.30 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.48 GB, longest task 49 -> 29 s, peak JVM execution memory of a task 185 -> 73 MB; at 6 GB of input CPU 8857 -> 2715 s, shuffle 13.78 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 8.86 GB, longest task 58 -> 53 s, peak JVM execution memory of a task 218 -> 151 MB; with hot keys, at 1 GB of input CPU 1448 -> 607 s, shuffle 2.31 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.48 GB, longest task 103 -> 34 s, peak JVM execution memory of a task 570 -> 73 MB.

@@ -99,7 +99,10 @@ def split_by_copies(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     block = F.pmod(F.xxhash64("sample_id"), F.lit(MARK_BLOCKS)).alias("_block")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("sample_id"), F.lit(64)))
-    repeated = samples.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    # Ids are small, so partitions merged by their size would hold too many of them to count in little memory.
+    partitions = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated = (samples.select("sample_id").repartition(partitions, "sample_id")
+                .groupBy("sample_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
     marks = repeated.groupBy(block).agg(F.bit_or(bit).alias("_bits"))
     looked_up = samples.select("*", block).join(F.broadcast(marks), "_block", "left")
     marked = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
